@@ -204,3 +204,83 @@ def collection_clusters(spark: SparkSession, nfts: DataFrame, discord_nfts: Data
         F.expr("substring(label, 2)").alias("cluster"))
     sizes = sym_labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return sym_labels.join(sizes, "cluster").select("nft_symbol", "cluster", "cluster_size")
+
+
+# Reference SQL (DuckDB dialect) stating the same results, used as test oracles.
+# The link-inference oracles use the pairwise definition on purpose: every
+# ordered pair of collections on one URL, which is fine on small test data.
+
+SHARED_DISCORD_PAIRS_SQL = """
+SELECT a.discord, d.nft_symbol AS discord_symbol, d.discord_id, b.nft_symbol
+FROM nfts a JOIN nfts b ON a.discord = b.discord AND a.nft_symbol <> b.nft_symbol
+LEFT JOIN discord d ON d.nft_symbol = a.nft_symbol
+WHERE a.discord_invalid = false AND a.nft_symbol IS NOT NULL AND b.nft_symbol IS NOT NULL
+"""
+
+SHARED_TWITTER_PAIRS_SQL = """
+SELECT a.twitter, t.nft_symbol AS twitter_symbol, t.twitter_id, b.nft_symbol
+FROM nfts a JOIN nfts b ON a.twitter = b.twitter AND a.nft_symbol <> b.nft_symbol
+JOIN twitter t ON t.nft_symbol = a.nft_symbol
+"""
+
+
+def _infer_sql(bridge: str, id_col: str, url: str) -> str:
+    return f"""
+SELECT DISTINCT l.{id_col}, s.nft_symbol
+FROM nfts s JOIN nfts t ON s.{url} = t.{url} AND s.nft_symbol <> t.nft_symbol
+JOIN {bridge} l ON l.nft_symbol = t.nft_symbol
+WHERE s.nft_symbol NOT IN (SELECT nft_symbol FROM {bridge} WHERE nft_symbol IS NOT NULL)
+"""
+
+
+INFER_DISCORD_LINKS_SQL = _infer_sql("discord_nfts", "discord_id", "discord")
+INFER_TWITTER_LINKS_SQL = _infer_sql("twitter_nfts", "twitter_id", "twitter")
+
+BACKFILL_LINKS_SQL = """
+SELECT DISTINCT 'discord' AS kind, d.discord_id AS account_id, d.nft_symbol FROM discord d
+WHERE d.nft_symbol IS NOT NULL AND NOT EXISTS (SELECT 1 FROM discord_nfts l
+      WHERE l.discord_id = d.discord_id AND l.nft_symbol = d.nft_symbol)
+UNION ALL
+SELECT DISTINCT 'twitter', t.twitter_id, t.nft_symbol FROM twitter t
+WHERE t.nft_symbol IS NOT NULL AND NOT EXISTS (SELECT 1 FROM twitter_nfts l
+      WHERE l.twitter_id = t.twitter_id AND l.nft_symbol = t.nft_symbol)
+"""
+
+
+def _repair_sql(kind: str, accounts: str, bridge: str, id_col: str, url: str) -> str:
+    return f"""
+SELECT '{kind}' AS kind, account_id, nft_symbol FROM (
+  WITH b1 AS (
+    SELECT {id_col} AS account_id, nft_symbol FROM {bridge}
+    UNION ALL
+    SELECT DISTINCT a.{id_col}, a.nft_symbol FROM {accounts} a
+    WHERE a.nft_symbol IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {bridge} l
+          WHERE l.{id_col} = a.{id_col} AND l.nft_symbol = a.nft_symbol))
+  SELECT account_id, nft_symbol FROM b1
+  UNION ALL
+  SELECT DISTINCT l.account_id, s.nft_symbol
+  FROM nfts s JOIN nfts t ON s.{url} = t.{url} AND s.nft_symbol <> t.nft_symbol
+  JOIN b1 l ON l.nft_symbol = t.nft_symbol
+  WHERE s.nft_symbol NOT IN (SELECT nft_symbol FROM b1 WHERE nft_symbol IS NOT NULL))
+"""
+
+
+REPAIR_LINKS_SQL = (_repair_sql("discord", "discord", "discord_nfts", "discord_id", "discord")
+                    + " UNION ALL "
+                    + _repair_sql("twitter", "twitter", "twitter_nfts", "twitter_id", "twitter"))
+
+
+def _url_counts_sql(kind: str, bridge: str, id_col: str, url: str) -> str:
+    return f"""
+SELECT '{kind}' AS kind, c.{url} AS url, count(*) AS collections,
+       count(*) FILTER (WHERE c.nft_symbol IN (SELECT nft_symbol FROM {bridge})) AS linked,
+       (SELECT count(DISTINCT l.{id_col}) FROM {bridge} l JOIN nfts c2
+          ON c2.nft_symbol = l.nft_symbol WHERE c2.{url} = c.{url}) AS accounts
+FROM nfts c WHERE c.nft_symbol IS NOT NULL AND c.{url} IS NOT NULL
+GROUP BY c.{url} HAVING count(*) >= 2
+"""
+
+
+SHARED_URL_COUNTS_SQL = (_url_counts_sql("discord", "discord_nfts", "discord_id", "discord")
+                         + " UNION ALL "
+                         + _url_counts_sql("twitter", "twitter_nfts", "twitter_id", "twitter"))

@@ -187,3 +187,78 @@ def fit_two_regressors(spark: SparkSession, samples: DataFrame) -> DataFrame:
     return spark.createDataFrame(
         [("intercept", float(b0), n), ("log_members", float(b1), n),
          ("log_followers", float(b2), n)], schema)
+
+
+# Reference SQL (DuckDB dialect) stating the same results, used as test oracles.
+
+_LATEST = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key}
+   ORDER BY created_at DESC NULLS FIRST, ingest_seq DESC) AS rn FROM {table}) WHERE rn = 1)"""
+
+COLLECTION_OVERVIEW_SQL = f"""
+WITH m AS {_LATEST.format(key="nft_symbol", table="nft_market")},
+d AS {_LATEST.format(key="discord_id", table="discord_stats")},
+t AS {_LATEST.format(key="twitter_id", table="twitter_stats")}
+SELECT n.name, n.twitter, n.discord, n.mint_size, n.mint_price, n.mint_date,
+       d.approximate_member_count AS discord_members,
+       d.approximate_presence_count AS discord_active,
+       d.premium_subscription_count AS discord_boosts, t.followers_count AS twitter_follows,
+       m.floor_price::DOUBLE / 1e9 AS floor_price, m.listed_count,
+       m.average_24h_price::DOUBLE / 1e9 AS avg_24h_price,
+       m.total_volume::DOUBLE / 1e9 AS total_volume,
+       CASE WHEN m.listed_count = 0 OR n.mint_size = 0 THEN NULL
+            ELSE m.listed_count::DOUBLE / n.mint_size END AS listed_pct
+FROM nfts n JOIN m ON m.nft_symbol = n.nft_symbol
+LEFT JOIN discord_nfts dn ON dn.nft_symbol = n.nft_symbol
+LEFT JOIN d ON d.discord_id = dn.discord_id
+LEFT JOIN twitter_nfts tn ON tn.nft_symbol = n.nft_symbol
+LEFT JOIN t ON t.twitter_id = tn.twitter_id
+WHERE m.total_volume IS NOT NULL
+"""
+
+SCALED_MARKET_HISTORY_SQL = """
+SELECT m.ingest_seq, m.nft_symbol, m.created_at, m.floor_price::DOUBLE / 1e9 AS floor_sol,
+       m.average_24h_price::DOUBLE / 1e9 AS avg_24h_sol, m.total_volume::DOUBLE / 1e9 AS volume_sol,
+       m.listed_count,
+       CASE WHEN m.listed_count = 0 OR n.mint_size = 0 THEN NULL
+            ELSE m.listed_count::DOUBLE / n.mint_size END AS listed_pct
+FROM nft_market m LEFT JOIN nfts n ON n.nft_symbol = m.nft_symbol
+WHERE m.nft_symbol IS NOT NULL
+"""
+
+TOP_VOLUME_COLLECTIONS_SQL = f"""
+WITH m AS {_LATEST.format(key="nft_symbol", table="nft_market")},
+r AS (SELECT nft_symbol, total_volume, floor_price,
+        row_number() OVER (ORDER BY total_volume DESC, nft_symbol) AS rank
+      FROM m WHERE nft_symbol IS NOT NULL AND total_volume IS NOT NULL)
+SELECT r.rank::INTEGER AS rank, r.nft_symbol, n.name, r.total_volume::DOUBLE / 1e9 AS volume_sol,
+       r.floor_price::DOUBLE / 1e9 AS floor_sol
+FROM r LEFT JOIN nfts n ON n.nft_symbol = r.nft_symbol WHERE r.rank <= 100
+"""
+
+MARKET_CHANGE_24H_SQL = """
+WITH r AS (SELECT * FROM nft_market WHERE nft_symbol IS NOT NULL AND created_at IS NOT NULL),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY nft_symbol
+        ORDER BY created_at DESC, ingest_seq DESC) AS rn FROM r) WHERE rn = 1),
+b AS (SELECT * FROM (SELECT r.*, row_number() OVER (PARTITION BY r.nft_symbol
+        ORDER BY r.created_at DESC, r.ingest_seq DESC) AS rn
+      FROM r JOIN l ON r.nft_symbol = l.nft_symbol
+      WHERE r.created_at <= l.created_at - INTERVAL 24 HOURS) WHERE rn = 1)
+SELECT l.nft_symbol, l.created_at AS last_at, b.created_at AS base_at,
+       l.floor_price::DOUBLE / NULLIF(b.floor_price, 0)::DOUBLE - 1 AS floor_change,
+       (l.total_volume - b.total_volume)::DOUBLE / 1e9 AS volume_added_sol
+FROM l LEFT JOIN b ON l.nft_symbol = b.nft_symbol
+"""
+
+FLOOR_PRICE_TREND_SQL = """
+WITH p AS (SELECT nft_symbol, created_at, ingest_seq,
+             (epoch_us(created_at) - 1706659200000000)::DOUBLE / 86400000000 AS x,
+             floor_price::DOUBLE / 1e9 AS y
+           FROM nft_market
+           WHERE nft_symbol IS NOT NULL AND floor_price IS NOT NULL
+             AND epoch_us(created_at) > 1706659200000000 - 7 * 86400000000
+             AND epoch_us(created_at) <= 1706659200000000)
+SELECT nft_symbol, count(*) AS points, regr_slope(y, x) AS slope_per_day,
+       arg_min(y, (created_at, -ingest_seq)) AS first_floor,
+       arg_max(y, (created_at, ingest_seq)) AS last_floor
+FROM p GROUP BY nft_symbol HAVING count(DISTINCT x) >= 2
+"""

@@ -75,3 +75,66 @@ def violations(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) stating the same result, used as a test oracle.
+
+VALIDATE_TABLES_SQL = """
+SELECT 'nft_activity' AS table_name, activity_id::VARCHAR AS row_ref, 'not_null' AS reason
+  FROM nft_activity WHERE signature IS NULL
+UNION ALL SELECT 'nft_activity', activity_id::VARCHAR, 'not_null' FROM nft_activity
+  WHERE nft_symbol IS NULL
+UNION ALL SELECT 'discord_stats', ingest_seq::VARCHAR, 'not_null' FROM discord_stats
+  WHERE discord_id IS NULL
+UNION ALL SELECT 'twitter_stats', ingest_seq::VARCHAR, 'not_null' FROM twitter_stats
+  WHERE twitter_id IS NULL
+UNION ALL SELECT 'discord_nfts', concat_ws('|', discord_id::VARCHAR, nft_symbol), 'not_null'
+  FROM discord_nfts WHERE discord_id IS NULL
+UNION ALL SELECT 'discord_nfts', concat_ws('|', discord_id::VARCHAR, nft_symbol), 'not_null'
+  FROM discord_nfts WHERE nft_symbol IS NULL
+UNION ALL SELECT 'twitter_nfts', concat_ws('|', twitter_id::VARCHAR, nft_symbol), 'not_null'
+  FROM twitter_nfts WHERE twitter_id IS NULL
+UNION ALL SELECT 'twitter_nfts', concat_ws('|', twitter_id::VARCHAR, nft_symbol), 'not_null'
+  FROM twitter_nfts WHERE nft_symbol IS NULL
+UNION ALL SELECT 'nfts', nft_id::VARCHAR, 'unique' FROM (SELECT nft_id, row_number() OVER
+  (PARTITION BY nft_id ORDER BY nft_id) AS rn FROM nfts WHERE nft_id IS NOT NULL) WHERE rn > 1
+UNION ALL SELECT 'discord', discord_id::VARCHAR, 'unique' FROM (SELECT discord_id, row_number()
+  OVER (PARTITION BY discord_id) AS rn FROM discord WHERE discord_id IS NOT NULL) WHERE rn > 1
+UNION ALL SELECT 'twitter', twitter_id::VARCHAR, 'unique' FROM (SELECT twitter_id, row_number()
+  OVER (PARTITION BY twitter_id) AS rn FROM twitter WHERE twitter_id IS NOT NULL) WHERE rn > 1
+UNION ALL SELECT 'nft_activity', activity_id::VARCHAR, 'unique' FROM (SELECT activity_id,
+  row_number() OVER (PARTITION BY activity_id) AS rn FROM nft_activity
+  WHERE activity_id IS NOT NULL) WHERE rn > 1
+UNION ALL SELECT 'nfts', nft_id::VARCHAR, 'unique' FROM (SELECT nft_id, row_number() OVER
+  (PARTITION BY nft_symbol ORDER BY nft_id) AS rn FROM nfts WHERE nft_symbol IS NOT NULL)
+  WHERE rn > 1
+UNION ALL SELECT 'nft_activity', activity_id::VARCHAR, 'unique' FROM (SELECT activity_id,
+  row_number() OVER (PARTITION BY signature, type ORDER BY activity_id) AS rn
+  FROM nft_activity WHERE signature IS NOT NULL AND type IS NOT NULL) WHERE rn > 1
+UNION ALL SELECT 'nft_market', ingest_seq::VARCHAR, 'foreign_key' FROM nft_market
+  WHERE nft_symbol IS NOT NULL AND nft_symbol NOT IN (SELECT nft_symbol FROM nfts
+  WHERE nft_symbol IS NOT NULL)
+UNION ALL SELECT 'nft_activity', activity_id::VARCHAR, 'foreign_key' FROM nft_activity
+  WHERE nft_symbol IS NOT NULL AND nft_symbol NOT IN (SELECT nft_symbol FROM nfts
+  WHERE nft_symbol IS NOT NULL)
+UNION ALL SELECT 'discord_nfts', concat_ws('|', discord_id::VARCHAR, nft_symbol), 'foreign_key'
+  FROM discord_nfts WHERE nft_symbol IS NOT NULL AND nft_symbol NOT IN
+  (SELECT nft_symbol FROM nfts WHERE nft_symbol IS NOT NULL)
+UNION ALL SELECT 'twitter_nfts', concat_ws('|', twitter_id::VARCHAR, nft_symbol), 'foreign_key'
+  FROM twitter_nfts WHERE nft_symbol IS NOT NULL AND nft_symbol NOT IN
+  (SELECT nft_symbol FROM nfts WHERE nft_symbol IS NOT NULL)
+UNION ALL SELECT 'discord_stats', ingest_seq::VARCHAR, 'foreign_key' FROM discord_stats
+  WHERE discord_id IS NOT NULL AND discord_id NOT IN (SELECT discord_id FROM discord
+  WHERE discord_id IS NOT NULL)
+UNION ALL SELECT 'discord_nfts', concat_ws('|', discord_id::VARCHAR, nft_symbol), 'foreign_key'
+  FROM discord_nfts WHERE discord_id IS NOT NULL AND discord_id NOT IN
+  (SELECT discord_id FROM discord WHERE discord_id IS NOT NULL)
+UNION ALL SELECT 'twitter_stats', ingest_seq::VARCHAR, 'foreign_key' FROM twitter_stats
+  WHERE twitter_id IS NOT NULL AND twitter_id NOT IN (SELECT twitter_id FROM twitter
+  WHERE twitter_id IS NOT NULL)
+UNION ALL SELECT 'twitter_nfts', concat_ws('|', twitter_id::VARCHAR, nft_symbol), 'foreign_key'
+  FROM twitter_nfts WHERE twitter_id IS NOT NULL AND twitter_id NOT IN
+  (SELECT twitter_id FROM twitter WHERE twitter_id IS NOT NULL)
+UNION ALL SELECT 'nfts', nft_id::VARCHAR, 'foreign_key' FROM nfts
+  WHERE mint_marketplace_id IS NOT NULL
+"""

@@ -100,3 +100,70 @@ def twitter_handles(nfts: DataFrame) -> DataFrame:
     """Handle of every catalog Twitter URL."""
     return nfts.where(F.col("twitter").isNotNull()).select(
         "nft_id", "twitter", twitter_handle(F.col("twitter")).alias("handle"))
+
+
+# Reference SQL (DuckDB dialect) stating the same results, used as test oracles.
+# DuckDB's regexp_replace without the 'g' option replaces the first match only.
+
+def _strip_sql(col: str, prefixes: tuple[str, ...]) -> str:
+    out = col
+    for p in prefixes:
+        out = f"regexp_replace({out}, '{p.replace('.', chr(92) + '.')}', '')"
+    return out
+
+
+POLLABLE_DISCORD_SQL = """
+SELECT nft_id, nft_symbol, discord FROM nfts
+WHERE nft_symbol <> '' AND discord_invalid = false AND discord <> '' AND discord <> 'undefined'
+"""
+
+POLLABLE_TWITTER_SQL = """
+SELECT nft_id, nft_symbol, twitter FROM nfts WHERE nft_symbol <> '' AND twitter <> ''
+"""
+
+POLLABLE_SYMBOLS_SQL = """
+SELECT DISTINCT nft_symbol, c.collector FROM nfts,
+  (VALUES ('market'), ('activity')) AS c(collector) WHERE nft_symbol <> ''
+"""
+
+DISCORD_INVITE_CODES_SQL = f"""
+SELECT nft_id, discord, {_strip_sql('discord', DISCORD_INVITE_PREFIXES)} AS invite_code
+FROM nfts WHERE discord IS NOT NULL
+"""
+
+TWITTER_HANDLES_SQL = f"""
+SELECT nft_id, twitter, {_strip_sql('twitter', TWITTER_PREFIXES)} AS handle
+FROM nfts WHERE twitter IS NOT NULL
+"""
+
+_LATEST_BY = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key}
+   ORDER BY created_at DESC NULLS FIRST, ingest_seq DESC) AS rn FROM {table}
+   WHERE {key} IS NOT NULL) WHERE rn = 1)"""
+
+PLAN_DISCORD_REFRESH_SQL = f"""
+WITH s AS {_LATEST_BY.format(key="nft_symbol", table="discord_stats")}
+SELECT n.nft_symbol, n.discord, {_strip_sql('n.discord', DISCORD_INVITE_PREFIXES)} AS invite_code
+FROM nfts n LEFT JOIN s ON s.nft_symbol = n.nft_symbol
+WHERE n.nft_symbol <> '' AND n.discord_invalid = false AND n.discord <> ''
+  AND n.discord <> 'undefined'
+  AND NOT (s.nft_symbol IS NOT NULL AND (s.created_at IS NULL
+           OR s.created_at > TIMESTAMPTZ '2024-01-31 00:00:00+00' - INTERVAL 3 HOURS))
+"""
+
+PLAN_TWITTER_REFRESH_SQL = f"""
+WITH s AS {_LATEST_BY.format(key="twitter_id", table="twitter_stats")},
+fresh AS (SELECT DISTINCT t.nft_symbol FROM twitter t JOIN s ON s.twitter_id = t.twitter_id
+          WHERE s.created_at IS NULL
+             OR s.created_at > TIMESTAMPTZ '2024-01-31 00:00:00+00' - INTERVAL 3 HOURS)
+SELECT n.nft_symbol, n.twitter, {_strip_sql('n.twitter', TWITTER_PREFIXES)} AS handle
+FROM nfts n WHERE n.nft_symbol <> '' AND n.twitter <> ''
+  AND n.nft_symbol NOT IN (SELECT nft_symbol FROM fresh WHERE nft_symbol IS NOT NULL)
+"""
+
+DISCORD_PENDING_IDS_SQL = f"""
+WITH s AS {_LATEST_BY.format(key="nft_symbol", table="discord_stats")}
+SELECT n.nft_id, n.discord FROM nfts n LEFT JOIN s ON s.nft_symbol = n.nft_symbol
+WHERE n.discord_invalid = false AND n.discord IS NOT NULL
+  AND NOT (s.nft_symbol IS NOT NULL AND (s.created_at IS NULL
+           OR s.created_at > TIMESTAMPTZ '2024-01-31 00:00:00+00' - INTERVAL 1 HOURS))
+"""

@@ -177,3 +177,59 @@ def hourly_sales(activity: DataFrame) -> DataFrame:
                                                     F.sum("price").alias("_v"))
     return agg.select("nft_symbol", "hour_start", "sales",
                       F.coalesce(F.col("_v"), F.lit(0)).cast("decimal(38,9)").alias("volume"))
+
+
+# Reference SQL (DuckDB dialect) stating the same results, used as test oracles.
+
+_SALE = "type = 'buyNow' AND buyer IS NOT NULL AND seller IS NOT NULL"
+_CUTOFF_72H = "1706659200 - 72 * 3600"
+
+COMPLETED_SALES_SQL = f"""
+SELECT activity_id, signature, type, nft_symbol, blocktime, buyer, seller, price
+FROM nft_activity WHERE {_SALE} AND blocktime IS NOT NULL AND blocktime < {_CUTOFF_72H}
+"""
+
+SALES_BY_COLLECTION_SQL = f"""
+SELECT nft_symbol, count(*) AS total_72h_sales,
+       sum(price)::DOUBLE / NULLIF(count(price), 0) AS avg_price
+FROM nft_activity WHERE {_SALE} AND blocktime IS NOT NULL AND blocktime < {_CUTOFF_72H}
+GROUP BY nft_symbol ORDER BY total_72h_sales DESC, nft_symbol
+"""
+
+SALES_BY_COLLECTION_RECENT_SQL = SALES_BY_COLLECTION_SQL.replace(
+    f"blocktime < {_CUTOFF_72H}", f"blocktime >= {_CUTOFF_72H}")
+
+DAILY_SALES_SQL = f"""
+SELECT nft_symbol, DATE '1970-01-01' + CAST(floor(blocktime / 86400) AS INTEGER) AS day,
+       count(*) AS sales, coalesce(sum(price), 0)::DECIMAL(38, 9) AS volume,
+       sum(price)::DOUBLE / NULLIF(count(price), 0) AS avg_price,
+       count(DISTINCT buyer) AS buyers
+FROM nft_activity WHERE {_SALE} AND blocktime IS NOT NULL GROUP BY ALL
+"""
+
+WALLET_ACTIVITY_SQL = f"""
+WITH s AS (SELECT * FROM nft_activity WHERE {_SALE}),
+r AS (SELECT buyer AS wallet, nft_symbol, price, blocktime, 1 AS b FROM s
+      UNION ALL SELECT seller, nft_symbol, price, blocktime, 0 FROM s)
+SELECT wallet, sum(b) AS buys, sum(1 - b) AS sells,
+       coalesce(sum(CASE WHEN b = 1 THEN price END), 0)::DECIMAL(38, 9) AS spent,
+       coalesce(sum(CASE WHEN b = 0 THEN price END), 0)::DECIMAL(38, 9) AS received,
+       count(DISTINCT nft_symbol) AS collections, min(blocktime) AS first_block,
+       max(blocktime) AS last_block
+FROM r GROUP BY wallet
+"""
+
+ACTIVITY_TYPE_MIX_SQL = """
+SELECT nft_symbol, type, count(*) AS events,
+       count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY nft_symbol) AS share
+FROM nft_activity GROUP BY nft_symbol, type
+"""
+
+DISTINCT_BUYERS_SQL = f"""
+WITH s AS (SELECT * FROM nft_activity WHERE {_SALE}),
+rb AS (SELECT nft_symbol, count(*) AS repeat_buyers FROM
+        (SELECT nft_symbol, buyer FROM s GROUP BY ALL HAVING count(*) >= 2) GROUP BY nft_symbol)
+SELECT s.nft_symbol, count(*) AS sales, count(DISTINCT buyer) AS buyers,
+       count(DISTINCT seller) AS sellers, coalesce(any_value(rb.repeat_buyers), 0) AS repeat_buyers
+FROM s LEFT JOIN rb ON s.nft_symbol = rb.nft_symbol GROUP BY s.nft_symbol
+"""

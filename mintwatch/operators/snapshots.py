@@ -74,3 +74,51 @@ def growth(stats: DataFrame, key: str, value: str, first_name: str, last_name: s
         F.col("f.t").alias("first_at"), F.col("l.t").alias("last_at"),
         F.col(f"f.v").alias(first_name), F.col("l.v").alias(last_name),
         (F.col("l.v") - F.col("f.v")).alias("change"))
+
+
+# Reference SQL (DuckDB dialect) stating the same results, used as test oracles.
+
+def _latest_sql(table: str, key: str, newest: bool) -> str:
+    order = ("created_at DESC NULLS FIRST, ingest_seq DESC" if newest
+             else "created_at ASC NULLS LAST, ingest_seq ASC")
+    where = f"WHERE {key} IS NOT NULL" if table == "nft_market" else ""
+    return (f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
+            f"ORDER BY {order}) AS rn FROM {table} {where}) WHERE rn = 1")
+
+
+LATEST_MARKET_SQL = _latest_sql("nft_market", "nft_symbol", True)
+LATEST_DISCORD_STATS_SQL = _latest_sql("discord_stats", "discord_id", True)
+LATEST_TWITTER_STATS_SQL = _latest_sql("twitter_stats", "twitter_id", True)
+EARLIEST_DISCORD_STATS_SQL = _latest_sql("discord_stats", "discord_id", False)
+EARLIEST_TWITTER_STATS_SQL = _latest_sql("twitter_stats", "twitter_id", False)
+
+DAILY_FLOOR_SERIES_SQL = """
+WITH r AS (
+  SELECT *, DATE '1970-01-01' + CAST(floor(epoch_us(created_at) / 86400000000) AS INTEGER) AS day
+  FROM nft_market WHERE nft_symbol IS NOT NULL AND created_at IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY nft_symbol, day
+        ORDER BY created_at DESC, ingest_seq DESC) AS rn,
+      count(*) OVER (PARTITION BY nft_symbol, day) AS snapshots FROM r)
+SELECT nft_symbol, day, floor_price::DOUBLE / 1e9 AS floor_sol,
+       average_24h_price::DOUBLE / 1e9 AS avg_24h_sol, total_volume::DOUBLE / 1e9 AS volume_sol,
+       listed_count, snapshots
+FROM k WHERE rn = 1
+"""
+
+
+def _growth_sql(table: str, key: str, value: str, first: str, last: str) -> str:
+    return f"""
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key}
+             ORDER BY created_at ASC NULLS LAST, ingest_seq ASC) AS rn FROM {table}) WHERE rn = 1),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key}
+             ORDER BY created_at DESC NULLS FIRST, ingest_seq DESC) AS rn FROM {table}) WHERE rn = 1)
+SELECT f.{key}, f.created_at AS first_at, l.created_at AS last_at, f.{value} AS {first},
+       l.{value} AS {last}, l.{value} - f.{value} AS change
+FROM f JOIN l ON f.{key} = l.{key}
+"""
+
+
+DISCORD_GROWTH_SQL = _growth_sql("discord_stats", "discord_id", "approximate_member_count",
+                                 "first_members", "last_members")
+TWITTER_GROWTH_SQL = _growth_sql("twitter_stats", "twitter_id", "followers_count",
+                                 "first_followers", "last_followers")
