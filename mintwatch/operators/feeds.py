@@ -94,17 +94,19 @@ def read_twitter_profiles(raw: DataFrame) -> DataFrame:
         "p.formatted_followers_count")
 
 
-ACTIVITY_FIELDS = [
-    "rec.signature", "rec.type", "rec.source", F.col("rec.tokenMint").alias("token_mint"),
-    "rec.collection", "rec.slot", F.col("rec.blockTime").alias("blocktime"), "rec.buyer",
-    F.col("rec.buyerReferral").alias("buyer_referral"), "rec.seller",
-    F.col("rec.sellerReferral").alias("seller_referral"), "rec.price"]
+def activity_fields() -> list:
+    """Activity record fields under their table names."""
+    return [
+        "rec.signature", "rec.type", "rec.source", F.col("rec.tokenMint").alias("token_mint"),
+        "rec.collection", "rec.slot", F.col("rec.blockTime").alias("blocktime"), "rec.buyer",
+        F.col("rec.buyerReferral").alias("buyer_referral"), "rec.seller",
+        F.col("rec.sellerReferral").alias("seller_referral"), "rec.price"]
 
 
 def read_activities(raw: DataFrame) -> DataFrame:
     r = _records(raw, "activity", ["run_id", "request_seq", "request_key", "page_offset"])
     return r.select("run_id", "request_seq", "request_key", "page_offset", "position",
-                    *ACTIVITY_FIELDS)
+                    *activity_fields())
 
 
 # ---- paged feeds -------------------------------------------------------------------------

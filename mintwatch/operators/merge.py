@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mintwatch.functions.columns import non_empty, ts_literal, zero_to_null
 from mintwatch.operators import feeds
-from mintwatch.schemas import TABLES
+from mintwatch.schemas import TABLES, column_names
 from mintwatch.session import AS_OF
 from mintwatch.sources import landing
 
@@ -94,7 +94,7 @@ def merge_catalog(batch: DataFrame, nfts: DataFrame, as_of: _dt.datetime = AS_OF
           for c in FILL_COLUMNS],
         F.first("is_stored").alias("is_stored"),
         F.min("anchor_precedence").alias("anchor_precedence"))
-    cols = [f.name for f in TABLES["nfts"].fields]
+    cols = column_names("nfts")
     stored_fills = fills.where(F.col("is_stored")).select(
         "nft_symbol", *[F.col("_f_" + c) for c in FILL_COLUMNS])
     updated = nfts.join(stored_fills, "nft_symbol", "left").select(
@@ -117,7 +117,7 @@ def merge_catalog(batch: DataFrame, nfts: DataFrame, as_of: _dt.datetime = AS_OF
 # ---- sales log --------------------------------------------------------------------------------
 
 SALE_ORDER = ["run_id", "request_seq", "position"]
-LOG_COLUMNS = [f.name for f in TABLES["nft_activity"].fields]
+LOG_COLUMNS = column_names("nft_activity")
 
 
 def landed_sales(raw: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def landed_sales(raw: DataFrame) -> DataFrame:
     recs = pages.select("run_id", "request_key", "request_seq", "page_offset",
                         F.posexplode("records").alias("position", "rec")).select(
         "run_id", "request_key", "request_seq", "page_offset", "position",
-        *feeds.ACTIVITY_FIELDS)
+        *feeds.activity_fields())
     return feeds.clean_sale_records(recs)
 
 
@@ -195,7 +195,7 @@ def discord_successes(raw: DataFrame) -> DataFrame:
     return feeds.flatten_discord(raw).where(F.col("guild_id").isNotNull())
 
 
-DISCORD_ACCOUNT_COLUMNS = [f.name for f in TABLES["discord"].fields]
+DISCORD_ACCOUNT_COLUMNS = column_names("discord")
 
 
 def register_discord_accounts(raw: DataFrame, discord: DataFrame) -> DataFrame:
@@ -266,7 +266,7 @@ def discord_snapshots(raw: DataFrame, accounts: DataFrame) -> tuple[DataFrame, D
     return rows, rej
 
 
-TWITTER_ACCOUNT_COLUMNS = [f.name for f in TABLES["twitter"].fields]
+TWITTER_ACCOUNT_COLUMNS = column_names("twitter")
 
 
 def first_claims(spark: SparkSession, candidates: DataFrame, keys: list[str], order: list[str],

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mintwatch.functions.columns import utc_day, utc_day_of_epoch
 from mintwatch.operators import merge, refresh
-from mintwatch.schemas import TABLES
+from mintwatch.schemas import TABLES, column_names
 from mintwatch.session import AS_OF, scratch_path
 from mintwatch.sources import landing
 from mintwatch.sources.tables import read_table, table_path, write_table
@@ -96,7 +96,7 @@ def ingest_discord(state: State, raw: DataFrame, root: str, as_of: _dt.datetime
     write_table(fails.unionByName(rej.select("nft_symbol", "reason", "run_id", "request_seq")),
                 root, "discord_rejects")
     flags = merge.flag_invalid_discords(raw, state["nfts"], state["discord"])
-    cols = [f.name for f in TABLES["nfts"].fields]
+    cols = column_names("nfts")
     catalog = (state["nfts"].drop("discord_invalid")
                .join(flags.select("nft_id", F.col("discord_invalid")).dropDuplicates(["nft_id"]),
                      "nft_id", "left").select(*cols))
@@ -136,7 +136,7 @@ def ingest_market(state: State, raw: DataFrame, root: str) -> DataFrame:
     rows.withColumn("day", utc_day(F.col("created_at"))).write.mode("overwrite") \
         .partitionBy("day").parquet(path)
     added = state.spark.read.schema(TABLES["nft_market"]).parquet(path)
-    return added.select(*[f.name for f in TABLES["nft_market"].fields])
+    return added.select(*column_names("nft_market"))
 
 
 def ingest_activity(state: State, raw: DataFrame, root: str,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintwatch.operators import links, merge, quality, refresh
-from mintwatch.schemas import TABLES
+from mintwatch.schemas import TABLES, column_names
 from mintwatch.session import AS_OF, scratch_path
 from mintwatch.sources.tables import Tables, write_table
 
@@ -136,7 +136,7 @@ def flag_invalid_discords_job(spark: SparkSession, data_dir: str,
     flags = merge.flag_invalid_discords(t.api_responses, t.nfts, t.discord)
     path = write_table(flags, root, "discord_flags")
     flags = spark.read.parquet(path)
-    cols = [f.name for f in TABLES["nfts"].fields]
+    cols = column_names("nfts")
     catalog = (t.nfts.drop("discord_invalid")
                .join(flags.select("nft_id", "discord_invalid"), "nft_id", "left")
                .select(*cols))

@@ -7,16 +7,40 @@ and the scale leaves room for exact sums.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql.types import StructType
 
 MONEY = "decimal(28,9)"
 
 
-def _ddl(text: str) -> StructType:
-    return StructType.fromDDL(text.replace("money", MONEY))
+def _ddl(text: str) -> str:
+    return text.replace("money", MONEY)
+
+
+class _Schemas(dict):
+    """Table name to StructType, parsed on first use (parsing needs a session)."""
+
+    def __init__(self, ddl: dict[str, str]):
+        super().__init__()
+        self._ddl = ddl
+
+    def __getitem__(self, name: str) -> StructType:
+        if not dict.__contains__(self, name):
+            dict.__setitem__(self, name, StructType.fromDDL(self._ddl[name]))
+        return dict.__getitem__(self, name)
+
+    def __contains__(self, name) -> bool:
+        return name in self._ddl
 
+    def __iter__(self):
+        return iter(self._ddl)
 
-TABLES: dict[str, StructType] = {
+    def keys(self):
+        return self._ddl.keys()
+
+
+TABLE_DDL: dict[str, str] = {
     "nfts": _ddl(
         "nft_id bigint, nft_symbol string, name string, description string, image string, "
         "twitter string, discord string, website string, code string, mint_size bigint, "
@@ -52,6 +76,14 @@ TABLES: dict[str, StructType] = {
         "ok boolean, fetched_at timestamp, body string"),
 }
 
+TABLES = _Schemas(TABLE_DDL)
+
+
+def column_names(table: str) -> list[str]:
+    """Column names of a stored table, in order, without needing a session."""
+    parts = re.split(r",(?![^()]*\))", TABLE_DDL[table])
+    return [p.strip().split()[0] for p in parts]
+
 # Record shapes of the seven landed feeds, as the public APIs return them.
 COLLECTION_RECORD = (
     "symbol string, name string, description string, image string, twitter string, "

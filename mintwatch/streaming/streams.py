@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from mintwatch.functions.columns import empty_to_null, utc_day
 from mintwatch.operators import merge, sales
-from mintwatch.schemas import TABLES
+from mintwatch.schemas import TABLES, column_names
 from mintwatch.session import scratch_path
 from mintwatch.sources import landing
 from mintwatch.sources.tables import read_table
 
-MARKET_COLUMNS = [f.name for f in TABLES["nft_market"].fields]
+MARKET_COLUMNS = column_names("nft_market")
 
 
 def file_stream(spark: SparkSession, data_dir: str, name: str,
