@@ -100,7 +100,8 @@ def assemble_pages(raw: DataFrame, feed: str, page_size: int,
                    max_offset: int | None = None) -> DataFrame:
     """Keep the pages a paging client would have read, per run and request.
 
-    Pages of one ``(run_id, request_key)`` are read in offset order. A page
+    Pages of one ``(run_id, request_key)`` are read in offset order (then
+    request order, should one offset have been requested twice). A page
     fails if the request failed or its body is not a JSON array; reading
     stops before the first failed page and after the first page shorter
     than ``page_size``. Pages beyond ``max_offset`` are never requested.
@@ -119,16 +120,17 @@ def assemble_pages(raw: DataFrame, feed: str, page_size: int,
     per_request = Window.partitionBy("run_id", "request_key")
     ordered = per_request.orderBy("page_offset", "request_seq")
     kept = (pages
-            .withColumn("stop_fail", F.min(F.when(failed, F.col("page_offset"))).over(per_request))
-            .withColumn("stop_short", F.min(F.when(short, F.col("page_offset"))).over(per_request))
+            .withColumn("_page", F.row_number().over(ordered))
+            .withColumn("_stop_fail", F.min(F.when(failed, F.col("_page"))).over(per_request))
+            .withColumn("_stop_short", F.min(F.when(short, F.col("_page"))).over(per_request))
             .where(~failed
-                   & (F.col("stop_fail").isNull() | (F.col("page_offset") < F.col("stop_fail")))
-                   & (F.col("stop_short").isNull() | (F.col("page_offset") <= F.col("stop_short"))))
+                   & (F.col("_stop_fail").isNull() | (F.col("_page") < F.col("_stop_fail")))
+                   & (F.col("_stop_short").isNull() | (F.col("_page") <= F.col("_stop_short"))))
             .withColumn("first_index",
                         F.coalesce(F.sum("page_len").over(
                             ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
                         .cast("bigint"))
-            .drop("stop_fail", "stop_short"))
+            .drop("_page", "_stop_fail", "_stop_short"))
     return kept
 
 
