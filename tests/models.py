@@ -153,3 +153,140 @@ def clusters(data_dir: str):
     for r in roots.values():
         size[r] = size.get(r, 0) + 1
     return {s: (roots[s], size[roots[s]]) for s in syms}
+
+
+def _iso(text):
+    import datetime as dt
+    if not text:
+        return None
+    try:
+        v = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    if v.tzinfo is None:
+        v = v.replace(tzinfo=dt.timezone.utc)
+    return v
+
+
+def catalog_records(data_dir: str) -> list[dict]:
+    """Catalog records of the landing in merge order, as a sequential client reads them."""
+    out = []
+    rank = {"drops": 0, "launchpad": 1, "collections": 2}
+    for feed in ("drops", "launchpad"):
+        for r in responses(data_dir, feed):
+            recs = parse_array(r["body"]) if r["ok"] else None
+            for pos, rec in enumerate(recs or []):
+                if feed == "drops":
+                    links = rec.get("links") if isinstance(rec.get("links"), dict) else {}
+                    assets = rec.get("assets") if isinstance(rec.get("assets"), dict) else {}
+                    row = dict(nft_symbol=rec.get("symbol"), name=rec.get("name"),
+                               description=rec.get("description"),
+                               image=assets.get("profileImage"),
+                               twitter=links.get("twitter") or None,
+                               discord=links.get("discord") or None, mint_size=None,
+                               mint_price=None, mint_date=_iso(rec.get("launchDate")))
+                else:
+                    row = dict(nft_symbol=rec.get("symbol"), name=rec.get("name"),
+                               description=rec.get("description"), image=rec.get("image"),
+                               twitter=None, discord=None, mint_size=rec.get("size"),
+                               mint_price=money(rec.get("price")),
+                               mint_date=_iso(rec.get("launchDatetime")))
+                out.append(((r["run_id"], rank[feed], r["request_seq"], pos), feed, row))
+    runs: dict = {}
+    for r in responses(data_dir, "collections"):
+        runs.setdefault(r["run_id"], []).append(r)
+    for run, pages in runs.items():
+        for p in sorted(pages, key=lambda r: (r["page_offset"], r["request_seq"])):
+            recs = parse_array(p["body"]) if p["ok"] else None
+            if recs is None:
+                break
+            for pos, rec in enumerate(recs):
+                row = dict(nft_symbol=rec.get("symbol"), name=rec.get("name"),
+                           description=rec.get("description"), image=rec.get("image"),
+                           twitter=rec.get("twitter") or None,
+                           discord=rec.get("discord") or None,
+                           mint_size=None, mint_price=None, mint_date=None)
+                out.append(((run, 2, p["request_seq"], pos), "collections", row))
+            if len(recs) < 200:
+                break
+    out.sort(key=lambda x: x[0])
+    return [(i + 1, feed, row) for i, (_, feed, row) in enumerate(out)]
+
+
+FILL = ("mint_size", "mint_price", "mint_date", "twitter", "discord")
+
+
+def catalog_merge(data_dir: str):
+    """(final rows by symbol, refused (precedence, reason)) of a sequential upsert."""
+    stored = table(data_dir, "nfts")
+    state = {}
+    for r in stored.to_dict("records"):
+        if r["nft_symbol"] is not None:
+            state[r["nft_symbol"]] = {k: r[k] for k in ("nft_id", "name") + FILL}
+    next_id = int(stored.nft_id.max())
+    refused = set()
+    for prec, feed, rec in catalog_records(data_dir):
+        sym = rec["nft_symbol"]
+        if not sym:
+            refused.add((prec, "null_symbol"))
+            continue
+        if sym not in state:
+            next_id += 1
+            state[sym] = dict(nft_id=next_id, name=rec["name"], **{k: rec[k] for k in FILL})
+            continue
+        cur = state[sym]
+        if rec["name"] is None or cur["name"] is None or rec["name"] != cur["name"]:
+            refused.add((prec, "name_mismatch"))
+            continue
+        for k in FILL:
+            if _missing(cur[k]) and rec[k] is not None:
+                cur[k] = rec[k]
+    return state, refused
+
+
+def _missing(v) -> bool:
+    if v is None:
+        return True
+    try:
+        return bool(pd.isna(v))
+    except (TypeError, ValueError):
+        return False
+
+
+def _parse_object(body):
+    if body is None:
+        return None
+    try:
+        v = json.loads(body, parse_float=decimal.Decimal)
+    except ValueError:
+        return None
+    return v if isinstance(v, dict) else None
+
+
+def _whole(v):
+    if v is None:
+        return None
+    s = str(v)
+    return int(s) if s.isdigit() and int(s) < 2 ** 63 else None
+
+
+def discord_outcomes(data_dir: str):
+    """New accounts (id, symbol, guild_id) and symbols with any failure."""
+    stored = table(data_dir, "discord")
+    owners = set(stored.nft_symbol.dropna())
+    counts = stored.nft_symbol.value_counts()
+    multi = set(counts[counts >= 2].index)
+    next_id = int(stored.discord_id.max())
+    created, failed = set(), set()
+    for r in sorted(responses(data_dir, "discord"), key=lambda r: (r["run_id"], r["request_seq"])):
+        sym = r["request_key"]
+        obj = _parse_object(r["body"]) if r["ok"] else None
+        guild = obj.get("guild") if obj else None
+        gid = _whole(guild.get("id")) if isinstance(guild, dict) else None
+        if gid is None or sym in multi:
+            failed.add(sym)
+        if gid is not None and sym is not None and sym not in owners:
+            next_id += 1
+            created.add((next_id, sym, gid))
+            owners.add(sym)
+    return created, failed

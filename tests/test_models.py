@@ -173,3 +173,69 @@ def test_catalog_merge_keeps_stored_rows_and_adds_new_symbols(spark, data_dir, t
     del replay_dir
     assert feeds.SALE_TYPE == "buyNow"
     assert decimal.Decimal("1") == 1
+
+
+def _norm_fill(v):
+    import datetime as dt
+    if v is None:
+        return None
+    try:
+        import pandas as pd
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    if hasattr(v, "to_pydatetime"):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        return round(v.timestamp())
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, float) and v.is_integer():
+        return int(v)
+    return v
+
+
+def test_catalog_ingest_matches_sequential_upsert(spark, data_dir, tmp_path):
+    state, refused = models.catalog_merge(data_dir)
+    new = ingest.ingest_catalog_job(spark, data_dir, str(tmp_path))
+    got = {r.nft_symbol: r for r in new.where("nft_symbol IS NOT NULL").collect()}
+    assert set(got) == set(state)
+    for sym, want in state.items():
+        row = got[sym]
+        assert row.nft_id == want["nft_id"], sym
+        for k in models.FILL:
+            assert _norm_fill(row[k]) == _norm_fill(want[k]), (sym, k, row[k], want[k])
+    rej = {(r.precedence, r.reason) for r in landing.upsert_collections_job(
+        spark, data_dir).collect()}
+    assert rej == refused
+
+
+def test_discord_registration_and_flags_match_sequential_client(spark, data_dir, tmp_path):
+    from mintwatch.plans import maintenance
+    created, failed = models.discord_outcomes(data_dir)
+    got = {(r.discord_id, r.nft_symbol, r.guild_id) for r in
+           maintenance.register_discord_accounts_job(spark, data_dir,
+                                                     str(tmp_path / "a")).collect()}
+    assert got == created
+    nfts = models.table(data_dir, "nfts")
+    flags = {r.nft_id: r.discord_invalid for r in
+             maintenance.flag_invalid_discords_job(spark, data_dir, str(tmp_path / "b")).collect()}
+    for r in nfts.to_dict("records"):
+        hit = r["nft_symbol"] is not None and r["nft_symbol"] in failed
+        want = True if hit else r["discord_invalid"]
+        want = None if want is None or (isinstance(want, float) and math.isnan(want)) else want
+        assert flags[r["nft_id"]] == want, r["nft_symbol"]
+
+
+def test_resolve_account_ids_counts_owned_accounts(spark, data_dir):
+    stored = models.table(data_dir, "discord")
+    counts = stored.nft_symbol.value_counts().to_dict()
+    for r in landing.resolve_account_ids_job(spark, data_dir).collect():
+        n = counts.get(r.nft_symbol, 0)
+        assert r.matches == n
+        assert r.resolved == (n == 1)
+        if n == 1:
+            assert r.discord_id == int(stored[stored.nft_symbol == r.nft_symbol].discord_id.iloc[0])
