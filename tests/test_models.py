@@ -239,3 +239,45 @@ def test_resolve_account_ids_counts_owned_accounts(spark, data_dir):
         assert r.resolved == (n == 1)
         if n == 1:
             assert r.discord_id == int(stored[stored.nft_symbol == r.nft_symbol].discord_id.iloc[0])
+
+
+def test_ingest_discord_rows_match_model(spark, data_dir, tmp_path):
+    created, _ = models.discord_outcomes(data_dir)
+    stored = models.table(data_dir, "discord")
+    owned: dict = {}
+    for r in stored.to_dict("records"):
+        owned.setdefault(r["nft_symbol"], []).append(r["discord_id"])
+    for i, sym, _ in created:
+        owned.setdefault(sym, []).append(i)
+    want = set()
+    for r in models.responses(data_dir, "discord"):
+        obj = models._parse_object(r["body"]) if r["ok"] else None
+        guild = obj.get("guild") if obj else None
+        if not isinstance(guild, dict) or models._whole(guild.get("id")) is None:
+            continue
+        ids = owned.get(r["request_key"], []) if r["request_key"] is not None else []
+        if len(ids) == 1:
+            want.add((ids[0], r["request_key"], obj.get("approximate_member_count"),
+                      r["request_seq"]))
+    got = {(r.discord_id, r.nft_symbol, r.approximate_member_count, r.ingest_seq) for r in
+           ingest.ingest_discord_job(spark, data_dir, str(tmp_path)).collect()}
+    assert got == want
+
+
+def test_ingest_twitter_rows_match_model(spark, data_dir, tmp_path):
+    links: dict = {}
+    for r in models.table(data_dir, "twitter_nfts").to_dict("records"):
+        links.setdefault(r["nft_symbol"], []).append(r["twitter_id"])
+    for i, sym, _ in models.twitter_registrations(data_dir):
+        links.setdefault(sym, []).append(i)
+    want = set()
+    for r in models.responses(data_dir, "twitter"):
+        recs = models.parse_array(r["body"]) if r["ok"] else None
+        if not recs or r["request_key"] is None:
+            continue
+        ids = links.get(r["request_key"], [])
+        if len(ids) == 1:
+            want.add((ids[0], recs[0].get("followers_count"), r["request_seq"]))
+    got = {(r.twitter_id, r.followers_count, r.ingest_seq) for r in
+           ingest.ingest_twitter_job(spark, data_dir, str(tmp_path)).collect()}
+    assert got == want
