@@ -173,7 +173,9 @@ def collection_clusters(spark: SparkSession, nfts: DataFrame, discord_nfts: Data
     """Connected components of collections that share a URL or an account.
 
     Min-label propagation over the bipartite symbol/hub graph: each round
-    every node takes the smallest label among itself and its neighbours.
+    every node takes the smallest label among itself and its neighbours,
+    then the label of that label (pointer jumping), so the number of rounds
+    grows with the logarithm of the longest chain rather than its length.
     Rounds stop when no label changes; lineage is cut with reliable
     checkpoints in the shared folder each round, so a lost executor never
     recomputes earlier rounds.
@@ -189,9 +191,16 @@ def collection_clusters(spark: SparkSession, nfts: DataFrame, discord_nfts: Data
     for _ in range(max_rounds):
         offers = und.join(labels.withColumnRenamed("id", "b"), "b").select(
             F.col("a").alias("id"), F.col("label").alias("offer"))
-        new = (labels.join(offers.groupBy("id").agg(F.min("offer").alias("offer")), "id", "left")
-               .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("changed")))
+        hop = (labels.join(offers.groupBy("id").agg(F.min("offer").alias("offer")), "id", "left")
+               .select("id", "label", F.least("label", F.coalesce("offer", "label"))
+                       .alias("hop")))
+        # Pointer jumping: a node may also take its label's label, which is in
+        # the same component and never larger, so chains shrink by half.
+        jumps = hop.select(F.col("id").alias("hop"), F.col("hop").alias("jump"))
+        new = (hop.join(jumps, "hop", "left")
+               .select("id", F.least("hop", F.coalesce("jump", "hop")).alias("label"),
+                       (F.least("hop", F.coalesce("jump", "hop")) < F.col("label"))
+                       .alias("changed")))
         new = new.checkpoint()
         changed = new.where(F.col("changed")).limit(1).count()
         labels = new.select("id", "label")

@@ -122,3 +122,25 @@ def test_two_key_first_claims(spark):
     got = {(r.nft_symbol, r.remote_id) for r in
            merge.register_twitter_accounts(spark, raw, twitter).collect()}
     assert got == {("A", "r1"), ("B", "r2")}
+
+
+def test_clusters_join_a_long_chain(spark):
+    from mintwatch.operators import links
+    from mintwatch.schemas import TABLES
+    n = 40
+    cols = [f.name for f in TABLES["nfts"].fields]
+    rows = []
+    for i in range(n):
+        r = dict.fromkeys(cols)
+        r.update(nft_id=i, nft_symbol=f"s{i:03d}", discord=f"d{i // 2}",
+                 twitter=f"t{(i + 1) // 2}")
+        rows.append(tuple(r[c] for c in cols))
+    rows.append(tuple(dict(dict.fromkeys(cols), nft_id=99, nft_symbol="lone",
+                           discord="undefined", twitter="")[c] for c in cols))
+    nfts = spark.createDataFrame(rows, TABLES["nfts"])
+    empty_d = spark.createDataFrame([], TABLES["discord_nfts"])
+    empty_t = spark.createDataFrame([], TABLES["twitter_nfts"])
+    got = {r.nft_symbol: (r.cluster, r.cluster_size)
+           for r in links.collection_clusters(spark, nfts, empty_d, empty_t).collect()}
+    assert got["lone"] == ("lone", 1)
+    assert all(got[f"s{i:03d}"] == ("s000", n) for i in range(n))
