@@ -176,9 +176,9 @@ def collection_clusters(spark: SparkSession, nfts: DataFrame, discord_nfts: Data
     every node takes the smallest label among itself and its neighbours,
     then the label of that label (pointer jumping), so the number of rounds
     grows with the logarithm of the longest chain rather than its length.
-    Rounds stop when no label changes; lineage is cut with reliable
-    checkpoints in the shared folder each round, so a lost executor never
-    recomputes earlier rounds.
+    Rounds stop when no label changes. Each round's labels are cached and
+    every third round is written as a reliable checkpoint in the shared
+    folder, so a lost executor recomputes at most two rounds.
     """
     from mintwatch.session import shared_dir
     shared_dir(spark)
@@ -188,6 +188,7 @@ def collection_clusters(spark: SparkSession, nfts: DataFrame, discord_nfts: Data
     hub_ids = und.select(F.col("a").alias("id")).distinct()
     labels = nodes.unionByName(hub_ids).distinct().select("id", F.col("id").alias("label"))
     labels = labels.checkpoint()
+    rounds, held = 0, []
     for _ in range(max_rounds):
         offers = und.join(labels.withColumnRenamed("id", "b"), "b").select(
             F.col("a").alias("id"), F.col("label").alias("offer"))
@@ -201,8 +202,12 @@ def collection_clusters(spark: SparkSession, nfts: DataFrame, discord_nfts: Data
                .select("id", F.least("hop", F.coalesce("jump", "hop")).alias("label"),
                        (F.least("hop", F.coalesce("jump", "hop")) < F.col("label"))
                        .alias("changed")))
-        new = new.checkpoint()
-        changed = new.where(F.col("changed")).limit(1).count()
+        rounds += 1
+        new = new.checkpoint() if rounds % 3 == 0 else new.persist()
+        changed = new.where(F.col("changed")).count()
+        for old in held:
+            old.unpersist()
+        held = [new]
         labels = new.select("id", "label")
         if changed == 0:
             break
