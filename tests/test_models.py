@@ -281,3 +281,30 @@ def test_ingest_twitter_rows_match_model(spark, data_dir, tmp_path):
     got = {(r.twitter_id, r.followers_count, r.ingest_seq) for r in
            ingest.ingest_twitter_job(spark, data_dir, str(tmp_path)).collect()}
     assert got == want
+
+
+def test_conflicting_sale_keys_match_model(spark, data_dir):
+    stored = models.table(data_dir, "nft_activity")
+    stored = stored[stored.type == "buyNow"]
+    syms: dict = {}
+    stored_sym = {}
+    for sig, sym in zip(stored.signature, stored.nft_symbol):
+        if sig is not None:
+            stored_sym[sig] = sym
+            if sym is not None:
+                syms.setdefault(sig, set()).add(sym)
+    seen: dict = {}
+    raw = models.table(data_dir, "api_responses")
+    for r in raw[(raw.feed == "activity") & (raw.ok)].to_dict("records"):
+        for rec in models.parse_array(r["body"]) or []:
+            sig = rec.get("signature")
+            if rec.get("type") != "buyNow" or sig is None:
+                continue
+            seen[sig] = seen.get(sig, 0) + 1
+            if rec.get("collection") is not None:
+                syms.setdefault(sig, set()).add(rec["collection"])
+    want = {sig: (tuple(sorted(s)), stored_sym.get(sig), seen.get(sig, 0))
+            for sig, s in syms.items() if len(s) >= 2}
+    got = {r.signature: (tuple(r.symbols), r.stored_symbol, r.sightings)
+           for r in landing.conflicting_sale_keys_job(spark, data_dir).collect()}
+    assert got == want
