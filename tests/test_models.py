@@ -308,3 +308,21 @@ def test_conflicting_sale_keys_match_model(spark, data_dir):
     got = {r.signature: (tuple(r.symbols), r.stored_symbol, r.sightings)
            for r in landing.conflicting_sale_keys_job(spark, data_dir).collect()}
     assert got == want
+
+
+def test_match_twitter_accounts_match_model(spark, data_dir):
+    tw = models.table(data_dir, "twitter")
+    syms, rids = set(tw.nft_symbol.dropna()), set(tw.remote_id.dropna())
+    want = set()
+    for r in models.responses(data_dir, "twitter"):
+        recs = models.parse_array(r["body"]) if r["ok"] else None
+        if not recs:
+            continue
+        rid = recs[0].get("id")
+        rid = None if rid is None else str(rid)
+        by_sym = r["request_key"] is not None and r["request_key"] in syms
+        by_rid = rid is not None and rid in rids
+        want.add((r["run_id"], r["request_seq"], r["request_key"], rid, by_sym, by_rid,
+                  by_sym or by_rid))
+    got = {tuple(r) for r in landing.match_twitter_accounts_job(spark, data_dir).collect()}
+    assert got == want
