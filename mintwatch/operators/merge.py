@@ -28,10 +28,14 @@ def max_id(df: DataFrame, col: str) -> int:
     return int(v) if v is not None else 0
 
 
-def number_in_order(df: DataFrame, order: list, start: int, name: str) -> DataFrame:
-    """Ids start+1, start+2, ... over a small set of new entities in ``order``."""
-    return df.withColumn(name, (F.lit(start) + F.row_number().over(Window.orderBy(*order)))
-                         .cast("bigint"))
+def number_in_order(df: DataFrame, groups: list[str], within: list[str], start: int,
+                    name: str) -> DataFrame:
+    """Ids start+1, start+2, ... in the order (groups, within), computed per group.
+
+    Rows are ranked inside each group and groups are offset by a running sum
+    of group sizes, so no single task ever sorts all new rows.
+    """
+    return feeds.sequence_numbers(df, groups, within, name, start)
 
 
 # ---- collections ------------------------------------------------------------------------------
@@ -101,9 +105,11 @@ def merge_catalog(batch: DataFrame, nfts: DataFrame, as_of: _dt.datetime = AS_OF
         *[F.coalesce(F.col(c), F.col("_f_" + c)).alias(c) if c in FILL_COLUMNS else F.col(c)
           for c in cols])
     first_recs = acc.where(F.col("precedence") == F.col("anchor_precedence")).select(
-        "nft_symbol", "name", "description", "image", "precedence")
+        "nft_symbol", "name", "description", "image", "precedence", "run_id", "feed_rank",
+        "request_seq")
     new = first_recs.join(fills.where(~F.col("is_stored")).drop("is_stored"), "nft_symbol")
-    new = number_in_order(new, ["precedence"], max_id(nfts, "nft_id"), "nft_id")
+    new = number_in_order(new, ["run_id", "feed_rank", "request_seq"], ["precedence"],
+                          max_id(nfts, "nft_id"), "nft_id")
     typed = {f.name: f.dataType for f in TABLES["nfts"].fields}
     new_rows = new.select(*[
         (F.col("_f_" + c) if c in FILL_COLUMNS
@@ -170,7 +176,8 @@ def merge_sales(classified: DataFrame, activity: DataFrame,
     """
     typed = {f.name: f.dataType for f in TABLES["nft_activity"].fields}
     ins = classified.where(F.col("outcome") == "inserted")
-    ins = number_in_order(ins, SALE_ORDER, max_id(activity, "activity_id"), "activity_id")
+    ins = number_in_order(ins, ["run_id", "request_seq"], ["position"],
+                          max_id(activity, "activity_id"), "activity_id")
     new_rows = ins.select(*[
         (ts_literal(as_of) if c == "created_at" else F.lit(None) if c == "updated_at"
          else F.col(c)).cast(typed[c]).alias(c) for c in LOG_COLUMNS])
@@ -207,7 +214,7 @@ def register_discord_accounts(raw: DataFrame, discord: DataFrame) -> DataFrame:
         F.min_by(F.struct(*[c for c in fresh.columns if c != "nft_symbol"]),
                  F.struct("run_id", "request_seq")).alias("r"))
     flat = first.select("nft_symbol", "r.*")
-    numbered = number_in_order(flat, ["run_id", "request_seq"], max_id(discord, "discord_id"),
+    numbered = number_in_order(flat, ["run_id"], ["request_seq"], max_id(discord, "discord_id"),
                                "discord_id")
     return numbered.select("discord_id", "nft_symbol", F.col("discord_type").alias("type"),
                            "expires_at", "guild_id", "name", "splash", "banner", "description",
@@ -317,7 +324,7 @@ def register_twitter_accounts(spark: SparkSession, raw: DataFrame,
     cand = prof.join(known_sym, "nft_symbol", "left_anti").join(known_rid, "remote_id",
                                                                  "left_anti")
     won = first_claims(spark, cand, ["nft_symbol", "remote_id"], ["run_id", "request_seq"])
-    numbered = number_in_order(won, ["run_id", "request_seq"], max_id(twitter, "twitter_id"),
+    numbered = number_in_order(won, ["run_id"], ["request_seq"], max_id(twitter, "twitter_id"),
                                "twitter_id")
     return numbered.select(*TWITTER_ACCOUNT_COLUMNS)
 

@@ -290,3 +290,22 @@ def discord_outcomes(data_dir: str):
             created.add((next_id, sym, gid))
             owners.add(sym)
     return created, failed
+
+
+def new_sale_ids(data_dir: str) -> dict:
+    """signature -> activity_id of keys a sequential store inserts."""
+    stored = table(data_dir, "nft_activity")
+    next_id = int(stored.activity_id.max())
+    held = set(stored[stored.type == "buyNow"].signature)
+    catalog = set(table(data_dir, "nfts").nft_symbol.dropna())
+    recs = [r for r in activity_pages(data_dir) if r["rec"].get("type") == "buyNow"]
+    recs.sort(key=lambda r: (r["run_id"], r["request_seq"], r["position"]))
+    out = {}
+    for r in recs:
+        sig, sym = r["rec"].get("signature"), r["rec"].get("collection")
+        if sig is None or sym is None or sym not in catalog or sig in held:
+            continue
+        held.add(sig)
+        next_id += 1
+        out[sig] = next_id
+    return out

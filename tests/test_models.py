@@ -55,8 +55,13 @@ def test_ingest_activity_appends_inserted_keys_once(spark, data_dir, tmp_path):
     assert log.count() == stored + inserted
     keys = log.groupBy("signature", "type").count().where("count > 1").count()
     assert keys == 0
-    again = ingest.ingest_activity_job(spark, data_dir, str(tmp_path / "b"))
-    assert again.count() == log.count()
+    t = Tables(spark, data_dir)
+    replay = merge.classify_sales(merge.landed_sales(t.api_responses), log, t.nfts)
+    assert replay.where("outcome = 'inserted'").count() == 0
+    created = log.where("created_at IS NOT NULL AND activity_id > {}".format(
+        Tables(spark, data_dir).nft_activity.agg({"activity_id": "max"}).first()[0]))
+    assert {r.signature: r.activity_id for r in created.collect()} == \
+        models.new_sale_ids(data_dir)
 
 
 def test_register_twitter_accounts_matches_sequential_client(spark, data_dir, tmp_path):
