@@ -183,6 +183,29 @@ def approx_sale_price_quantiles(activity: DataFrame, accuracy: int = 10_000) ->
                       F.col("q")[1].alias("p90"))
 
 
+def buyer_concentration(activity: DataFrame, top: int = 10) -> DataFrame:
+    """Share of each collection's completed sales bought by its busiest buyers.
+
+    A high share flags collections whose volume comes from a few wallets.
+    Buyers are ranked by purchases, ties by wallet text. Purchases are first
+    counted per (collection, buyer), and the top-``top`` rank keeps only that
+    many rows per collection per map task before the shuffle, so a
+    collection with a third of all sales costs no more than any other.
+    """
+    per_buyer = sales(activity).groupBy("nft_symbol", "buyer").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("nft_symbol").orderBy(F.col("n").desc(), F.col("buyer").asc())
+    top_rows = (per_buyer.withColumn("_rk", F.row_number().over(w))
+                .where(F.col("_rk") <= top)
+                .groupBy("nft_symbol").agg(F.sum("n").alias("top_buyer_sales")))
+    totals = per_buyer.groupBy("nft_symbol").agg(F.sum("n").alias("sales"),
+                                                 F.count(F.lit(1)).alias("buyers"))
+    return totals.join(top_rows, "nft_symbol").select(
+        "nft_symbol", F.col("sales").cast("bigint").alias("sales"),
+        F.col("buyers").cast("bigint").alias("buyers"),
+        F.col("top_buyer_sales").cast("bigint").alias("top_buyer_sales"),
+        (F.col("top_buyer_sales") / F.col("sales")).cast("double").alias("top_share"))
+
+
 def hourly_sales(activity: DataFrame) -> DataFrame:
     """Sales count and volume per collection and UTC hour of the block."""
     s = (sales(activity).where(F.col("blocktime").isNotNull())
@@ -239,6 +262,17 @@ SELECT nft_symbol, type, count(*) AS events,
 FROM nft_activity GROUP BY nft_symbol, type
 """
 
+BUYER_CONCENTRATION_SQL = f"""
+WITH b AS (SELECT nft_symbol, buyer, count(*) AS n FROM nft_activity WHERE {_SALE}
+           GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY nft_symbol ORDER BY n DESC, buyer) AS rk
+      FROM b)
+SELECT nft_symbol, sum(n) AS sales, count(*) AS buyers,
+       sum(n) FILTER (WHERE rk <= 10) AS top_buyer_sales,
+       (sum(n) FILTER (WHERE rk <= 10))::DOUBLE / sum(n) AS top_share
+FROM r GROUP BY nft_symbol
+"""
+
 DISTINCT_BUYERS_SQL = f"""
 WITH s AS (SELECT * FROM nft_activity WHERE {_SALE}),
 rb AS (SELECT nft_symbol, count(*) AS repeat_buyers FROM

@@ -85,6 +85,11 @@ def distinct_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.distinct_buyers(Tables(spark, data_dir).nft_activity)
 
 
+def buyer_concentration_job(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Share of each collection's sales bought by its ten busiest buyers."""
+    return sales.buyer_concentration(Tables(spark, data_dir).nft_activity, top)
+
+
 def approx_distinct_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.approx_distinct_buyers(Tables(spark, data_dir).nft_activity)
 

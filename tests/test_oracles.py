@@ -25,6 +25,7 @@ CASES = [
     (reports.wallet_activity_job, sales.WALLET_ACTIVITY_SQL),
     (reports.activity_type_mix_job, sales.ACTIVITY_TYPE_MIX_SQL),
     (reports.distinct_buyers_job, sales.DISTINCT_BUYERS_SQL),
+    (reports.buyer_concentration_job, sales.BUYER_CONCENTRATION_SQL),
     (reports.scaled_market_history_job, market.SCALED_MARKET_HISTORY_SQL),
     (reports.top_volume_collections_job, market.TOP_VOLUME_COLLECTIONS_SQL),
     (reports.market_change_24h_job, market.MARKET_CHANGE_24H_SQL),
