@@ -148,22 +148,36 @@ def classify_sales(sales: DataFrame, activity: DataFrame, nfts: DataFrame) -> Da
     s = sales.join(symbols, "nft_symbol", "left")
     bad = (F.col("signature").isNull() | F.col("nft_symbol").isNull()
            | F.col("_known").isNull())
-    valid = s.where(~bad).drop("_known")
-    rejected = s.where(bad).drop("_known").withColumn("outcome", F.lit("rejected"))
-    stored = activity.where(F.col("type") == F.lit(feeds.SALE_TYPE)).select(
-        "signature", F.col("nft_symbol").alias("_stored_symbol"), F.lit(True).alias("_stored"))
-    w = Window.partitionBy("signature").orderBy(*SALE_ORDER)
-    v = (valid.join(stored, "signature", "left")
-         .withColumn("_first", F.first("nft_symbol").over(w))
-         .withColumn("_rn", F.row_number().over(w)))
+    # Only stored keys this batch touches matter. The semi join against the
+    # batch's signatures lets the (small) batch side be broadcast, so the
+    # stored log is scanned but never shuffled.
+    batch_keys = sales.where(F.col("signature").isNotNull()).select("signature").distinct()
+    stored = (activity.where(F.col("type") == F.lit(feeds.SALE_TYPE))
+              .join(batch_keys, "signature", "left_semi")
+              .select("signature", F.col("nft_symbol").alias("_stored_symbol"),
+                      F.lit(True).alias("_stored")))
+    # One pass: records without a signature get a unique partition key, so
+    # they never pile into one task; rejected records claim nothing because
+    # the claim ignores them.
+    part_key = F.coalesce(F.col("signature"), F.concat_ws(
+        "\u0000", F.lit("unsigned"), F.col("run_id").cast("string"),
+        F.col("request_seq").cast("string"), F.col("position").cast("string")))
+    ordered = Window.partitionBy("_part").orderBy(*SALE_ORDER)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    v = (s.join(stored, "signature", "left")
+         .withColumn("_bad", bad).withColumn("_part", part_key)
+         .withColumn("_first", F.first(F.when(~F.col("_bad"), F.col("nft_symbol")),
+                                       ignorenulls=True).over(whole))
+         .withColumn("_rn", F.sum(F.when(F.col("_bad"), 0).otherwise(1)).over(
+             ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     holder = F.when(F.col("_stored").isNotNull(), F.col("_stored_symbol")).otherwise(
         F.col("_first"))
-    outcome = (F.when(F.col("_stored").isNull() & (F.col("_rn") == 1), F.lit("inserted"))
+    outcome = (F.when(F.col("_bad"), F.lit("rejected"))
+               .when(F.col("_stored").isNull() & (F.col("_rn") == 1), F.lit("inserted"))
                .when(F.col("nft_symbol") == holder, F.lit("repeat"))
                .otherwise(F.lit("conflict")))
-    classified = v.withColumn("outcome", outcome).drop("_stored_symbol", "_stored", "_first",
-                                                       "_rn")
-    return classified.unionByName(rejected)
+    return v.withColumn("outcome", outcome).drop("_known", "_stored_symbol", "_stored", "_first",
+                                                 "_rn", "_bad", "_part")
 
 
 def merge_sales(classified: DataFrame, activity: DataFrame,
