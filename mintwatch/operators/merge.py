@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintwatch.functions.columns import non_empty, ts_literal, zero_to_null
@@ -156,28 +156,24 @@ def classify_sales(sales: DataFrame, activity: DataFrame, nfts: DataFrame) -> Da
               .join(batch_keys, "signature", "left_semi")
               .select("signature", F.col("nft_symbol").alias("_stored_symbol"),
                       F.lit(True).alias("_stored")))
-    # One pass: records without a signature get a unique partition key, so
-    # they never pile into one task; rejected records claim nothing because
-    # the claim ignores them.
-    part_key = F.coalesce(F.col("signature"), F.concat_ws(
-        "\u0000", F.lit("unsigned"), F.col("run_id").cast("string"),
-        F.col("request_seq").cast("string"), F.col("position").cast("string")))
-    ordered = Window.partitionBy("_part").orderBy(*SALE_ORDER)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    v = (s.join(stored, "signature", "left")
-         .withColumn("_bad", bad).withColumn("_part", part_key)
-         .withColumn("_first", F.first(F.when(~F.col("_bad"), F.col("nft_symbol")),
-                                       ignorenulls=True).over(whole))
-         .withColumn("_rn", F.sum(F.when(F.col("_bad"), 0).otherwise(1)).over(
-             ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    # The first accepted record of each key comes from an aggregation, which
+    # combines map-side, and is joined back: a signature seen a million
+    # times never lands in one task.
+    order = F.struct(*SALE_ORDER)
+    marked = s.withColumn("_bad", bad).withColumn("_order", order)
+    firsts = (marked.where(~F.col("_bad")).groupBy("signature")
+              .agg(F.min_by(F.struct(F.col("nft_symbol").alias("sym"), F.col("_order")),
+                            F.col("_order")).alias("_f")))
+    v = marked.join(stored, "signature", "left").join(firsts, "signature", "left")
     holder = F.when(F.col("_stored").isNotNull(), F.col("_stored_symbol")).otherwise(
-        F.col("_first"))
+        F.col("_f.sym"))
     outcome = (F.when(F.col("_bad"), F.lit("rejected"))
-               .when(F.col("_stored").isNull() & (F.col("_rn") == 1), F.lit("inserted"))
+               .when(F.col("_stored").isNull() & (F.col("_order") == F.col("_f._order")),
+                     F.lit("inserted"))
                .when(F.col("nft_symbol") == holder, F.lit("repeat"))
                .otherwise(F.lit("conflict")))
-    return v.withColumn("outcome", outcome).drop("_known", "_stored_symbol", "_stored", "_first",
-                                                 "_rn", "_bad", "_part")
+    return v.withColumn("outcome", outcome).drop("_known", "_stored_symbol", "_stored", "_f",
+                                                 "_bad", "_order")
 
 
 def merge_sales(classified: DataFrame, activity: DataFrame,
@@ -301,27 +297,30 @@ def first_claims(spark: SparkSession, candidates: DataFrame, keys: list[str], or
     least the earliest remaining record, and usually one round suffices.
     """
     from mintwatch.session import shared_dir
+    shared_dir(spark)
     taken = None
-    rest = candidates
+    rest = candidates.withColumn("_order", F.struct(*order))
     for _ in range(max_rounds):
-        firsts = F.lit(True)
+        # A record wins when it is the earliest of every key group it is in.
+        # Group minima are partial aggregations joined back, so a key held
+        # by a third of the records still combines map-side.
         r = rest
+        firsts = F.lit(True)
         for k in keys:
-            w = Window.partitionBy(k).orderBy(*order)
-            r = r.withColumn("_rk_" + k, F.when(F.col(k).isNotNull(), F.row_number().over(w)))
-            firsts = firsts & F.coalesce(F.col("_rk_" + k) == 1, F.lit(True))
-        r = r.withColumn("_win", firsts)
-        shared_dir(spark)
-        r = r.checkpoint()
-        won = r.where(F.col("_win")).drop("_win", *["_rk_" + k for k in keys])
+            mins = (rest.where(F.col(k).isNotNull()).groupBy(k)
+                    .agg(F.min("_order").alias("_min_" + k)))
+            r = r.join(mins, k, "left")
+            firsts = firsts & (F.col(k).isNull() | (F.col("_order") == F.col("_min_" + k)))
+        r = r.withColumn("_win", firsts).drop(*["_min_" + k for k in keys]).checkpoint()
+        won = r.where(F.col("_win")).drop("_win")
         taken = won if taken is None else taken.unionByName(won)
-        rest = r.where(~F.col("_win")).drop("_win", *["_rk_" + k for k in keys])
+        rest = r.where(~F.col("_win")).drop("_win")
         for k in keys:
             rest = rest.join(won.where(F.col(k).isNotNull()).select(k).distinct(), k,
                              "left_anti")
         rest = rest.checkpoint()
         if rest.limit(1).count() == 0:
-            return taken
+            return taken.drop("_order")
     raise RuntimeError("first_claims did not settle")
 
 

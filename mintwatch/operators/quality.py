@@ -8,7 +8,7 @@ checks, as in SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NOT_NULL = {
@@ -41,12 +41,19 @@ def _out(df: DataFrame, table: str, reason: str) -> DataFrame:
 
 
 def _repeats(df: DataFrame, key: list[str], order: str) -> DataFrame:
-    """Rows after the first of each non-NULL key, by ``order``."""
+    """Rows after the first of each non-NULL key, by ``order`` (NULLs last).
+
+    Each key's first row comes from a partial aggregation joined back, so a
+    key repeated by a third of the table still combines map-side. A row id
+    breaks ties, so of several identical first rows exactly one passes.
+    """
     cond = F.lit(True)
     for k in key:
         cond = cond & F.col(k).isNotNull()
-    w = Window.partitionBy(*key).orderBy(F.col(order).asc_nulls_last())
-    return df.where(cond).withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") > 1)
+    rows = df.where(cond).withColumn(
+        "_o", F.struct(F.col(order).isNull(), F.col(order), F.monotonically_increasing_id()))
+    firsts = rows.groupBy(*key).agg(F.min("_o").alias("_first"))
+    return rows.join(firsts, key).where(F.col("_o") != F.col("_first")).drop("_o", "_first")
 
 
 def violations(tables: dict[str, DataFrame]) -> DataFrame:

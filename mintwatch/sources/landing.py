@@ -22,15 +22,17 @@ ENVELOPE = ["feed", "run_id", "request_key", "request_seq", "page_offset", "ok",
 def responses(raw: DataFrame, feeds: str | list[str]) -> DataFrame:
     """One row per response of the given feeds, keeping the earliest copy.
 
-    The filter on ``feed`` reaches the Parquet scan. Copies meet in one
-    shuffle on the response key and the first by ``fetched_at`` is kept;
-    redeliveries are rare, so bodies cross the network once.
+    The filter on ``feed`` reaches the Parquet scan. Deduplication is an
+    aggregation, so copies collapse map-side before the shuffle: even a
+    response landed millions of times sends one row per map task.
     """
     feeds = [feeds] if isinstance(feeds, str) else list(feeds)
     rows = raw.where(F.col("feed").isin(feeds))
-    w = Window.partitionBy(*RESPONSE_KEY).orderBy(*_COPY_ORDER)
-    return (rows.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1)
-            .select(*ENVELOPE))
+    first = F.min_by(F.struct(*[F.col(c) for c in ENVELOPE if c not in RESPONSE_KEY]),
+                     F.struct(*_COPY_ORDER))
+    return (rows.groupBy(*RESPONSE_KEY).agg(first.alias("r"))
+            .select("feed", "run_id", "r.request_key", "request_seq", "r.page_offset", "r.ok",
+                    "r.fetched_at", "r.body"))
 
 
 # Among copies of one response, the earliest landed one wins; the rest of
@@ -115,19 +117,11 @@ def assemble_pages(raw: DataFrame, feed: str, page_size: int,
     concatenation of kept pages. The window runs over page rows (one per
     response), partitioned by request, never over records.
     """
-    rows = raw.where(F.col("feed") == F.lit(feed))
+    resp = responses(raw, feed)
     if max_offset is not None:
-        rows = rows.where(F.col("page_offset") <= F.lit(max_offset))
-    # Deduplicate copies inside the per-request partitioning the paging
-    # windows use, so the landing is shuffled once: the first copy of each
-    # request_seq in (request_seq, fetched_at) order is the earliest one.
+        resp = resp.where(F.col("page_offset") <= F.lit(max_offset))
     per_request = Window.partitionBy("run_id", "request_key")
-    by_copy = per_request.orderBy("request_seq", *_COPY_ORDER)
-    deduped = (rows.withColumn("_prev_seq", F.lag("request_seq").over(by_copy))
-               .where(F.col("_prev_seq").isNull()
-                      | (F.col("_prev_seq") != F.col("request_seq")))
-               .drop("_prev_seq"))
-    pages = with_array_records(deduped, feed).withColumn("page_len", F.size("records"))
+    pages = with_array_records(resp, feed).withColumn("page_len", F.size("records"))
     failed = F.col("records").isNull()
     short = ~failed & (F.col("page_len") < F.lit(page_size))
     ordered = per_request.orderBy("page_offset", "request_seq")

@@ -144,3 +144,21 @@ def test_clusters_join_a_long_chain(spark):
            for r in links.collection_clusters(spark, nfts, empty_d, empty_t).collect()}
     assert got["lone"] == ("lone", 1)
     assert all(got[f"s{i:03d}"] == ("s000", n) for i in range(n))
+
+
+def test_duplicate_keys_report_all_but_one_row(spark):
+    from mintwatch.operators import quality
+    cols = [f.name for f in TABLES["nfts"].fields]
+
+    def row(i, sym):
+        return tuple(dict(dict.fromkeys(cols), nft_id=i, nft_symbol=sym)[c] for c in cols)
+
+    nfts = spark.createDataFrame([row(1, "a"), row(1, "a"), row(1, "a"), row(2, "a"),
+                                  row(3, "b"), row(4, None), row(5, None)], TABLES["nfts"])
+    empty = {n: spark.createDataFrame([], TABLES[n]) for n in
+             ["discord", "discord_nfts", "discord_stats", "twitter", "twitter_nfts",
+              "twitter_stats", "nft_market", "nft_activity"]}
+    out = quality.violations(dict(empty, nfts=nfts)).collect()
+    got = sorted((r.row_ref, r.reason) for r in out)
+    assert got == sorted([("1", "unique"), ("1", "unique"),
+                          ("1", "unique"), ("1", "unique"), ("2", "unique")])
