@@ -38,6 +38,16 @@ def number_in_order(df: DataFrame, groups: list[str], within: list[str], start:
     return feeds.sequence_numbers(df, groups, within, name, start)
 
 
+def with_request_bucket(df: DataFrame, width: int = 65_536) -> DataFrame:
+    """Adds ``_bucket``, consecutive ranges of ``request_seq``.
+
+    Numbering one row per request by (run_id, _bucket) groups keeps both the
+    per-group ranking and the table of group sizes bounded, whatever the
+    number of requests in a run; the order is unchanged.
+    """
+    return df.withColumn("_bucket", F.floor(F.col("request_seq") / F.lit(width)))
+
+
 # ---- collections ------------------------------------------------------------------------------
 
 def ordered_catalog_batch(raw: DataFrame) -> DataFrame:
@@ -224,8 +234,8 @@ def register_discord_accounts(raw: DataFrame, discord: DataFrame) -> DataFrame:
         F.min_by(F.struct(*[c for c in fresh.columns if c != "nft_symbol"]),
                  F.struct("run_id", "request_seq")).alias("r"))
     flat = first.select("nft_symbol", "r.*")
-    numbered = number_in_order(flat, ["run_id"], ["request_seq"], max_id(discord, "discord_id"),
-                               "discord_id")
+    numbered = number_in_order(with_request_bucket(flat), ["run_id", "_bucket"],
+                               ["request_seq"], max_id(discord, "discord_id"), "discord_id")
     return numbered.select("discord_id", "nft_symbol", F.col("discord_type").alias("type"),
                            "expires_at", "guild_id", "name", "splash", "banner", "description",
                            "icon", "verification_level", "vanity_url_code", "nsfw",
@@ -337,8 +347,8 @@ def register_twitter_accounts(spark: SparkSession, raw: DataFrame,
     cand = prof.join(known_sym, "nft_symbol", "left_anti").join(known_rid, "remote_id",
                                                                  "left_anti")
     won = first_claims(spark, cand, ["nft_symbol", "remote_id"], ["run_id", "request_seq"])
-    numbered = number_in_order(won, ["run_id"], ["request_seq"], max_id(twitter, "twitter_id"),
-                               "twitter_id")
+    numbered = number_in_order(with_request_bucket(won), ["run_id", "_bucket"],
+                               ["request_seq"], max_id(twitter, "twitter_id"), "twitter_id")
     return numbered.select(*TWITTER_ACCOUNT_COLUMNS)
 
 
