@@ -331,3 +331,15 @@ def test_match_twitter_accounts_match_model(spark, data_dir):
                   by_sym or by_rid))
     got = {tuple(r) for r in landing.match_twitter_accounts_job(spark, data_dir).collect()}
     assert got == want
+
+
+def test_populate_run_final_state_matches_models(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "sf0.01")
+    out = {r.table_name: r.rows for r in ingest.populate_run(spark, d, str(tmp_path)).collect()}
+    state, _ = models.catalog_merge(d)
+    nfts = models.table(d, "nfts")
+    assert out["nfts"] == len(nfts[nfts.nft_symbol.isna()]) + len(state)
+    created, _ = models.discord_outcomes(d)
+    assert out["discord"] == len(models.table(d, "discord")) + len(created)
+    inserted = sum(1 for o in models.sale_outcomes(d) if o[3] == "inserted")
+    assert out["nft_activity"] == len(models.table(d, "nft_activity")) + inserted
