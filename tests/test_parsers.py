@@ -163,3 +163,30 @@ def test_export_counts_add_up(spark, data_dir, tmp_path):
             models.table(data_dir, name))
     again = ingest.export_partitioned_facts(spark, data_dir, str(tmp_path)).collect()
     assert sorted(map(tuple, again), key=str) == sorted(map(tuple, out), key=str)
+
+
+def test_normalize_launchpad_collections_and_dates(spark, data_dir):
+    lp, dates = {}, {}
+    for r, pos, rec in _records(data_dir, "launchpad"):
+        d = models._iso(rec.get("launchDatetime"))
+        k = (r["run_id"], r["request_seq"], pos)
+        lp[k] = (rec.get("symbol"), rec.get("size"), _v(rec.get("price")),
+                 None if d is None else round(d.timestamp()))
+        dates[("launchpad",) + k] = (rec.get("launchDatetime"), lp[k][3])
+    for r, pos, rec in _records(data_dir, "drops"):
+        d = models._iso(rec.get("launchDate"))
+        dates[("drops", r["run_id"], r["request_seq"], pos)] = (
+            rec.get("launchDate"), None if d is None else round(d.timestamp()))
+    got = _got(landing.normalize_launchpad_job(spark, data_dir),
+               ["run_id", "request_seq", "position"],
+               ["nft_symbol", "mint_size", "mint_price", "mint_date"])
+    assert got == lp
+    got = _got(landing.parse_launch_dates_job(spark, data_dir),
+               ["feed", "run_id", "request_seq", "position"], ["date_text", "mint_date"])
+    assert got == dates
+    col = {(r["run_id"], r["request_seq"], pos): (rec.get("symbol"), rec.get("twitter") or None,
+                                                  rec.get("discord") or None)
+           for r, pos, rec in _records(data_dir, "collections")}
+    got = _got(landing.normalize_collections_job(spark, data_dir),
+               ["run_id", "request_seq", "position"], ["nft_symbol", "twitter", "discord"])
+    assert got == col
