@@ -9,9 +9,12 @@ those pairs by definition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintwatch.operators.graph import connected_components
+from mintwatch.session import stored
+
 KINDS = {
     # kind: (account id column, catalog URL column)
     "discord": ("discord_id", "discord"),
@@ -142,82 +145,41 @@ def _symbol_node(c: F.Column) -> F.Column:
 
 
 def _cluster_edges(nfts: DataFrame, discord_nfts: DataFrame,
-                   twitter_nfts: DataFrame) -> tuple[DataFrame, DataFrame]:
+                   twitter_nfts: DataFrame) -> DataFrame:
     """Bipartite graph: symbol nodes and URL/account hub nodes.
 
     Node ids are strings; symbol nodes carry a prefix that sorts before every
     hub prefix, so a component's smallest node is its smallest symbol.
     Linking each symbol to a hub (instead of to every sibling) keeps the edge
-    count linear even for a URL shared by thousands of collections.
+    count linear even for a URL shared by thousands of collections. Each
+    symbol also has an edge to itself, so that none is left out.
     """
-    syms = nfts.where(F.col("nft_symbol").isNotNull()).select("nft_symbol").distinct()
-    cat = nfts.where(F.col("nft_symbol").isNotNull())
-    bad = ["", "undefined"]
-    edges = None
+    named = nfts.where(F.col("nft_symbol").isNotNull())
+    symbol = _symbol_node(F.col("nft_symbol")).alias("a")
+    edges = named.select(symbol, symbol.alias("b"))
     for prefix, col in (("1d", "discord"), ("2t", "twitter")):
-        e = cat.where(F.col(col).isNotNull() & ~F.col(col).isin(bad)).select(
-            _symbol_node(F.col("nft_symbol")).alias("a"), F.concat(F.lit(prefix), F.col(col)).alias("b"))
-        edges = e if edges is None else edges.unionByName(e)
+        edges = edges.unionByName(
+            named.where(F.col(col).isNotNull() & ~F.col(col).isin("", "undefined"))
+            .select(symbol, F.concat(F.lit(prefix), F.col(col)).alias("b")))
     for prefix, bridge, id_col in (("3d", discord_nfts, "discord_id"),
                                    ("4t", twitter_nfts, "twitter_id")):
-        e = (bridge.where(F.col(id_col).isNotNull()).join(syms, "nft_symbol", "left_semi")
-             .select(_symbol_node(F.col("nft_symbol")).alias("a"),
-                     F.concat(F.lit(prefix), F.col(id_col).cast("string")).alias("b")))
-        edges = edges.unionByName(e)
-    nodes = syms.select(_symbol_node(F.col("nft_symbol")).alias("id"))
-    return nodes, edges.distinct()
-
-
-def collection_clusters(spark: SparkSession, nfts: DataFrame, discord_nfts: DataFrame,
-                        twitter_nfts: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components of collections that share a URL or an account.
-
-    Min-label propagation over the bipartite symbol/hub graph: each round
-    every node takes the smallest label among itself and its neighbours,
-    then the label of that label (pointer jumping), so the number of rounds
-    grows with the logarithm of the longest chain rather than its length.
-    Rounds stop when no label changes. Each round's labels are cached and
-    every third round is written as a reliable checkpoint in the shared
-    folder, so a lost executor recomputes at most two rounds.
-    """
-    from mintwatch.session import shared_dir
-    shared_dir(spark)
-    nodes, edges = _cluster_edges(nfts, discord_nfts, twitter_nfts)
-    und = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    und = und.checkpoint()
-    hub_ids = und.select(F.col("a").alias("id")).distinct()
-    labels = nodes.unionByName(hub_ids).distinct().select("id", F.col("id").alias("label"))
-    labels = labels.checkpoint()
-    rounds, held = 0, []
-    for _ in range(max_rounds):
-        offers = und.join(labels.withColumnRenamed("id", "b"), "b").select(
-            F.col("a").alias("id"), F.col("label").alias("offer"))
-        hop = (labels.join(offers.groupBy("id").agg(F.min("offer").alias("offer")), "id", "left")
-               .select("id", "label", F.least("label", F.coalesce("offer", "label"))
-                       .alias("hop")))
-        # Pointer jumping: a node may also take its label's label, which is in
-        # the same component and never larger, so chains shrink by half.
-        jumps = hop.select(F.col("id").alias("hop"), F.col("hop").alias("jump"))
-        new = (hop.join(jumps, "hop", "left")
-               .select("id", F.least("hop", F.coalesce("jump", "hop")).alias("label"),
-                       (F.least("hop", F.coalesce("jump", "hop")) < F.col("label"))
-                       .alias("changed")))
-        rounds += 1
-        new = new.checkpoint() if rounds % 3 == 0 else new.persist()
-        changed = new.where(F.col("changed")).count()
-        for old in held:
-            old.unpersist()
-        held = [new]
-        labels = new.select("id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("label propagation did not converge")
-    sym_labels = labels.where(F.col("id").startswith("0")).select(
-        F.expr("substring(id, 2)").alias("nft_symbol"),
-        F.expr("substring(label, 2)").alias("cluster"))
-    sizes = sym_labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return sym_labels.join(sizes, "cluster").select("nft_symbol", "cluster", "cluster_size")
+        edges = edges.unionByName(
+            bridge.where(F.col(id_col).isNotNull())
+            .join(named.select("nft_symbol").distinct(), "nft_symbol", "left_semi")
+            .select(symbol, F.concat(F.lit(prefix), F.col(id_col).cast("string")).alias("b")))
+    return edges.distinct()
+
+
+def collection_clusters(nfts: DataFrame, discord_nfts: DataFrame,
+                        twitter_nfts: DataFrame) -> DataFrame:
+    """Connected components of collections that share a URL or an account,
+    across any number of hops, named after their smallest symbol."""
+    edges = stored(_cluster_edges(nfts, discord_nfts, twitter_nfts), "cluster-edges")
+    clusters = (connected_components(edges).where(F.col("node").startswith("0"))
+                .select(F.expr("substring(node, 2)").alias("nft_symbol"),
+                        F.expr("substring(component, 2)").alias("cluster")))
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clusters.join(sizes, "cluster").select("nft_symbol", "cluster", "cluster_size")
 
 
 # Reference SQL (DuckDB dialect) stating the same results, used as test oracles.

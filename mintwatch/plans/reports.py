@@ -131,7 +131,7 @@ def shared_url_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collection_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return links.collection_clusters(spark, t.nfts, t.discord_nfts, t.twitter_nfts)
+    return links.collection_clusters(t.nfts, t.discord_nfts, t.twitter_nfts)
 
 
 def shared_discord_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Reports are evaluated "as of" this instant unless the caller passes another.
 AS_OF = _dt.datetime(2024, 1, 31, 0, 0, 0, tzinfo=_dt.timezone.utc)
@@ -38,26 +37,32 @@ def build_session(app_name: str = "mintwatch", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting gets a fresh private folder, which is then
-    registered so later calls and ``DataFrame.checkpoint`` agree.
+    It is read from ``spark.checkpoint.dir``, else from the folder already
+    registered for checkpoints. A session with neither uses a folder inside
+    its warehouse, which every executor shares too, and registers it so that
+    ``DataFrame.checkpoint`` writes there as well.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            conf_dir = jdir.get()
-    if not conf_dir:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-        conf_dir = tempfile.mkdtemp(prefix="mintwatch-")
-    spark.sparkContext.setCheckpointDir(conf_dir)
-    return conf_dir
+    context = spark.sparkContext
+    folder = (spark.conf.get("spark.checkpoint.dir", None)
+              or context.getConf().get("spark.checkpoint.dir", None))
+    registered = context._jsc.sc().getCheckpointDir()
+    if not registered.isDefined():
+        folder = folder or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_working")
+        context.setCheckpointDir(folder)
+    return folder or registered.get()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the shared folder for one job run."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Writes a DataFrame to the shared folder once and reads it back.
+
+    What follows starts from those files: lineage is cut, nothing is computed
+    twice, and a lost executor costs no more than rereading them.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -127,12 +127,14 @@ def test_two_key_first_claims(spark):
 def test_clusters_join_a_long_chain(spark):
     from mintwatch.operators import links
     from mintwatch.schemas import TABLES
-    n = 40
+    n = 250
     cols = [f.name for f in TABLES["nfts"].fields]
     rows = []
+    # The two smallest symbols sit at opposite ends of the chain.
+    names = ["s000", *(f"s{i:03d}" for i in range(2, n)), "s001"]
     for i in range(n):
         r = dict.fromkeys(cols)
-        r.update(nft_id=i, nft_symbol=f"s{i:03d}", discord=f"d{i // 2}",
+        r.update(nft_id=i, nft_symbol=names[i], discord=f"d{i // 2}",
                  twitter=f"t{(i + 1) // 2}")
         rows.append(tuple(r[c] for c in cols))
     rows.append(tuple(dict(dict.fromkeys(cols), nft_id=99, nft_symbol="lone",
@@ -141,7 +143,7 @@ def test_clusters_join_a_long_chain(spark):
     empty_d = spark.createDataFrame([], TABLES["discord_nfts"])
     empty_t = spark.createDataFrame([], TABLES["twitter_nfts"])
     got = {r.nft_symbol: (r.cluster, r.cluster_size)
-           for r in links.collection_clusters(spark, nfts, empty_d, empty_t).collect()}
+           for r in links.collection_clusters(nfts, empty_d, empty_t).collect()}
     assert got["lone"] == ("lone", 1)
     assert all(got[f"s{i:03d}"] == ("s000", n) for i in range(n))
 
