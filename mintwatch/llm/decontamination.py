@@ -119,13 +119,18 @@ def _long_hits(texts: DataFrame, windows: DataFrame) -> DataFrame:
     return out
 
 
+def _phrases_of(length: int) -> Callable[[Column], Column]:
+    """All phrases of so many words, in order."""
+    return lambda words: F.transform(_positions(F.size(words) - length),
+                                     lambda i: _phrase(words, i, length))
+
+
 def _short_hits(texts: DataFrame, windows: DataFrame) -> DataFrame | None:
     """Occurrences of items below 13 words: every phrase of their lengths."""
     short = windows.where("gram IS NULL").select("length", "phrase").distinct()
     out = None
     for length in sorted(r.length for r in short.select("length").distinct().collect()):
-        phrases = _let(normalized_words(F.col("text")), lambda words, n=length: F.transform(
-            _positions(F.size(words) - n), lambda i: _phrase(words, i, n)))
+        phrases = _let(normalized_words(F.col("text")), _phrases_of(length))
         found = (texts.select("text_key", F.posexplode(phrases).alias("start", "phrase"))
                  .join(short.where(F.col("length") == length), "phrase")
                  .select("text_key", "start", "length", "phrase"))

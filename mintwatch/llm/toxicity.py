@@ -22,8 +22,13 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 def terms(text: str | None) -> np.ndarray:
-    """Sorted bins of the text's distinct words, in lower case."""
+    """Sorted bins of the text's distinct words and stems, in lower case.
+
+    Stems are the first four and five letters of longer words, so that a word
+    is known in forms that training has not seen.
+    """
     words = set(_WORD.findall((text or "").lower()))
+    words |= {w[:n] + "-" for w in words if len(w) > 4 for n in (4, 5)}
     return np.unique(np.fromiter((xxhash.xxh3_64_intdigest(w) % BINS for w in words),
                                  np.int32, len(words)))
 
@@ -47,9 +52,9 @@ class FactorizationMachine:
         pairs = (total ** 2 - np.add.reduceat(own ** 2, starts, axis=0)).sum(axis=1) / 2
         return self.bias + np.add.reduceat(self.weights[flat], starts) + pairs, total
 
-    def fit(self, sets: list[np.ndarray], targets: np.ndarray, epochs: int = 8, rate: float = 0.1,
-            sparsity: float = 2e-4, least_texts: int = 3, seed: int = 3) -> None:
-        """Learns from sets of terms; words of fewer than ``least_texts`` texts
+    def fit(self, sets: list[np.ndarray], targets: np.ndarray, steps: int = 1500, rate: float = 0.3,
+            sparsity: float = 1e-3, least_texts: int = 3, seed: int = 3) -> None:
+        """Learns in about so many steps of 128 sets; words of fewer than ``least_texts`` texts
         keep no weight. ``sparsity`` draws weights that don't help to zero."""
         counts = np.bincount(np.concatenate(sets), minlength=BINS) if sets else np.zeros(BINS)
         common = counts >= least_texts
@@ -60,7 +65,8 @@ class FactorizationMachine:
         self.bias = float(np.log(rate_of / (1 - rate_of)))
         rng = np.random.default_rng(seed)
         seen_w, seen_v = np.full(BINS, 1e-2, np.float32), np.full((BINS, FACTORS), 1e-2, np.float32)
-        for _ in range(epochs if len(usable) else 0):
+        epochs = -(-steps * 128 // max(len(usable), 128)) if len(usable) else 0
+        for _ in range(epochs):
             for part in np.array_split(rng.permutation(usable), max(1, len(usable) // 128)):
                 lengths = np.array([len(sets[i]) for i in part])
                 flat = np.concatenate([sets[i] for i in part])
@@ -69,15 +75,15 @@ class FactorizationMachine:
                 error = ((1 / (1 + np.exp(-np.clip(margin, -30, 30))) - targets[part])
                          / len(part)).astype(np.float32)
                 each = np.repeat(error, lengths)
-                touched, where = np.unique(flat, return_inverse=True)
-                gradient = np.bincount(where, each, len(touched))
+                touched = np.flatnonzero(np.bincount(flat, minlength=BINS))
+                gradient = np.bincount(flat, each, BINS)[touched]
                 step = self._step(seen_w, touched, gradient, rate)
                 moved = self.weights[touched] - step * gradient
                 self.weights[touched] = np.sign(moved) * np.maximum(
                     np.abs(moved) - step * sparsity, 0)
                 pull = each[:, None] * (np.repeat(total, lengths, axis=0) - self.vectors[flat])
                 for f in range(FACTORS):
-                    gradient = np.bincount(where, pull[:, f], len(touched))
+                    gradient = np.bincount(flat, pull[:, f], BINS)[touched]
                     step = self._step(seen_v[:, f], touched, gradient, rate / 4)
                     moved = self.vectors[touched, f] - step * gradient
                     self.vectors[touched, f] = np.sign(moved) * np.maximum(
