@@ -14,7 +14,6 @@ At a similarity of exactly 0.75 a pair shares no key with a chance of 2 in
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,7 @@ from mintwatch.session import stored
 
 SHINGLE = 5
 CHUNKS, PLACES = 14, 6
+PARTNERS = 3
 _HASHES = CHUNKS * PLACES
 _SPREAD = np.random.default_rng(7)
 _FACTORS = _SPREAD.integers(1, 1 << 62, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -141,61 +141,56 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
                   .mapInArrow(_similar, "a long, b long, linked boolean"), "near-verified")
 
 
-def _groups(members: DataFrame, shingles: DataFrame) -> DataFrame:
+def _groups(members: DataFrame, sizes: DataFrame, shingles: DataFrame) -> DataFrame:
     """``(node, component)`` of the sets that are linked with another one.
 
     ``members`` holds ``(key, set_id)`` of keys that several sets share. Each
-    set is first compared with one partner per key, which joins all members
-    of a usual group without comparing each with each. Later rounds only look
-    at keys whose sets are still in different groups: they compare each such
-    set with another partner while that finds links, and at last all pairs
-    that are left. So no link between two groups is missed.
+    set is first compared with ``PARTNERS`` others per key, which joins the
+    members of a usual group without comparing each with each. Then only keys
+    whose sets are still in different groups are left, and there all pairs
+    from different groups are compared if their sizes allow a link. So no link
+    between groups is missed.
     """
-    tested = links = None
-    components = members.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")
-                                ).where(F.lit(False))
-    for turn in count(1):
-        open_keys = _open_keys(members, components)
-        partner = open_keys.groupBy("key").agg(F.min_by(
-            F.struct("set_id", "component"),
-            F.col("set_id") if turn == 1 else F.xxhash64(F.lit(turn), "key", "set_id")).alias("p"))
-        pairs = _new_pairs(open_keys.join(partner, "key").select(
-            "set_id", "component", F.col("p.set_id").alias("other"),
-            F.col("p.component").alias("other_component")), tested)
-        found = _confirmed(pairs, shingles)
-        tested, links, more = _added(tested, links, found)
-        if more:
-            components = stored(connected_components(links), "near-groups")
-        else:
-            break
-    open_keys = _open_keys(members, components)
-    others = open_keys.select("key", F.col("set_id").alias("other"),
-                              F.col("component").alias("other_component"))
-    rest = _new_pairs(open_keys.join(others, "key"), tested)
-    tested, links, more = _added(tested, links, _confirmed(rest, shingles))
-    return connected_components(links) if more else components
-
-
-def _open_keys(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of keys whose sets aren't all in one group yet."""
-    placed = members.join(components, F.col("set_id") == F.col("node"), "left").select(
-        "key", "set_id", F.coalesce("component", "set_id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"),
-                                      F.max("component").alias("high")).where("low < high")
-    return stored(placed.join(split.select("key"), "key"), "near-open")
-
-
-def _new_pairs(pairs: DataFrame, tested: DataFrame | None) -> DataFrame:
-    fresh = pairs.where("component != other_component").select(
+    ranks = [F.min_by("set_id", F.xxhash64(F.lit(turn), "set_id")) for turn in range(PARTNERS)]
+    partners = members.groupBy("key").agg(F.array_distinct(F.array(*ranks)).alias("others"))
+    first = members.join(partners, "key").select("set_id", F.explode("others").alias("other"))
+    tested = _confirmed(_ordered(first), shingles)
+    links = tested.where("linked").select("a", "b")
+    components = stored(connected_components(links), "near-groups")
+    open_keys = _open_keys(members, components, sizes)
+    others = open_keys.select("key", *[F.col(c).alias(f"other_{c}")
+                                       for c in ("size", "component", "keys")],
+                              F.col("set_id").alias("other"))
+    rest = open_keys.join(others, "key").where(
+        "component < other_component AND 3 * greatest(size, other_size)"
+        " <= 4 * least(size, other_size) AND array_min(array_intersect(keys, other_keys)) = key")
+    found = _confirmed(_ordered(rest).join(tested.select("a", "b"), ["a", "b"], "left_anti"),
+                       shingles).where("linked").select("a", "b")
+    return components if found.isEmpty() else connected_components(links.unionByName(found))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Each pair of different sets once, the larger id first."""
+    return pairs.where("set_id != other").select(
         F.greatest("set_id", "other").alias("a"), F.least("set_id", "other").alias("b")).distinct()
-    return fresh if tested is None else fresh.join(tested, ["a", "b"], "left_anti")
 
 
-def _added(tested: DataFrame | None, links: DataFrame | None, found: DataFrame) -> tuple:
-    new = found.where("linked").select("a", "b")
-    pairs = found.select("a", "b")
-    return (pairs if tested is None else tested.unionByName(pairs),
-            new if links is None else links.unionByName(new), not new.isEmpty())
+def _open_keys(members: DataFrame, components: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Members of keys whose sets aren't all in one group yet.
+
+    Of several keys with the same members, one is left. ``keys`` lists those
+    left for a set, so that a pair can be met under its least common key only.
+    """
+    placed = members.join(sizes, "set_id").join(
+        components, F.col("set_id") == F.col("node"), "left").select(
+        "key", "set_id", "size", F.coalesce("component", "set_id").alias("component"))
+    split = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("all"),
+        F.bit_xor(F.xxhash64(F.lit(1), "set_id")).alias("again")).where("low < high")
+    chosen = split.groupBy("n", "all", "again").agg(F.min("key").alias("key")).select("key")
+    left = stored(placed.join(chosen, "key"), "near-open")
+    return left.join(left.groupBy("set_id").agg(F.collect_list("key").alias("keys")), "set_id")
 
 
 def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
@@ -217,20 +212,22 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     sets = stored(signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"),
         F.min_by("signature", F.struct("doc_id", "text_hash")).alias("signature"),
-        F.min(F.struct("doc_id", "text_hash")).alias("sample")), "near-sets")
+        F.min(F.struct("doc_id", "text_hash")).alias("sample"),
+        F.min("n_shingles").alias("size")), "near-sets")
     keys = stored(sets.select("set_id", "signature").mapInArrow(_keys, "key long, set_id long"),
                   "near-keys")
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")
-                                     ).where("low < high").select("key")
-    members = stored(keys.join(shared, "key"), "near-members")
+    shared = stored(keys.groupBy("key").agg(
+        F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+        .select("key"), "near-shared")
+    members = stored(keys.join(_narrowed(shared), "key"), "near-members")
     wanted = stored(sets.join(members.select("set_id").distinct(), "set_id").select(
-        "set_id", "sample.*"), "near-samples")
+        "set_id", "size", "sample.*"), "near-samples")
     sampled = narrow.withColumnRenamed("doc_id", "id").join(
         _narrowed(wanted), F.col("id").eqNullSafe(F.col("doc_id"))
         & (narrow["text_hash"] == wanted["text_hash"]))
     shingles = stored(sampled.select("set_id", "text").mapInArrow(
         _shingled, "set_id long, shingles binary"), "near-shingles")
-    groups = stored(_groups(members, shingles), "near-components")
+    groups = stored(_groups(members, wanted.select("set_id", "size"), shingles), "near-components")
     grouped = sets.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "first_id", F.coalesce("component", "set_id").alias("component"))
     firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
