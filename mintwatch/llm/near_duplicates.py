@@ -111,6 +111,16 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["set_id", "shingles"])
 
 
+def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each set."""
+    for batch in batches:
+        sets = [np.frombuffer(v.as_buffer(), np.int64) for v in batch.column("shingles")]
+        if sets:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(batch.column("set_id").to_numpy(), [len(x) for x in sets])),
+                 pa.array(np.concatenate(sets))], ["set_id", "shingle"])
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = []
@@ -141,13 +151,22 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
                   .mapInArrow(_similar, "a long, b long, linked boolean"), "near-verified")
 
 
-def _groups(members: DataFrame, sizes: DataFrame, shingles: DataFrame) -> DataFrame:
+# Two sets in different groups that may have a similarity of 0.75. Shingles that
+# no other set has (``own``) count for their union but never for what they share.
+_MAY_LINK = ("component != other_component"
+             " AND least(size - own, other_size - other_own) >= 3 * (own + other_own)"
+             " AND 3 * greatest(size, other_size) <= 4 * least(size, other_size)")
+_SIDE = ("size", "own", "component")
+
+
+def _groups(members: DataFrame, shingles: DataFrame) -> DataFrame:
     """``(node, component)`` of the sets that are linked with another one.
 
     ``members`` holds ``(key, set_id)`` of keys that several sets share. Each
     set is first compared with ``PARTNERS`` others per key, which joins the
-    members of a usual group without comparing each with each. Then only keys
-    whose sets are still in different groups are left, and there all pairs
+    members of a usual group without comparing each with each. Where a key's
+    sets are still in different groups, each is compared with one more set,
+    drawn for that key. Under the few keys left after that, all pairs
     from different groups are compared if their sizes allow a link. So no link
     between groups is missed.
     """
@@ -155,18 +174,38 @@ def _groups(members: DataFrame, sizes: DataFrame, shingles: DataFrame) -> DataFr
     partners = members.groupBy("key").agg(F.array_distinct(F.array(*ranks)).alias("others"))
     first = members.join(partners, "key").select("set_id", F.explode("others").alias("other"))
     tested = _confirmed(_ordered(first), shingles)
-    links = tested.where("linked").select("a", "b")
-    components = stored(connected_components(links), "near-groups")
+    components = stored(connected_components(tested.where("linked")), "near-groups")
+    sizes = stored(_sizes(shingles), "near-sizes")
+    open_keys = _open_keys(members, components, sizes)
+    drawn = F.min_by(F.struct("set_id", *_SIDE), F.xxhash64("key", "set_id"))
+    partners = open_keys.groupBy("key").agg(drawn.alias("p")).select(
+        "key", *[F.col(f"p.{c}").alias(f"other_{c}") for c in _SIDE],
+        F.col("p.set_id").alias("other"))
+    second = _ordered(open_keys.join(partners, "key").where(_MAY_LINK))
+    tested = tested.unionByName(_confirmed(
+        second.join(tested.select("a", "b"), ["a", "b"], "left_anti"), shingles))
+    components = stored(connected_components(tested.where("linked")), "near-groups")
     open_keys = _open_keys(members, components, sizes)
     others = open_keys.select("key", *[F.col(c).alias(f"other_{c}")
-                                       for c in ("size", "component", "keys")],
+                                       for c in (*_SIDE, "keys")],
                               F.col("set_id").alias("other"))
     rest = open_keys.join(others, "key").where(
-        "component < other_component AND 3 * greatest(size, other_size)"
-        " <= 4 * least(size, other_size) AND array_min(array_intersect(keys, other_keys)) = key")
+        f"component < other_component AND {_MAY_LINK}"
+        " AND array_min(array_intersect(keys, other_keys)) = key")
     found = _confirmed(_ordered(rest).join(tested.select("a", "b"), ["a", "b"], "left_anti"),
                        shingles).where("linked").select("a", "b")
-    return components if found.isEmpty() else connected_components(links.unionByName(found))
+    return components if found.isEmpty() else connected_components(
+        tested.where("linked").select("a", "b").unionByName(found))
+
+
+def _sizes(shingles: DataFrame) -> DataFrame:
+    """``size`` of each set and ``own``, its shingles that no other set has."""
+    counted = shingles.select("set_id", (F.octet_length("shingles") / 8).cast("int").alias("size"))
+    once = (shingles.mapInArrow(_single, "set_id long, shingle long").groupBy("shingle")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("set_id")).where("n = 1"))
+    own = once.groupBy("set_id").agg(F.count(F.lit(1)).cast("int").alias("own"))
+    return counted.distinct().join(own, "set_id", "left").select(
+        "set_id", "size", F.coalesce("own", F.lit(0)).alias("own"))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -183,7 +222,7 @@ def _open_keys(members: DataFrame, components: DataFrame, sizes: DataFrame) -> D
     """
     placed = members.join(sizes, "set_id").join(
         components, F.col("set_id") == F.col("node"), "left").select(
-        "key", "set_id", "size", F.coalesce("component", "set_id").alias("component"))
+        "key", "set_id", "size", "own", F.coalesce("component", "set_id").alias("component"))
     split = placed.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("all"),
@@ -212,8 +251,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     sets = stored(signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"),
         F.min_by("signature", F.struct("doc_id", "text_hash")).alias("signature"),
-        F.min(F.struct("doc_id", "text_hash")).alias("sample"),
-        F.min("n_shingles").alias("size")), "near-sets")
+        F.min(F.struct("doc_id", "text_hash")).alias("sample")), "near-sets")
     keys = stored(sets.select("set_id", "signature").mapInArrow(_keys, "key long, set_id long"),
                   "near-keys")
     shared = stored(keys.groupBy("key").agg(
@@ -221,13 +259,13 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         .select("key"), "near-shared")
     members = stored(keys.join(_narrowed(shared), "key"), "near-members")
     wanted = stored(sets.join(members.select("set_id").distinct(), "set_id").select(
-        "set_id", "size", "sample.*"), "near-samples")
+        "set_id", "sample.*"), "near-samples")
     sampled = narrow.withColumnRenamed("doc_id", "id").join(
         _narrowed(wanted), F.col("id").eqNullSafe(F.col("doc_id"))
         & (narrow["text_hash"] == wanted["text_hash"]))
     shingles = stored(sampled.select("set_id", "text").mapInArrow(
         _shingled, "set_id long, shingles binary"), "near-shingles")
-    groups = stored(_groups(members, wanted.select("set_id", "size"), shingles), "near-components")
+    groups = stored(_groups(members, shingles), "near-components")
     grouped = sets.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "first_id", F.coalesce("component", "set_id").alias("component"))
     firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
