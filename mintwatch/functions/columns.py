@@ -108,7 +108,9 @@ _ZONE_SUFFIX = r"(?i)(z|[+-]\d{2}(:?\d{2})?)$"
 def iso_instant(text: Column) -> Column:
     """ISO-8601 text to a timestamp; text without a zone is read as UTC.
 
-    Missing, empty or malformed text (for example ``TBA``) gives NULL.
+    Missing, empty or malformed text (for example ``TBA``) gives NULL, and so
+    does a time without a date, which a cast would put on the current day.
     """
-    return (F.when(text.rlike(_ZONE_SUFFIX), text.try_cast("timestamp"))
-            .otherwise(F.concat(text, F.lit(" UTC")).try_cast("timestamp")))
+    dated = text.rlike(r"^\s*\d{4}-\d{2}-\d{2}")
+    return (F.when(dated & text.rlike(_ZONE_SUFFIX), text.try_cast("timestamp"))
+            .when(dated, F.concat(text, F.lit(" UTC")).try_cast("timestamp")))

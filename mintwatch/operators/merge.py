@@ -208,10 +208,10 @@ def merge_sales(classified: DataFrame, activity: DataFrame,
 
 
 def apply_sightings(log: DataFrame, resighted: DataFrame) -> DataFrame:
-    """The log with ``updated_at`` raised to the latest sighting of each key."""
+    """The log with ``updated_at`` set to the sighting of each key seen again."""
     latest = resighted.groupBy("signature", "type").agg(F.max("seen_at").alias("_seen"))
     j = log.join(latest, ["signature", "type"], "left")
-    return j.select(*[F.greatest(F.col("updated_at"), F.col("_seen")).alias(c)
+    return j.select(*[F.coalesce(F.col("_seen"), F.col("updated_at")).alias(c)
                       if c == "updated_at" else F.col(c) for c in LOG_COLUMNS])
 
 
@@ -276,6 +276,16 @@ def flag_invalid_discords(raw: DataFrame, nfts: DataFrame, discord: DataFrame) -
         .alias("discord_invalid"))
 
 
+def not_stored(rows: DataFrame, series: DataFrame, entity: str) -> DataFrame:
+    """Snapshots that the series lacks, so that a replayed landing adds none."""
+    same = ["ingest_seq", "created_at", entity]
+    known = series.select(*[F.col(c).alias("_" + c) for c in same])
+    match = F.lit(True)
+    for c in same:
+        match = match & F.col(c).eqNullSafe(F.col("_" + c))
+    return rows.join(known, match, "left_anti")
+
+
 def discord_snapshots(raw: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Snapshot rows for successes whose symbol owns exactly one account; rejects."""
     ok = discord_successes(raw)
@@ -296,21 +306,22 @@ def discord_snapshots(raw: DataFrame, accounts: DataFrame) -> tuple[DataFrame, D
 TWITTER_ACCOUNT_COLUMNS = column_names("twitter")
 
 
-def first_claims(spark: SparkSession, candidates: DataFrame, keys: list[str], order: list[str],
-                 max_rounds: int = 100) -> DataFrame:
+def first_claims(spark: SparkSession, candidates: DataFrame, keys: list[str], order: list[str]
+                 ) -> DataFrame:
     """Records that win a first-come claim on every one of several keys.
 
     Processing records one by one in ``order``, a record is taken when none
     of its non-NULL key values was taken before. Each round takes the
     records that come first in all of their key groups (nothing earlier can
     block them), then drops the records they block; every round takes at
-    least the earliest remaining record, and usually one round suffices.
+    least the earliest remaining record, so the rounds end, and usually one
+    suffices.
     """
     from mintwatch.session import shared_dir
     shared_dir(spark)
     taken = None
     rest = candidates.withColumn("_order", F.struct(*order))
-    for _ in range(max_rounds):
+    while True:
         # A record wins when it is the earliest of every key group it is in.
         # Group minima are partial aggregations joined back, so a key held
         # by a third of the records still combines map-side.
@@ -331,7 +342,6 @@ def first_claims(spark: SparkSession, candidates: DataFrame, keys: list[str], or
         rest = rest.checkpoint()
         if rest.limit(1).count() == 0:
             return taken.drop("_order")
-    raise RuntimeError("first_claims did not settle")
 
 
 def register_twitter_accounts(spark: SparkSession, raw: DataFrame,

@@ -145,29 +145,20 @@ def distinct_buyers(activity: DataFrame) -> DataFrame:
         F.col("repeat_buyers").cast("bigint").alias("repeat_buyers"))
 
 
-def approx_distinct_buyers(activity: DataFrame, k: int = 16_384) -> DataFrame:
-    """Bottom-k (KMV) estimate of distinct buyers per collection.
-
-    Buyers are hashed to 64-bit values mapped onto [0, 1). Per collection
-    only the k smallest distinct hashes are kept: below k buyers the count
-    is exact, above it the estimate is (k - 1) / (k-th smallest hash), with
-    a relative standard error near 1/sqrt(k) (0.8% for the default k), so a
-    5% bound holds with a wide margin. Partial deduplication and the
-    per-partition top-k run before each shuffle, so a collection with a
-    third of all sales sends at most k hashes per map task.
+def approx_distinct_buyers(activity: DataFrame, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct buyers per collection.
+
+    A collection's buyers are first sketched in sixteen parts, dealt by a
+    hash of the buyer, and the parts' sketches are united. So the estimate
+    doesn't depend on how the log is partitioned, and no task sees all buyers
+    of a busy collection. The relative standard error is about 0.8%.
     """
-    s = sales(activity)
-    hashes = s.select("nft_symbol", F.xxhash64("buyer").alias("h")).distinct()
-    w = Window.partitionBy("nft_symbol").orderBy("h")
-    bottom = hashes.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
-    sketch = bottom.groupBy("nft_symbol").agg(F.count(F.lit(1)).alias("n"),
-                                              F.max("h").alias("kth"))
-    # Signed 64-bit hash order equals the order of (h + 2^63) / 2^64 in [0, 1).
-    kth_unit = (F.col("kth").cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-    est = F.when(F.col("n") < k, F.col("n").cast("double")).otherwise(
-        F.lit(float(k - 1)) / kth_unit)
-    counts = s.groupBy("nft_symbol").agg(F.count(F.lit(1)).alias("sales"))
-    return counts.join(sketch.select("nft_symbol", est.alias("approx_buyers")), "nft_symbol")
+    part = F.pmod(F.xxhash64("buyer"), F.lit(16))
+    parts = sales(activity).groupBy("nft_symbol", part.alias("part")).agg(
+        F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("buyer", precision).alias("sketch"))
+    return parts.groupBy("nft_symbol").agg(
+        F.sum("n").alias("sales"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("approx_buyers"))
 
 
 def approx_sale_price_quantiles(activity: DataFrame, accuracy: int = 10_000) -> DataFrame:

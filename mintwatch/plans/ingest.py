@@ -91,7 +91,8 @@ def ingest_discord(state: State, raw: DataFrame, root: str, as_of: _dt.datetime
         new.select("discord_id", "nft_symbol")), root)
     rows, rej = merge.discord_snapshots(raw, state["discord"])
     rows = _persist(spark, rows, root, "new_discord_stats")
-    state.put("discord_stats", state["discord_stats"].unionByName(rows), root)
+    state.put("discord_stats", state["discord_stats"].unionByName(
+        merge.not_stored(rows, state["discord_stats"], "discord_id")), root)
     fails = merge.discord_failures(raw, state["discord"])
     write_table(fails.unionByName(rej.select("nft_symbol", "reason", "run_id", "request_seq")),
                 root, "discord_rejects")
@@ -118,7 +119,8 @@ def ingest_twitter(state: State, raw: DataFrame, root: str, as_of: _dt.datetime
         new.select("twitter_id", "nft_symbol")), root)
     rows, rej = merge.twitter_snapshots(raw, state["twitter_nfts"])
     rows = _persist(spark, rows, root, "new_twitter_stats")
-    state.put("twitter_stats", state["twitter_stats"].unionByName(rows), root)
+    state.put("twitter_stats", state["twitter_stats"].unionByName(
+        merge.not_stored(rows, state["twitter_stats"], "twitter_id")), root)
     bad = _rejects(landing.responses(raw, "twitter"), "twitter").select(
         "run_id", "request_seq", F.col("request_key").alias("nft_symbol"), "reason")
     write_table(bad.unionByName(rej), root, "twitter_rejects")
@@ -224,7 +226,8 @@ def populate_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         ingest_twitter(state, raw, os.path.join(root, "twitter"), as_of)
     if "market" in selected:
         added = ingest_market(state, raw, os.path.join(root, "market"))
-        state.put("nft_market", state["nft_market"].unionByName(added),
+        state.put("nft_market", state["nft_market"].unionByName(
+            merge.not_stored(added, state["nft_market"], "nft_symbol")),
                   os.path.join(root, "market_series"))
     if "activity" in selected:
         log = ingest_activity(state, raw, os.path.join(root, "activity"), as_of)

@@ -1,6 +1,7 @@
 """Jobs over the landed API responses: typed readers, cleaning, page
 assembly and landing reports. Readers also write the rejects of their feed
-(failed and unparsable responses, with a reason) when given ``out_dir``.
+(failed and unparsable responses, with a reason) to ``out_dir`` or, without
+it, to a new folder under the shared one.
 """
 
 from __future__ import annotations
@@ -8,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mintwatch.operators import feeds, merge
+from mintwatch.session import scratch_path
 from mintwatch.sources import landing
 from mintwatch.sources.tables import Tables, write_table
 
@@ -18,9 +20,8 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_rejects(spark: SparkSession, data_dir: str, feed: str, rows: DataFrame,
                   out_dir: str | None) -> DataFrame:
-    if out_dir:
-        rej = landing.rejects(landing.responses(_raw(spark, data_dir), feed), feed)
-        write_table(rej, out_dir, f"{feed}_rejects")
+    rej = landing.rejects(landing.responses(_raw(spark, data_dir), feed), feed)
+    write_table(rej, out_dir or scratch_path(spark, f"read-{feed}"), f"{feed}_rejects")
     return rows
 
 

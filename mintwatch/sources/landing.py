@@ -22,17 +22,24 @@ ENVELOPE = ["feed", "run_id", "request_key", "request_seq", "page_offset", "ok",
 def responses(raw: DataFrame, feeds: str | list[str]) -> DataFrame:
     """One row per response of the given feeds, keeping the earliest copy.
 
-    The filter on ``feed`` reaches the Parquet scan. Deduplication is an
-    aggregation, so copies collapse map-side before the shuffle: even a
-    response landed millions of times sends one row per map task.
+    The filter on ``feed`` reaches the Parquet scan. Keys that landed more than
+    once are found on the narrow key columns; they are few. All other rows
+    pass straight through, and bodies are only compared for those keys, by an
+    aggregation that combines copies before the shuffle.
     """
     feeds = [feeds] if isinstance(feeds, str) else list(feeds)
-    rows = raw.where(F.col("feed").isin(feeds))
+    rows = raw.where(F.col("feed").isin(feeds)).select(*ENVELOPE)
+    repeated = (rows.groupBy(*RESPONSE_KEY).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+                .select(*[F.col(c).alias("_" + c) for c in RESPONSE_KEY]))
+    again = F.lit(True)
+    for c in RESPONSE_KEY:
+        again = again & F.col(c).eqNullSafe(F.col("_" + c))
     first = F.min_by(F.struct(*[F.col(c) for c in ENVELOPE if c not in RESPONSE_KEY]),
                      F.struct(*_COPY_ORDER))
-    return (rows.groupBy(*RESPONSE_KEY).agg(first.alias("r"))
-            .select("feed", "run_id", "r.request_key", "request_seq", "r.page_offset", "r.ok",
-                    "r.fetched_at", "r.body"))
+    resolved = (rows.join(repeated, again, "left_semi").groupBy(*RESPONSE_KEY)
+                .agg(first.alias("r")).select("feed", "run_id", "r.request_key", "request_seq",
+                                              "r.page_offset", "r.ok", "r.fetched_at", "r.body"))
+    return rows.join(repeated, again, "left_anti").unionByName(resolved)
 
 
 # Among copies of one response, the earliest landed one wins; the rest of
@@ -99,7 +106,7 @@ def rejects(resp: DataFrame, feed: str) -> DataFrame:
               .when(~shape_ok, F.lit("unparsable")))
     return (resp.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("feed", "run_id", "request_key", "request_seq", "page_offset", "fetched_at",
-                    "reason", F.substring("body", 1, 200).alias("body_head")))
+                    "reason"))
 
 
 def assemble_pages(raw: DataFrame, feed: str, page_size: int,

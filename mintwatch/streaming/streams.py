@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from mintwatch.functions.columns import empty_to_null, utc_day
 from mintwatch.operators import merge, sales
@@ -81,11 +82,14 @@ def market_snapshot_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     rejects = os.path.join(root, "rejects")
     nfts = read_table(spark, data_dir, "nfts")
     stream = file_stream(spark, data_dir, "api_responses").where(F.col("feed") == "market")
+    # Declared, since a batch that died while writing leaves a folder without files.
+    stored_rows = StructType([*TABLES["nft_market"].fields, StructField("run_id", LongType()),
+                              StructField("batch_id", LongType())])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         resp = landing.responses(batch, "market")
         if _exists(spark, sink):
-            seen = (spark.read.parquet(sink).where(F.col("batch_id") != batch_id)
+            seen = (spark.read.schema(stored_rows).parquet(sink).where(F.col("batch_id") != batch_id)
                     .groupBy("run_id", "ingest_seq").agg(F.min("created_at").alias("_seen")))
             resp = (resp.join(seen.withColumnRenamed("ingest_seq", "request_seq"),
                               ["run_id", "request_seq"], "left")
@@ -99,7 +103,7 @@ def market_snapshot_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "_checkpoint"))
     if not _exists(spark, sink):
         return spark.createDataFrame([], TABLES["nft_market"])
-    written = spark.read.parquet(sink)
+    written = spark.read.schema(stored_rows).parquet(sink)
     w = Window.partitionBy("run_id", "ingest_seq").orderBy(F.col("created_at").asc())
     return (written.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
             .select(*MARKET_COLUMNS))
@@ -124,7 +128,9 @@ def activity_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     def apply(batch: DataFrame, batch_id: int) -> None:
         resp = landing.responses(batch, "activity")
         if _exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).where(F.col("batch_id") != batch_id)
+            seen = spark.read.schema(
+                "run_id long, request_seq long, fetched_at timestamp, batch_id long").parquet(
+                seen_path).where(F.col("batch_id") != batch_id)
             resp = resp.join(seen.select("run_id", "request_seq"), ["run_id", "request_seq"],
                              "left_anti")
         resp.select("run_id", "request_seq", "fetched_at").write.mode("overwrite").parquet(

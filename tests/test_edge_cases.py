@@ -164,3 +164,53 @@ def test_duplicate_keys_report_all_but_one_row(spark):
     got = sorted((r.row_ref, r.reason) for r in out)
     assert got == sorted([("1", "unique"), ("1", "unique"),
                           ("1", "unique"), ("1", "unique"), ("2", "unique")])
+
+
+def test_time_without_a_date_is_no_instant(spark):
+    from pyspark.sql import functions as F
+
+    from mintwatch.functions.columns import iso_instant
+    texts = ["T16:20:00Z", "16:20", "TBA", "2024-01-05", "2024-01-05T16:20:00Z"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        iso_instant(F.col("t")).isNotNull().alias("ok")).collect()
+    assert [r.ok for r in got] == [False, False, False, True, True]
+
+
+def test_repeats_take_the_time_of_their_sighting(spark):
+    import datetime as dt
+
+    from mintwatch.operators import merge
+    cols = [f.name for f in TABLES["nft_activity"].fields]
+    late, seen = dt.datetime(2025, 1, 1), dt.datetime(2024, 1, 31)
+    log = spark.createDataFrame([tuple(dict(dict.fromkeys(cols), activity_id=i, signature=s,
+                                            type="buyNow", updated_at=late)[c] for c in cols)
+                                 for i, s in enumerate("ab")], TABLES["nft_activity"])
+    sightings = spark.createDataFrame([("a", "buyNow", seen)],
+                                      "signature string, type string, seen_at timestamp")
+    got = {r.signature: r.updated_at for r in merge.apply_sightings(log, sightings).collect()}
+    assert got == {"a": seen, "b": late}
+
+
+def test_replayed_snapshots_are_not_stored_again(spark):
+    from mintwatch.operators import merge
+    schema = "discord_id long, created_at timestamp, ingest_seq long, run string"
+    rows = spark.createDataFrame([(1, None, 5, "x"), (2, None, 6, "x")], schema)
+    series = rows.where("discord_id = 1").drop("run")
+    assert [r.discord_id for r in merge.not_stored(rows, series, "discord_id").collect()] == [2]
+
+
+def test_only_redelivered_bodies_are_aggregated(spark, data_root):
+    import os
+
+    from mintwatch.sources import landing
+    raw = spark.read.parquet(os.path.join(data_root, "odd", "api_responses.parquet"))
+    for feed in ("market", "activity"):
+        own = raw.where(raw.feed == feed)
+        first = {}
+        for r in own.collect():
+            key = (r.run_id, r.request_seq)
+            if key not in first or r.fetched_at < first[key]:
+                first[key] = r.fetched_at
+        got = landing.responses(raw, feed).select("run_id", "request_seq", "fetched_at").collect()
+        assert len(got) == len(first)
+        assert {(r.run_id, r.request_seq): r.fetched_at for r in got} == first
