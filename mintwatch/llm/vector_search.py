@@ -8,7 +8,7 @@ first, and as many as the wanted recall took on the sample.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -100,7 +100,7 @@ def leaves_for_recall(tree: KMeansTree, sample: np.ndarray, k: int, recall: floa
     return int(np.quantile(needed, recall, method="higher")) if needed else tree.leaves
 
 
-def _matrix(column: pd.Series) -> np.ndarray:
+def _matrix(column: Iterable) -> np.ndarray:
     return np.stack([np.asarray(v, np.float64) for v in column])
 
 
@@ -109,16 +109,16 @@ def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     if queries.empty or rows.empty:
         return pd.DataFrame({"query": [], "found": [], "score": []})
     kept, vectors, ids = [], _matrix(rows["vector"]), rows["first_id"].to_numpy()
-    lengths = np.sqrt((vectors ** 2).sum(axis=1))
+    lengths, unit = np.sqrt((vectors ** 2).sum(axis=1)), _unit(vectors)
+    k = min(k, len(ids))
     for start in range(0, len(queries), 256):
         part = queries.iloc[start:start + 256]
         asked = _matrix(part["vector"])
-        near = (_unit(asked) @ _unit(vectors).T)
-        top = np.argpartition(-near, min(k, len(ids)) - 1, axis=1)[:, :k]
-        for q, point, chosen in zip(part["query"], asked, top, strict=True):
-            cosine = (vectors[chosen] * point).sum(axis=1) / (
-                lengths[chosen] * np.sqrt((point ** 2).sum()))
-            kept.append(pd.DataFrame({"query": q, "found": ids[chosen], "score": cosine}))
+        top = np.argpartition(-(_unit(asked) @ unit.T), k - 1, axis=1)[:, :k]
+        products = (vectors[top] * asked[:, None, :]).sum(axis=2)
+        cosine = products / (lengths[top] * np.sqrt((asked ** 2).sum(axis=1))[:, None])
+        kept.append(pd.DataFrame({"query": np.repeat(part["query"].to_numpy(), k),
+                                  "found": ids[top].ravel(), "score": cosine.ravel()}))
     return pd.concat(kept)
 
 
@@ -174,23 +174,19 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, vec_id:
         """A row for each block of each leaf to visit; more leaves than usual
         where those hold too few vectors."""
         for batch in batches:
-            rows = []
-            for query, vector, point in zip(batch["query"], batch["vector"], _unit(
-                    _matrix(batch["vector"])) if len(batch) else [], strict=True):
-                held = 0
-                for turn, leaf in enumerate(tree.visit(point), 1):
+            for query, vector in zip(batch["query"], batch["vector"], strict=True):
+                held, rows = 0, []
+                for turn, leaf in enumerate(tree.visit(_unit(_matrix([vector]))[0]), 1):
                     held += sizes.get(leaf, 0)
-                    rows += [(query, vector, leaf, b)
-                             for b in range(-(-sizes.get(leaf, 0) // _BLOCK))]
+                    rows += [(leaf, b) for b in range(-(-sizes.get(leaf, 0) // _BLOCK))]
                     if turn >= visits and held > k:
                         break
-            if rows:
-                yield pd.DataFrame(rows, columns=["query", "vector", "leaf", "block"])
+                yield pd.DataFrame(rows, columns=["leaf", "block"]).assign(query=query)
 
     asked = stored(valid(queries).distinct().join(
         distinct.select("vector", F.col("first_id").alias("query")), "vector"), "vector-queries")
     unique = asked.select("query", "vector").distinct()
-    routes = unique.mapInPandas(routed, f"query long, vector {kind}, leaf int, block int")
+    routes = unique.mapInPandas(routed, "leaf int, block int, query long").join(unique, "query")
     counted = vectors.sparkSession.createDataFrame(
         [(leaf, -(-n // _BLOCK)) for leaf, n in sizes.items()], "leaf int, blocks int")
     spread = indexed.join(F.broadcast(counted), "leaf").select(
