@@ -22,6 +22,15 @@ LEAST_WORDS = 25
 # A sentence ends at a full stop and at a line break. It also ends before a
 # capital in running text, where a passage may have been pasted in.
 _ENDS = re.compile(r"(?<=[.!?])\s+|\n+|(?<=[a-zß-öø-ÿ,;:]) (?=[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ])")
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """1, base, base squared and so on, modulo 2 to the 64."""
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors)
 
 
 def sentences(text: str) -> list[str]:
@@ -43,9 +52,10 @@ def runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         np.stack([starts[back], np.arange(1, n + 1)[back]], axis=1)]), axis=0)
     words = np.fromiter((xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass"))
                          for s in split for w in s), np.uint64, int(total[-1]))
-    hashes = np.empty(len(pairs), np.uint64)
-    for i, (a, b) in enumerate(total[pairs]):
-        hashes[i] = xxhash.xxh3_64_intdigest(words[a:b].tobytes())
+    # A polynomial hash: the difference of two prefix sums, moved to place 0.
+    prefix = np.concatenate([[np.uint64(0)], np.cumsum(words * _powers(_BASE, len(words)))])
+    first, end = total[pairs[:, 0]], total[pairs[:, 1]]
+    hashes = (prefix[end] - prefix[first]) * _powers(_INVERSE, len(words) + 1)[first]
     return hashes.view(np.int64), pairs[:, 0], pairs[:, 1]
 
 
