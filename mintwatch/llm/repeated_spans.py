@@ -104,8 +104,8 @@ def without_repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: s
     """
     keyed = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                              F.xxhash64(doc_id, text).alias("row_key"))
-    found = keyed.select("doc_id", "text", "row_key").mapInArrow(
-        _runs, "run long, doc_id long, row_key long, first int, end int")
+    found = stored(keyed.select("doc_id", "text", "row_key").mapInArrow(
+        _runs, "run long, doc_id long, row_key long, first int, end int"), "span-all")
     place = F.struct("doc_id", "row_key", "first")
     several = stored(found.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
                      .select("run"), "span-runs")
