@@ -27,6 +27,8 @@ from mintwatch.session import stored
 SHINGLE = 5
 CHUNKS, PLACES = 14, 6
 PARTNERS = 3
+# Words of 64 bits in the outline of a set.
+OUTLINE = 16
 _HASHES = CHUNKS * PLACES
 _SPREAD = np.random.default_rng(7)
 _FACTORS = _SPREAD.integers(1, 1 << 62, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -104,21 +106,27 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["key", "set_id"])
 
 
-def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(t.as_py()).tobytes() for t in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(sets, pa.binary())],
-                                         ["set_id", "shingles"])
+def outline(shingles: np.ndarray) -> tuple[np.ndarray, int]:
+    """A bitmap in which each shingle sets one of ``64 * OUTLINE`` bits, and how
+    many more shingles than bits there are."""
+    bits = np.zeros(64 * OUTLINE, bool)
+    bits[(shingles % np.uint64(64 * OUTLINE)).astype(np.int64)] = True
+    return np.packbits(bits).view(np.int64), len(shingles) - int(bits.sum())
+
+
+_SHINGLED = "set_id long, shingles binary, size int, spare int, outline array<long>"
 
 
-def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each shingle of each set."""
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [np.frombuffer(v.as_buffer(), np.int64) for v in batch.column("shingles")]
-        if sets:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch.column("set_id").to_numpy(), [len(x) for x in sets])),
-                 pa.array(np.concatenate(sets))], ["set_id", "shingle"])
+        sets = [shingle_set(t.as_py()) for t in batch.column("text")]
+        outlines = [outline(s) for s in sets]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("set_id"), pa.array([s.tobytes() for s in sets], pa.binary()),
+             pa.array([len(s) for s in sets], pa.int32()),
+             pa.array([spare for _, spare in outlines], pa.int32()),
+             pa.array([bits for bits, _ in outlines], pa.list_(pa.int64()))],
+            ["set_id", "shingles", "size", "spare", "outline"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,12 +159,15 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
                   .mapInArrow(_similar, "a long, b long, linked boolean"), "near-verified")
 
 
-# Two sets in different groups that may have a similarity of 0.75. Shingles that
-# no other set has (``own``) count for their union but never for what they share.
+_BITS = [f"bits_{i}" for i in range(OUTLINE)]
+# Two sets in different groups that may have a similarity of 0.75: they share
+# no more shingles than bits of their outlines, and those without a bit.
 _MAY_LINK = ("component != other_component"
-             " AND least(size - own, other_size - other_own) >= 3 * (own + other_own)"
-             " AND 3 * greatest(size, other_size) <= 4 * least(size, other_size)")
-_SIDE = ("size", "own", "component")
+             " AND 3 * greatest(size, other_size) <= 4 * least(size, other_size)"
+             " AND 7 * (least(spare, other_spare) + "
+             + " + ".join(f"bit_count({b} & other_{b})" for b in _BITS)
+             + ") >= 3 * (size + other_size)")
+_SIDE = ("size", "spare", *_BITS, "component")
 
 
 def _groups(members: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -167,15 +178,16 @@ def _groups(members: DataFrame, shingles: DataFrame) -> DataFrame:
     members of a usual group without comparing each with each. Where a key's
     sets are still in different groups, each is compared with one more set,
     drawn for that key. Under the few keys left after that, all pairs
-    from different groups are compared if their sizes allow a link. So no link
-    between groups is missed.
+    from different groups are compared whose sizes and outlines allow a link. So
+    no link between groups is missed.
     """
     ranks = [F.min_by("set_id", F.xxhash64(F.lit(turn), "set_id")) for turn in range(PARTNERS)]
     partners = members.groupBy("key").agg(F.array_distinct(F.array(*ranks)).alias("others"))
     first = members.join(partners, "key").select("set_id", F.explode("others").alias("other"))
     tested = _confirmed(_ordered(first), shingles)
     components = stored(connected_components(tested.where("linked")), "near-groups")
-    sizes = stored(_sizes(shingles), "near-sizes")
+    words = [F.coalesce(F.col("outline")[i], F.lit(0)).alias(b) for i, b in enumerate(_BITS)]
+    sizes = shingles.select("set_id", "size", "spare", *words).dropDuplicates(["set_id"])
     open_keys = _open_keys(members, components, sizes)
     drawn = F.min_by(F.struct("set_id", *_SIDE), F.xxhash64("key", "set_id"))
     partners = open_keys.groupBy("key").agg(drawn.alias("p")).select(
@@ -198,16 +210,6 @@ def _groups(members: DataFrame, shingles: DataFrame) -> DataFrame:
         tested.where("linked").select("a", "b").unionByName(found))
 
 
-def _sizes(shingles: DataFrame) -> DataFrame:
-    """``size`` of each set and ``own``, its shingles that no other set has."""
-    counted = shingles.select("set_id", (F.octet_length("shingles") / 8).cast("int").alias("size"))
-    once = (shingles.mapInArrow(_single, "set_id long, shingle long").groupBy("shingle")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("set_id")).where("n = 1"))
-    own = once.groupBy("set_id").agg(F.count(F.lit(1)).cast("int").alias("own"))
-    return counted.distinct().join(own, "set_id", "left").select(
-        "set_id", "size", F.coalesce("own", F.lit(0)).alias("own"))
-
-
 def _ordered(pairs: DataFrame) -> DataFrame:
     """Each pair of different sets once, the larger id first."""
     return pairs.where("set_id != other").select(
@@ -222,7 +224,8 @@ def _open_keys(members: DataFrame, components: DataFrame, sizes: DataFrame) -> D
     """
     placed = members.join(sizes, "set_id").join(
         components, F.col("set_id") == F.col("node"), "left").select(
-        "key", "set_id", "size", "own", F.coalesce("component", "set_id").alias("component"))
+        "key", "set_id", "size", "spare", *_BITS,
+        F.coalesce("component", "set_id").alias("component"))
     split = placed.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("all"),
@@ -264,7 +267,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         _narrowed(wanted), F.col("id").eqNullSafe(F.col("doc_id"))
         & (narrow["text_hash"] == wanted["text_hash"]))
     shingles = stored(sampled.select("set_id", "text").mapInArrow(
-        _shingled, "set_id long, shingles binary"), "near-shingles")
+        _shingled, _SHINGLED), "near-shingles")
     groups = stored(_groups(members, shingles), "near-components")
     grouped = sets.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "first_id", F.coalesce("component", "set_id").alias("component"))
