@@ -115,28 +115,32 @@ def activity_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
                           ) -> DataFrame:
     """Deduplicate landed sale records by signature into a first-seen log.
 
-    Each micro-batch writes mergeable partial aggregates per signature
-    (first record, first and last sighting, count) plus the response keys
-    it consumed; responses seen in earlier batches are skipped. The view
-    merges the partials, so state survives restarts in the written tables.
+    Each micro-batch writes mergeable partial aggregates per signature and
+    response (first record and count) plus the response keys it consumed. A
+    response that an earlier batch had is skipped unless this copy was fetched
+    earlier. The view merges the partials of each response's earliest copy, so
+    the result doesn't depend on the order in which files arrive, and state
+    survives restarts in the written tables.
     """
     root = out_dir or scratch_path(spark, "activity-stream")
     partials = os.path.join(root, "partials")
     seen_path = os.path.join(root, "responses")
+    seen_schema = "run_id long, request_seq long, fetched_at timestamp, batch_id long"
     stream = file_stream(spark, data_dir, "api_responses").where(F.col("feed") == "activity")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         resp = landing.responses(batch, "activity")
         if _exists(spark, seen_path):
-            seen = spark.read.schema(
-                "run_id long, request_seq long, fetched_at timestamp, batch_id long").parquet(
-                seen_path).where(F.col("batch_id") != batch_id)
-            resp = resp.join(seen.select("run_id", "request_seq"), ["run_id", "request_seq"],
-                             "left_anti")
+            seen = (spark.read.schema(seen_schema).parquet(seen_path)
+                    .where(F.col("batch_id") != batch_id)
+                    .groupBy("run_id", "request_seq").agg(F.min("fetched_at").alias("_seen")))
+            resp = (resp.join(seen, ["run_id", "request_seq"], "left")
+                    .where(F.col("_seen").isNull() | (F.col("fetched_at") < F.col("_seen")))
+                    .drop("_seen"))
         resp.select("run_id", "request_seq", "fetched_at").write.mode("overwrite").parquet(
             _batch_path(seen_path, batch_id))
         recs = landing.explode_records(landing.with_array_records(resp, "activity"),
-                                       ["request_seq", "fetched_at"])
+                                       ["run_id", "request_seq", "fetched_at"])
         recs = recs.where((F.col("rec.type") == "buyNow") & F.col("rec.signature").isNotNull())
         first = F.min_by(
             F.struct(F.col("rec.collection").alias("nft_symbol"),
@@ -147,9 +151,9 @@ def activity_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
                      F.col("fetched_at").alias("o_fetched"), F.col("request_seq").alias("o_seq"),
                      F.col("position").alias("o_pos")),
             F.struct("fetched_at", "request_seq", "position"))
-        part = recs.groupBy(F.col("rec.signature").alias("signature")).agg(
-            first.alias("first"), F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"), F.count(F.lit(1)).alias("sightings"))
+        part = recs.groupBy(F.col("rec.signature").alias("signature"), "run_id", "request_seq",
+                            "fetched_at").agg(first.alias("first"),
+                                              F.count(F.lit(1)).alias("sightings"))
         part.write.mode("overwrite").parquet(_batch_path(partials, batch_id))
 
     _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "_checkpoint"))
@@ -158,11 +162,13 @@ def activity_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
               "sightings bigint")
     if not _exists(spark, partials):
         return spark.createDataFrame([], schema)
-    p = spark.read.parquet(partials)
+    earliest = spark.read.schema(seen_schema).parquet(seen_path).groupBy(
+        "run_id", "request_seq").agg(F.min("fetched_at").alias("fetched_at"))
+    p = spark.read.parquet(partials).join(earliest, ["run_id", "request_seq", "fetched_at"])
     merged = p.groupBy("signature").agg(
         F.min_by("first", F.struct("first.o_fetched", "first.o_seq", "first.o_pos"))
         .alias("first"),
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
         F.sum("sightings").cast("bigint").alias("sightings"))
     return merged.select("signature", "first.nft_symbol", "first.blocktime", "first.buyer",
                          "first.seller", "first.price", "first_seen", "last_seen", "sightings")

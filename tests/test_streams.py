@@ -60,3 +60,19 @@ def test_sale_dedup_stream_across_files(spark, two_landings, tmp_path):
     fresh = {r.signature: r.sightings for r in
              streams.activity_dedup_stream(spark, d, str(tmp_path / "b")).collect()}
     assert got == fresh
+
+
+def test_sale_dedup_stream_takes_an_earlier_copy_from_a_later_file(spark, two_landings, tmp_path):
+    d, folder, second, schema = two_landings
+    out = str(tmp_path / "a")
+    before = {r.signature: r.first_seen for r in
+              streams.activity_dedup_stream(spark, d, out).collect()}
+    # Made up for the test: the first file's sale responses again, fetched an hour earlier.
+    copies = pq.read_table(folder / "part-0.parquet").to_pandas()
+    copies = copies[copies["feed"] == "activity"].iloc[::3]
+    copies = copies.assign(fetched_at=copies["fetched_at"] - pd.Timedelta(hours=1))
+    _add_second(folder, copies, schema)
+    got = sorted(map(tuple, streams.activity_dedup_stream(spark, d, out).collect()), key=str)
+    fresh = streams.activity_dedup_stream(spark, d, str(tmp_path / "b"))
+    assert got == sorted(map(tuple, fresh.collect()), key=str)
+    assert any(r.first_seen < before[r.signature] for r in fresh.collect())
