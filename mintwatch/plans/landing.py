@@ -131,3 +131,11 @@ def upsert_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     c = merge.classify_sales(merge.landed_sales(t.api_responses), t.nft_activity, t.nfts)
     return c.select("run_id", "request_seq", "position", "signature", "nft_symbol", "outcome")
+
+
+def landing_rejects_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                        ) -> DataFrame:
+    """Writes the rejects of every feed and returns them."""
+    found = landing.landing_rejects(_raw(spark, data_dir))
+    path = write_table(found, out_dir or scratch_path(spark, "landing"), "landing_rejects")
+    return spark.read.schema(found.schema).parquet(path)

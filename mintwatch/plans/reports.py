@@ -6,7 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mintwatch.operators import links, market, sales, snapshots
+from mintwatch.operators import daily, links, market, sales, snapshots, trades
 from mintwatch.session import AS_OF
 from mintwatch.sources.tables import Tables
 
@@ -152,3 +152,28 @@ def infer_discord_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_twitter_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return links.infer_twitter_links(t.nfts, t.twitter_nfts)
+
+
+def listing_pressure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return daily.listing_pressure(t.nft_market, t.nfts, t.nft_activity)
+
+
+def collection_day_panel_job(spark: SparkSession, data_dir: str,
+                             last_day: _dt.date = daily.LAST_DAY) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return daily.collection_day_panel(t.nft_market, t.nft_activity, t.discord_nfts,
+                                      t.discord_stats, t.twitter_nfts, t.twitter_stats, last_day)
+
+
+def sale_floor_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return trades.sale_floor_ratio(t.nft_activity, t.nft_market)
+
+
+def token_resales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trades.token_resales(Tables(spark, data_dir).nft_activity)
+
+
+def shared_audiences_job(spark: SparkSession, data_dir: str, min_buyers: int = 5) -> DataFrame:
+    return trades.shared_audiences(Tables(spark, data_dir).nft_activity, min_buyers)

@@ -48,13 +48,19 @@ _COPY_ORDER = ["fetched_at", "page_offset", "ok", "body"]
 
 
 def is_json_array(body: Column) -> Column:
-    """True when the text is one complete JSON array (NULL-safe)."""
-    return F.coalesce(F.json_array_length(body).isNotNull(), F.lit(False))
+    """True when the whole text is one JSON array (NULL-safe)."""
+    return _is_one_value(body, r"^\s*\[")
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text is one JSON object (NULL-safe)."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    """True when the whole text is one JSON object (NULL-safe)."""
+    return _is_one_value(body, r"^\s*\{")
+
+
+def _is_one_value(body: Column, start: str) -> Column:
+    """Inside brackets, text after a complete value makes the array invalid or longer."""
+    length = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    return F.coalesce(body.rlike(start) & (length == 1), F.lit(False))
 
 
 def with_array_records(resp: DataFrame, feed: str) -> DataFrame:
@@ -94,6 +100,10 @@ def parsed_object_feed(raw: DataFrame, feed: str) -> DataFrame:
     return with_object_record(responses(raw, feed), feed)
 
 
+def _reason(shape_ok: Column) -> Column:
+    return F.when(~F.col("ok"), F.lit("failed")).when(~shape_ok, F.lit("unparsable"))
+
+
 def rejects(resp: DataFrame, feed: str) -> DataFrame:
     """Failed and unparsable responses of one feed with a reason.
 
@@ -102,13 +112,32 @@ def rejects(resp: DataFrame, feed: str) -> DataFrame:
     """
     shape_ok = (is_json_object(F.col("body")) if feed in OBJECT_FEEDS
                 else is_json_array(F.col("body")))
-    reason = (F.when(~F.col("ok"), F.lit("failed"))
-              .when(~shape_ok, F.lit("unparsable")))
-    return (resp.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (resp.withColumn("reason", _reason(shape_ok)).where(F.col("reason").isNotNull())
             .select("feed", "run_id", "request_key", "request_seq", "page_offset", "fetched_at",
                     "reason"))
 
 
+def landing_rejects(raw: DataFrame) -> DataFrame:
+    """All responses that no ingest can use, and whether a later one made up for it.
+
+    ``made_good`` is true if the same request (feed, key and page) has a usable
+    response in a later run, or later in the same one. Only the last usable
+    response of each request is needed for that, found by partial aggregation.
+    """
+    shape_ok = F.when(F.col("feed").isin(list(OBJECT_FEEDS)), is_json_object(F.col("body"))
+                      ).otherwise(is_json_array(F.col("body")))
+    judged = responses(raw, list(FEED_RECORDS)).withColumn("reason", _reason(shape_ok)).drop("body")
+    order = F.struct("run_id", "request_seq")
+    usable = judged.where(F.col("reason").isNull()).groupBy(
+        F.col("feed").alias("_feed"), F.col("request_key").alias("_key"),
+        F.col("page_offset").alias("_offset")).agg(F.max(order).alias("_last"))
+    same = ((F.col("feed") == F.col("_feed")) & F.col("request_key").eqNullSafe(F.col("_key"))
+            & (F.col("page_offset") == F.col("_offset")))
+    return judged.where(F.col("reason").isNotNull()).join(usable, same, "left").select(
+        *RESPONSE_KEY, "request_key", "page_offset", "fetched_at", "reason",
+        F.coalesce(F.col("_last") > order, F.lit(False)).alias("made_good"))
+
+
 def assemble_pages(raw: DataFrame, feed: str, page_size: int,
                    max_offset: int | None = None) -> DataFrame:
     """Keep the pages a paging client would have read, per run and request.
@@ -153,3 +182,24 @@ def collection_pages(raw: DataFrame) -> DataFrame:
 
 def activity_pages(raw: DataFrame) -> DataFrame:
     return assemble_pages(raw, "activity", ACTIVITY_PAGE_SIZE, ACTIVITY_MAX_OFFSET)
+
+
+# Reference SQL (DuckDB dialect) stating the same result, used as a test oracle.
+
+LANDING_REJECTS_SQL = """
+WITH r AS (SELECT * FROM api_responses
+           QUALIFY row_number() OVER (PARTITION BY feed, run_id, request_seq
+                                      ORDER BY fetched_at) = 1),
+j AS (SELECT *, CASE WHEN NOT ok THEN 'failed'
+                     WHEN NOT coalesce(json_valid(body), false) THEN 'unparsable'
+                     WHEN json_type(body) <> CASE WHEN feed IN ('market', 'discord')
+                                                  THEN 'OBJECT' ELSE 'ARRAY' END
+                     THEN 'unparsable' END AS reason FROM r)
+SELECT feed, run_id, request_seq, request_key, page_offset, fetched_at, reason,
+       EXISTS (SELECT 1 FROM j u WHERE u.reason IS NULL AND u.feed = j.feed
+               AND u.request_key IS NOT DISTINCT FROM j.request_key
+               AND u.page_offset = j.page_offset
+               AND (u.run_id > j.run_id OR u.run_id = j.run_id AND u.request_seq > j.request_seq))
+       AS made_good
+FROM j WHERE reason IS NOT NULL
+"""

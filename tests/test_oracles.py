@@ -5,8 +5,10 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from mintwatch.operators import links, market, quality, refresh, sales, snapshots
-from mintwatch.plans import maintenance, reports
+from mintwatch.operators import (daily, links, market, quality, refresh, sales, snapshots,
+                                 trades)
+from mintwatch.plans import landing, maintenance, reports
+from mintwatch.sources.landing import LANDING_REJECTS_SQL
 
 CASES = [
     (reports.collection_overview_job, market.COLLECTION_OVERVIEW_SQL),
@@ -45,6 +47,12 @@ CASES = [
     (maintenance.backfill_links_job, links.BACKFILL_LINKS_SQL),
     (maintenance.repair_links_job, links.REPAIR_LINKS_SQL),
     (reports.shared_url_counts_job, links.SHARED_URL_COUNTS_SQL),
+    (reports.listing_pressure_job, daily.LISTING_PRESSURE_SQL),
+    (reports.collection_day_panel_job, daily.COLLECTION_DAY_PANEL_SQL),
+    (reports.sale_floor_ratio_job, trades.SALE_FLOOR_RATIO_SQL),
+    (reports.token_resales_job, trades.TOKEN_RESALES_SQL),
+    (reports.shared_audiences_job, trades.SHARED_AUDIENCES_SQL),
+    (landing.landing_rejects_job, LANDING_REJECTS_SQL),
     (maintenance.validate_tables_job, quality.VALIDATE_TABLES_SQL),
 ]
 
