@@ -12,7 +12,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``.
 
     ``component`` is the smallest node reachable. Two steps alternate until
-    the edges stay as they are: the large star ties each node's larger
+    each node has one edge, to its component: the large star ties each node's larger
     neighbours to its smallest one, the small star ties the smaller ones.
     Both keep a component connected and never add edges, and the number of
     rounds grows with the logarithm of a chain's length. A node's smallest
@@ -24,13 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     whole = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select("a", "b")
     current = stored(_directed(whole).distinct(), "edges")
-    before = _state(current)
-    while True:
+    while not _only_stars(current):
         current = stored(_small_star(_large_star(current)), "edges")
-        after = _state(current)
-        if after == before:
-            break
-        before = after
     stars = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = whole.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     return roots.join(stars, "node", "left").select(
@@ -57,6 +52,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return least.select("a", F.col("m").alias("b")).unionByName(moved).distinct()
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Number and checksum of the edges: equal only if no edge has changed."""
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each node is either a centre or has one edge, to a centre."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(2).alias("weight")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("weight")))).alias("end")).select("end.*")
+    roles = ends.groupBy("node").agg(F.sum("weight").alias("upward"),
+                                     F.min("weight").alias("least"))
+    return roles.where("upward > 2 OR upward > 0 AND least = 0").isEmpty()
