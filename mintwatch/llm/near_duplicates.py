@@ -176,10 +176,9 @@ def _groups(members: DataFrame, shingles: DataFrame) -> DataFrame:
     ``members`` holds ``(key, set_id)`` of keys that several sets share. Each
     set is first compared with ``PARTNERS`` others per key, which joins the
     members of a usual group without comparing each with each. Where a key's
-    sets are still in different groups, each is compared with one more set,
-    drawn for that key. Under the few keys left after that, all pairs
-    from different groups are compared whose sizes and outlines allow a link. So
-    no link between groups is missed.
+    sets are still in different groups, all pairs from different groups are
+    compared whose sizes and outlines allow a link. So no link between groups
+    is missed.
     """
     ranks = [F.min_by("set_id", F.xxhash64(F.lit(turn), "set_id")) for turn in range(PARTNERS)]
     partners = members.groupBy("key").agg(F.array_distinct(F.array(*ranks)).alias("others"))
@@ -189,15 +188,6 @@ def _groups(members: DataFrame, shingles: DataFrame) -> DataFrame:
     words = [F.coalesce(F.col("outline")[i], F.lit(0)).alias(b) for i, b in enumerate(_BITS)]
     sizes = shingles.select("set_id", "size", "spare", *words).dropDuplicates(["set_id"])
     open_keys = _open_keys(members, components, sizes)
-    drawn = F.min_by(F.struct("set_id", *_SIDE), F.xxhash64("key", "set_id"))
-    partners = open_keys.groupBy("key").agg(drawn.alias("p")).select(
-        "key", *[F.col(f"p.{c}").alias(f"other_{c}") for c in _SIDE],
-        F.col("p.set_id").alias("other"))
-    second = _ordered(open_keys.join(partners, "key").where(_MAY_LINK))
-    tested = tested.unionByName(_confirmed(
-        second.join(tested.select("a", "b"), ["a", "b"], "left_anti"), shingles))
-    components = stored(connected_components(tested.where("linked")), "near-groups")
-    open_keys = _open_keys(members, components, sizes)
     others = open_keys.select("key", *[F.col(c).alias(f"other_{c}")
                                        for c in (*_SIDE, "keys")],
                               F.col("set_id").alias("other"))
@@ -207,7 +197,7 @@ def _groups(members: DataFrame, shingles: DataFrame) -> DataFrame:
     found = _confirmed(_ordered(rest).join(tested.select("a", "b"), ["a", "b"], "left_anti"),
                        shingles).where("linked").select("a", "b")
     return components if found.isEmpty() else connected_components(
-        tested.where("linked").select("a", "b").unionByName(found))
+        components.toDF("a", "b").unionByName(found))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
