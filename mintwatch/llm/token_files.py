@@ -23,6 +23,8 @@ from mintwatch.llm.id_coder import ABREAST, BLOCK, decode_blocks, encode_blocks
 
 _SEGMENT_IDS = ABREAST * BLOCK
 _KEPT_PIECES = 400_000
+# Texts that are encoded together.
+_TEXTS = 128
 # Text between ASCII white space, with punctuation after a plain word apart.
 _PIECES = re.compile(r"[^\W_]+(?=[.,;:!?]+(?:[ \t\n\r\f\v]|\Z))|[^ \t\n\r\f\v]+")
 _FILES = ("part int, segment int, doc_ids array<long>, lengths array<long>, n_ids long,"
@@ -47,17 +49,17 @@ class PieceEncoder:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
         if not self.by_piece:
-            return self._ids([text])[0]
-        pieces = _PIECES.findall(text)
-        if new := list({p for p in pieces if p not in self.known}):
-            if len(self.known) > _KEPT_PIECES:
-                self.known.clear()
-                new = list(set(pieces))
+            return self._ids(texts)
+        split = [_PIECES.findall(t) for t in texts]
+        pieces = set().union(*split)
+        if len(self.known) > _KEPT_PIECES:
+            self.known.clear()
+        if new := list(pieces - self.known.keys()):
             self.known.update(zip(new, self._ids(new), strict=True))
-        return b"".join(map(self.known.__getitem__, pieces))
+        return [b"".join(map(self.known.__getitem__, p)) for p in split]
 
 
 @cache
@@ -89,10 +91,11 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
                 ["part", "segment", "doc_ids", "lengths", "n_ids", "sums", "blocks"])
 
         size = 0
-        for batch in batches:
-            for key, text_ in zip(batch.column("id"), batch.column("text"), strict=True):
+        for batch in (b.slice(i, _TEXTS) for b in batches for i in range(0, b.num_rows, _TEXTS)):
+            texts = encoder.encode([t.as_py() or "" for t in batch.column("text")])
+            for key, encoded in zip(batch.column("id"), texts, strict=True):
                 ids.append(key.as_py())
-                held.append(encoder.encode(text_.as_py() or "") + end)
+                held.append(encoded + end)
                 size += len(held[-1]) // 4
                 if size >= _SEGMENT_IDS:
                     yield packed()

@@ -43,7 +43,7 @@ def test_pieces_give_the_tokenizers_own_ids(text):
     encoder = token_files._encoder(PATH)
     assert encoder.by_piece
     wanted = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == wanted
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == wanted
 
 
 def test_files_hold_every_text(spark, data_root, tmp_path):
