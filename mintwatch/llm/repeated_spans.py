@@ -1,8 +1,11 @@
 """Removes passages that an earlier document already has.
 
-A passage is found by its runs of sentences: every run that just reaches
-``LEAST_WORDS`` words, taken from each sentence onwards and from each sentence
-backwards, is hashed, and runs with equal hashes meet across the corpus.
+A passage is found by its runs of ``LEAST_WORDS`` words. Runs are hashed from
+each cut of a text onwards and from each cut backwards, and runs with equal
+hashes meet across the corpus. A text is cut where a sentence starts and, in
+sentences that go on for long, before words that stand out by their hash. All
+cuts depend on the words around them only, so a copied passage is cut in the
+same places wherever it stands, in the middle of a sentence too.
 """
 
 from __future__ import annotations
@@ -19,9 +22,13 @@ from pyspark.sql import functions as F
 from mintwatch.session import stored
 
 LEAST_WORDS = 25
+# Of so many words in a row, one at least has a cut before it.
+REACH = 16
 # A sentence ends at a full stop and at a line break. It also ends before a
 # capital in running text, where a passage may have been pasted in.
-_ENDS = re.compile(r"(?<=[.!?])\s+|\n+|(?<=[a-zß-öø-ÿ,;:]) (?=[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ])")
+_ENDS = re.compile(r"\s(?:(?<=[.!?]\s)\s*|(?<=\n)\n*"
+                   r"|(?<=[a-zß-öø-ÿ,;:] )(?=[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]))")
+_WORD = re.compile(r"\S+\s*")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -39,65 +46,102 @@ def sentences(text: str) -> list[str]:
     return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True) if b > a]
 
 
-def runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first sentence and end (exclusive) of each run to compare."""
+def _cuts(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Places before which the text is cut: the starts of its sentences and the
+    least hash of every ``REACH`` words among which no sentence starts."""
+    if len(words) < REACH:
+        return starts
+    begun = np.zeros(len(words) + 1, np.int64)
+    begun[starts + 1] = 1
+    begun = np.cumsum(begun)
+    inside = np.flatnonzero(begun[REACH:] == begun[:-REACH])
+    # The upper half of each hash with the word's place below it, so that the
+    # least value of a window also tells where it is.
+    half = np.uint64(32)
+    least, width = (words >> half << half) | np.arange(len(words), dtype=np.uint64), 1
+    while width < REACH:
+        step = min(width, REACH - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return np.concatenate([starts, least[inside].astype(np.uint32).astype(np.int64)])
+
+
+def runs(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of each run to compare."""
     split = [s.lower().split() for s in sentences(text)]
-    total = np.concatenate([[0], np.cumsum([len(s) for s in split], dtype=np.int64)])
-    n = len(split)
-    ends = np.searchsorted(total, total[:n] + LEAST_WORDS)
-    starts = np.searchsorted(total, total[1:] - LEAST_WORDS, side="right") - 1
-    ahead, back = ends <= n, starts >= 0
-    pairs = np.unique(np.concatenate([
-        np.stack([np.arange(n)[ahead], ends[ahead]], axis=1),
-        np.stack([starts[back], np.arange(1, n + 1)[back]], axis=1)]), axis=0)
-    words = np.fromiter((xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass"))
-                         for s in split for w in s), np.uint64, int(total[-1]))
+    total = np.cumsum([0, *map(len, split)])
+    n = int(total[-1])
+    if n < LEAST_WORDS:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    joined = "\n".join(w for s in split for w in s).encode("utf-8", "surrogatepass")
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, joined.split(b"\n")), np.uint64, n)
+    cuts = np.append(_cuts(words, np.unique(total[total < n])), n)
+    first = np.unique(np.concatenate([cuts, cuts - LEAST_WORDS]))
+    first = first[(first >= 0) & (first <= n - LEAST_WORDS)]
     # A polynomial hash: the difference of two prefix sums, moved to place 0.
-    prefix = np.concatenate([[np.uint64(0)], np.cumsum(words * _powers(_BASE, len(words)))])
-    first, end = total[pairs[:, 0]], total[pairs[:, 1]]
-    hashes = (prefix[end] - prefix[first]) * _powers(_INVERSE, len(words) + 1)[first]
-    return hashes.view(np.int64), pairs[:, 0], pairs[:, 1]
+    prefix = np.concatenate([[np.uint64(0)], np.cumsum(words * _powers(_BASE, n))])
+    hashes = (prefix[first + LEAST_WORDS] - prefix[first]) * _powers(_INVERSE, n)[first]
+    return hashes.view(np.int64), first
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [runs(t.as_py() or "") for t in batch.column("text")]
-        counts = [len(h) for h, _, _ in found]
-        rows = pa.array(np.repeat(np.arange(len(found)), counts))
-        hashes, starts, ends = (np.concatenate([f[i] for f in found] or [np.empty(0, np.int64)])
-                                for i in range(3))
+        rows = pa.array(np.repeat(np.arange(len(found)), [len(h) for h, _ in found]))
+        hashes, first = (np.concatenate([f[i] for f in found] or [np.empty(0, np.int64)])
+                         for i in range(2))
         yield pa.RecordBatch.from_arrays(
             [pa.array(hashes), batch.column("doc_id").take(rows), batch.column("row_key").take(rows),
-             pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))],
-            ["run", "doc_id", "row_key", "first", "end"])
+             pa.array(first.astype(np.int32))], ["run", "doc_id", "row_key", "first"])
+
+
+def without_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int, int]:
+    """The text without the words of the spans and the white space after them,
+    its number of sentences, and how many of them have lost words."""
+    parts = sentences(text)
+    total = np.cumsum([0, *(len(p.split()) for p in parts)])
+    gone = np.zeros(total[-1], bool)
+    for first, end in spans:
+        gone[first:end] = True
+    lost = np.diff(np.concatenate([[0], np.cumsum(gone)])[total])
+    if gone.all():
+        return "", len(parts), int((lost > 0).sum())
+    for i in np.flatnonzero(lost):
+        words = _WORD.findall(parts[i]) if lost[i] < total[i + 1] - total[i] else []
+        parts[i] = "".join(w for w, cut in zip(words, gone[total[i]:total[i + 1]]) if not cut)
+    return "".join(parts), len(parts), int((lost > 0).sum())
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, totals, gone = [], [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-            parts, cut = sentences(text.as_py() or ""), set()
-            for span in spans.as_py() or []:
-                cut.update(range(span["first"], span["end"]))
-            texts.append("".join(p for i, p in enumerate(parts) if i not in cut) if cut
-                         else text.as_py())
-            totals.append(len(parts))
-            gone.append(len(cut))
+        texts, totals, touched = [], [], []
+        for value, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
+            text, cut = value.as_py(), spans.as_py()
+            kept, total, lost = (
+                without_words(text, [(s["first"], s["end"]) for s in cut]) if cut
+                else (text, len(sentences(text or "")), 0))
+            texts.append(kept)
+            totals.append(total)
+            touched.append(lost)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(totals, pa.int32()),
-             pa.array(gone, pa.int32())], ["doc_id", "text", "n_sentences", "n_removed"])
+             pa.array(touched, pa.int32())], ["doc_id", "text", "n_sentences", "n_removed"])
 
 
 def without_repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
                            ) -> DataFrame:
-    """Removes sentences covered by a run that occurs earlier in the corpus.
+    """Removes words covered by a run that occurs earlier in the corpus.
 
     The first occurrence by id and place stays whole; others go, within a
-    document too. Returns ``doc_id``, the cleaned ``text``, ``n_sentences``
-    and ``n_removed``. Sentences compare by their words without regard to
-    case. A copy of an earlier document keeps its row with an empty text. NULL
-    stays NULL, texts below 25 words stay as they are, and rows equal in id
-    and text count as one document. A NULL id comes first.
+    document too. Every repeated passage of ``LEAST_WORDS + REACH`` words is
+    found, and shorter ones from ``LEAST_WORDS`` on if a cut allows it. It goes
+    up to the sentence where it starts or ends with one, else up to
+    ``REACH`` of its words may stay at either end.
+
+    Returns ``doc_id``, the cleaned ``text``, ``n_sentences`` and
+    ``n_removed``, the sentences that lost all or some of their words. Words
+    compare without regard to case. A copy of an earlier document keeps its row
+    with an empty text. NULL stays NULL, texts below 25 words stay as they are,
+    and rows equal in id and text count as one document. A NULL id comes first.
 
     Only hashes are shuffled to find the runs that repeat; their places are
     gathered for those alone.
@@ -105,14 +149,18 @@ def without_repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: s
     keyed = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                              F.xxhash64(doc_id, text).alias("row_key"))
     found = stored(keyed.select("doc_id", "text", "row_key").mapInArrow(
-        _runs, "run long, doc_id long, row_key long, first int, end int"), "span-all")
+        _runs, "run long, doc_id long, row_key long, first int"), "span-all")
     place = F.struct("doc_id", "row_key", "first")
     several = stored(found.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
                      .select("run"), "span-runs")
     places = stored(found.join(several, "run"), "span-places")
     earliest = places.groupBy("run").agg(F.min(place).alias("earliest"))
     later = places.join(earliest, "run").where(~place.eqNullSafe(F.col("earliest")))
-    spans = stored(later.select("row_key", "first", "end").distinct().groupBy("row_key").agg(
+    # Where a text repeats itself at once, the first occurrence is left out of the cut.
+    free = F.when(F.col("row_key") == F.col("earliest.row_key"),
+                  F.greatest("first", F.col("earliest.first") + LEAST_WORDS)).otherwise(F.col("first"))
+    cut = later.select("row_key", free.alias("first"), (F.col("first") + LEAST_WORDS).alias("end"))
+    spans = stored(cut.distinct().groupBy("row_key").agg(
         F.collect_list(F.struct("first", "end")).alias("spans")), "span-cuts")
     return (keyed.join(spans, "row_key", "left").select("doc_id", "text", "spans")
             .mapInArrow(_without, "doc_id long, text string, n_sentences int, n_removed int"))

@@ -97,6 +97,34 @@ def test_repeated_passages_stay_in_the_first_document_only(spark):
     assert repeated_spans.without_repeated_spans(docs.limit(0)).count() == 0
 
 
+def test_passages_inside_long_sentences_go(spark):
+    # Invented words without any punctuation or capitals: each text is one sentence.
+    rng = random.Random(2)
+    words = lambda n: [f"v{rng.randrange(10 ** 9)}" for _ in range(n)]
+    least = repeated_spans.LEAST_WORDS + repeated_spans.REACH
+    rows, shared = [], []
+    for i in range(0, 200, 2):
+        shared.append(words(rng.randrange(least, 90)))
+        rows += [(i + j, words(rng.randrange(40)), shared[-1], words(rng.randrange(40)))
+                 for j in range(2)]
+    docs = spark.createDataFrame(
+        [(i, " ".join(a + b + c), None, None) for i, a, b, c in rows], ROWS)
+    got = {r.doc_id: r for r in repeated_spans.without_repeated_spans(docs).collect()}
+    for i, before, passage, after in rows:
+        left = got[i].text.split()
+        if i % 2 == 0:
+            assert left == before + passage + after and got[i].n_removed == 0
+        else:
+            assert [w for w in left if w not in passage] == before + after
+            assert len(left) - len(before + after) < 2 * repeated_spans.REACH
+            assert got[i].n_removed == 1
+
+
+def test_a_text_that_repeats_itself_keeps_its_start(spark):
+    docs = spark.createDataFrame([(1, "la " * 500, None, None)], ROWS)
+    assert repeated_spans.without_repeated_spans(docs).first().text == "la " * 25
+
+
 def test_sentences_join_to_the_text():
     for text in ("", "a", "A b. C d!\n\nE f? g", "x\n", "no End here. Yes\n\n"):
         assert "".join(repeated_spans.sentences(text)) == text
