@@ -31,9 +31,13 @@ def html_lines(html: Column) -> Column:
     return text
 
 
-def without_boilerplate(pages: DataFrame, host: Column, text: Column, ratio: float = 0.3,
+def without_boilerplate(pages: DataFrame, host: Column, text: Column, ratio: float = 0.1,
                         least_pages: int = 4) -> DataFrame:
-    """Removes lines that stand on more than ``ratio`` of their host's pages.
+    """Removes lines that stand on ``ratio`` of their host's pages or more.
+
+    The ratio is a tenth because a site's menus, notices and teasers often
+    belong to one of its sections or templates, not to all pages, while a
+    sentence of an article hardly recurs on every tenth page.
 
     Returns ``row`` (the whole page), ``host``, ``text`` without those lines,
     ``n_lines`` and ``n_dropped``. Lines compare without outer white space;
@@ -56,7 +60,7 @@ def without_boilerplate(pages: DataFrame, host: Column, text: Column, ratio: flo
         "lines", lambda x: F.xxhash64(x)))).alias("line"))
         .groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= least_pages))
-    common = stored(seen.join(totals, "site").where(F.col("n") > ratio * F.col("pages"))
+    common = stored(seen.join(totals, "site").where(F.col("n") / F.col("pages") >= ratio)
                     .groupBy("site").agg(F.collect_list("line").alias("common")),
                     "site-boilerplate")
     joined = lined.join(common, "site", "left").withColumn(

@@ -143,6 +143,15 @@ def test_site_lines_above_the_ratio_go(spark):
     assert got[21] == (None, "menu\nx", 2, 0) and got[22] == (None, "", 0, 0)
 
 
+def test_lines_on_a_tenth_of_a_large_site_go(spark):
+    rows = [(i, "http://large.example/", f"body {i}" + "\nsection menu" * (i % 10 == 0)
+             + "\nquoted" * (i % 12 == 0)) for i in range(300)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, text string")
+    cleaned = line_dedup.without_boilerplate(pages, line_dedup.host_of(F.col("url")), F.col("text"))
+    assert {r.row.page_id: r.text for r in cleaned.collect()} == {
+        i: f"body {i}" + "\nquoted" * (i % 12 == 0) for i in range(300)}
+
+
 def test_html_becomes_lines(spark):
     page = "<html><style>p{}</style><nav><ul><li>One</li><li>Two &amp; 3</li></ul></nav><b>x</b>y"
     text = spark.createDataFrame([(page,)], "h string").select(
