@@ -16,7 +16,10 @@ from mintwatch.session import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps documents that are likelier clean than toxic."""
+    """Keeps documents that are likelier clean than toxic.
+
+    Without a labelled document to learn from, all are kept.
+    """
     labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
     machine = toxicity.trained_machine(docs, labels)
     scored = toxicity.with_toxicity(docs, machine, F.struct("*"))

@@ -55,13 +55,14 @@ class FactorizationMachine:
     def fit(self, sets: list[np.ndarray], targets: np.ndarray, steps: int = 1500, rate: float = 0.3,
             sparsity: float = 1e-3, least_texts: int = 3, seed: int = 3) -> None:
         """Learns in about so many steps of 128 sets; words of fewer than ``least_texts`` texts
-        keep no weight. ``sparsity`` draws weights that don't help to zero."""
+        keep no weight. ``sparsity`` draws weights that don't help to zero. Without any sets the
+        machine knows nothing toxic and scores every text close to 0."""
         counts = np.bincount(np.concatenate(sets), minlength=BINS) if sets else np.zeros(BINS)
         common = counts >= least_texts
         self.vectors[~common] = 0
         sets = [s[common[s]] for s in sets]
         usable = np.array([i for i, s in enumerate(sets) if len(s)], np.int64)
-        rate_of = np.clip(targets.mean() if len(targets) else 0.5, 1e-3, 1 - 1e-3)
+        rate_of = np.clip(targets.mean() if len(targets) else 0, 1e-3, 1 - 1e-3)
         self.bias = float(np.log(rate_of / (1 - rate_of)))
         rng = np.random.default_rng(seed)
         seen_w, seen_v = np.full(BINS, 1e-2, np.float32), np.full((BINS, FACTORS), 1e-2, np.float32)
@@ -96,14 +97,15 @@ class FactorizationMachine:
         return rate / np.sqrt(seen[touched])
 
     def scores(self, sets: list[np.ndarray]) -> np.ndarray:
-        """Probability that each set is toxic; the empty set gets the base rate."""
-        margins = np.full(len(sets), self.bias)
+        """Probability that each set is toxic; 0 for the empty set, which has no toxic word."""
+        scores = np.zeros(len(sets))
         full = [i for i, s in enumerate(sets) if len(s)]
         if full:
             lengths = [len(sets[i]) for i in full]
             starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
-            margins[full] = self.margins(np.concatenate([sets[i] for i in full]), starts)[0]
-        return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
+            margins = self.margins(np.concatenate([sets[i] for i in full]), starts)[0]
+            scores[full] = 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
+        return scores
 
 
 def trained_machine(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
@@ -114,7 +116,7 @@ def trained_machine(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_
     Those with the smallest hashes of their ids are taken, so the sample has
     the labels' own rates and at most 16,000 sets of terms reach the driver.
     Rows with a NULL id, label or text are left out; of repeated labels for one
-    id the highest counts.
+    id the highest counts. If no row is left, every text scores below 0.5.
     """
     known = (labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull())
              .groupBy(F.col(doc_id).alias("id")).agg(F.max(label).cast("int").alias("label"))
@@ -141,7 +143,7 @@ def with_toxicity(documents: DataFrame, machine: FactorizationMachine, identity:
                   text: str = "text") -> DataFrame:
     """``identity`` with ``score``, from 0 to 1, of every row's whole text.
 
-    NULL, empty and wordless texts get the base rate of the labels.
+    NULL, empty and wordless texts score 0, whatever the labels' base rate.
     """
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
