@@ -27,10 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("copy"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["copy"]), "left_anti")
+    """Keeps one document of each group, the one with the smallest id."""
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

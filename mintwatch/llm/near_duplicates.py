@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintwatch.operators.graph import connected_components
@@ -225,14 +225,10 @@ def _open_keys(members: DataFrame, components: DataFrame, sizes: DataFrame) -> D
     return left.join(left.groupBy("set_id").agg(F.collect_list("key").alias("keys")), "set_id")
 
 
-def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
-                          ) -> DataFrame:
-    """Each document's group of near duplicates.
-
-    Returns ``doc_id``, ``n_shingles``, ``component_id``, the smallest id in
-    the group, and ``kept``, whether the document is that one. A text without
-    words is linked with nothing and kept. Rows with equal ids in one group
-    are kept alike, and a NULL id is kept only in a group without other ids.
+def _members(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Each row's ``doc_id``, ``text_hash`` and ``n_shingles`` with its group:
+    the ``component`` and its smallest id, ``component_id``. Both are NULL for
+    a text without words.
 
     Texts with equal sets are one node from the start, however many they are.
     """
@@ -262,8 +258,48 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     grouped = sets.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "first_id", F.coalesce("component", "set_id").alias("component"))
     firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(firsts, "component").select("set_id", "component_id")
-    result = signed.select("doc_id", "set_id", "n_shingles").join(named, "set_id", "left")
+    named = grouped.join(firsts, "component").select("set_id", "component", "component_id")
+    return signed.select("doc_id", "text_hash", "set_id", "n_shingles").join(named, "set_id", "left")
+
+
+def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
+                          ) -> DataFrame:
+    """Each document's group of near duplicates.
+
+    Returns ``doc_id``, ``n_shingles``, ``component_id``, the smallest id in
+    the group, and ``kept``, whether the document is that one. A text without
+    words is linked with nothing and kept. Rows with equal ids in one group
+    are kept alike, and a NULL id is kept only in a group without other ids.
+    """
+    result = _members(documents, doc_id, text)
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id"),
                          F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def without_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
+                            ) -> DataFrame:
+    """The documents with exactly one row of each group of near duplicates.
+
+    The row with the smallest id stays, a NULL id only in a group without
+    other ids. Rows are told apart by id and text, so ids may be NULL or in
+    use for several texts; of rows equal in both, one stays. Texts without
+    words all stay.
+    """
+    rows = stored(_members(documents, doc_id, text).where("component IS NOT NULL").groupBy(
+        "component", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n")), "near-rows")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    firsts = rows.groupBy("component").agg(F.min(place).alias("first"))
+    marked = stored(rows.join(firsts, "component").select(
+        F.col("doc_id").alias("marked_id"), F.col("text_hash").alias("marked_hash"), "n",
+        place.eqNullSafe(F.col("first")).alias("stays")).where("n > 1 OR NOT stays"), "near-marked")
+    same = (F.col(doc_id).cast("long").eqNullSafe(F.col("marked_id"))
+            & (F.xxhash64(text) == F.col("marked_hash")))
+    single = documents.join(marked, same, "left_anti")
+    repeated = marked.where("stays")
+    if repeated.isEmpty():
+        return single
+    copies = Window.partitionBy(doc_id, F.xxhash64(text)).orderBy(F.xxhash64(*documents.columns))
+    return single.unionByName(
+        documents.join(repeated, same, "left_semi").withColumn("copy", F.row_number().over(copies))
+        .where("copy = 1").drop("copy"))

@@ -19,3 +19,15 @@ def test_without_labels_no_document_is_toxic(spark, tmp_path):
 def test_wordless_documents_stay_where_most_labels_are_toxic(spark, tmp_path):
     docs = [(i, "awful words", "a") for i in range(9)] + [(10, None, "a"), (11, "12 !", "a")]
     assert _kept(spark, tmp_path, docs, [(i, 1) for i in range(9)]) == [10, 11]
+
+
+def test_one_document_of_each_group_stays(spark):
+    a, b, c, d, e, f = (" ".join(f"{x}{i}" for i in range(20)) for x in "abcdef")
+    docs = [(None, a, "x"), (1, a + " more", "x"), (None, b, "x"),  # NULL ids
+            (2, c, "x"), (3, c, "x"), (3, d, "x"),  # an id in use for two texts
+            (4, e, "x"), (4, e, "x"), (4, e, "y"), (5, e, "x"),  # repeated rows
+            (None, f, "x"), (None, f, "x"), (6, None, "x"), (7, "", "x")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(docs, DOCS), "")
+    assert kept.columns == ["doc_id", "text", "source"]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, a + " more"), (None, b), (2, c), (3, d), (4, e), (None, f), (6, None), (7, "")], key=str)
