@@ -22,6 +22,10 @@ UNDETERMINED = "und"
 _AT_ONCE = 512
 
 
+class NoLabelledText(ValueError):
+    """There is nothing to learn languages from."""
+
+
 def windows(data: bytes, most: int | None = None) -> np.ndarray:
     """The bytes in rows of 256, the last one padded with zeros.
 
@@ -114,8 +118,8 @@ def trained_network(labelled: DataFrame, identity: str, text: str = "text", labe
 
     Those with the smallest hashes of ``identity`` are taken, with up to
     ``per_text`` windows from all over each, so at most 400 KB a language reach
-    the driver. Rows without label or text are left out. Raises ValueError if
-    no row is left.
+    the driver. Rows without label or text are left out. Raises NoLabelledText
+    if no row is left.
     """
     usable = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()
                             & F.col(identity).isNotNull())
@@ -135,7 +139,7 @@ def trained_network(labelled: DataFrame, identity: str, text: str = "text", labe
 
     sample = sorted(picked.mapInArrow(cut, "id string, label string, data binary").collect())
     if not sample:
-        raise ValueError("no labelled text to learn languages from")
+        raise NoLabelledText("no labelled text to learn languages from")
     labels = sorted({r.label for r in sample})
     rows = [np.frombuffer(r.data, np.uint8).reshape(-1, LENGTH) for r in sample]
     targets = np.repeat([labels.index(r.label) for r in sample], [len(r) for r in rows])
@@ -144,13 +148,17 @@ def trained_network(labelled: DataFrame, identity: str, text: str = "text", labe
     return network
 
 
-def with_language(documents: DataFrame, network: ByteNetwork, identity: Column,
+def with_language(documents: DataFrame, network: ByteNetwork | None, identity: Column,
                   text: str = "text") -> DataFrame:
     """``identity`` with ``lang_pred`` and ``score`` for every row.
 
     All windows of the whole text count. A text that is NULL or has no letter
-    is ``und`` with a score of 0.
+    is ``und`` with a score of 0, and so is every text without a network.
     """
+    if network is None:
+        return documents.select(identity.alias("id"), F.lit(UNDETERMINED).alias("lang_pred"),
+                                F.lit(0.0).alias("score"))
+
     def classified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t if ok else "" for t, ok in zip(

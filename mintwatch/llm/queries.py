@@ -87,10 +87,16 @@ def _remainder(doc_id: Column, parts: int) -> Column:
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document; a quarter of the labels is held out."""
+    """The language of every document; a quarter of the labels is held out.
+
+    Without any label to learn from, all are undetermined.
+    """
     documents = _table(spark, data_dir, "documents")
     held_out = F.coalesce(_remainder(F.col("doc_id"), 4) == 2, F.lit(False))
-    network = language.trained_network(documents.where(~held_out), "doc_id")
+    try:
+        network = language.trained_network(documents.where(~held_out), "doc_id")
+    except language.NoLabelledText:
+        network = None
     named = language.with_language(
         documents, network, F.struct("doc_id", held_out.alias("held_out")))
     return named.select("id.doc_id", "id.held_out", "lang_pred", "score")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mintwatch.llm import language, toxicity, vector_search
+from mintwatch.llm import language, queries, toxicity, vector_search
 
 
 def test_languages_of_held_out_texts(spark, data_root):
@@ -33,6 +33,15 @@ def test_texts_without_letters_have_no_language(spark):
         language.trained_network(docs.limit(0), "doc_id")
 
 
+def test_documents_without_any_label_are_undetermined(spark, tmp_path):
+    for name, rows in (("empty", []), ("unlabelled", [(1, "some text", None), (2, None, None)])):
+        spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(
+            str(tmp_path / name / "documents.parquet"))
+        got = queries.identify_languages(spark, str(tmp_path / name)).collect()
+        assert sorted((r.doc_id, r.lang_pred, r.score) for r in got) == [
+            (i, "und", 0.0) for i, _, _ in rows]
+
+
 def test_toxicity_of_held_out_texts(spark, data_root):
     docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.1", f"{t}.parquet"))
                     for t in ("documents", "labels"))
