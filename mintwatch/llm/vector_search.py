@@ -21,6 +21,8 @@ BRANCHES = 8
 LEAF = 48
 # Vectors of a leaf that meet its queries in one task.
 _BLOCK = 4096
+# Decimals up to which cosines count; those beyond are rounding errors.
+_DIGITS = 12
 
 
 class KMeansTree:
@@ -85,7 +87,9 @@ def _k_means(points: np.ndarray, rng: np.random.Generator) -> list:
 
 
 def _unit(points: np.ndarray) -> np.ndarray:
-    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
+    """The points' directions, rounded so that multiples of a vector are equal."""
+    return np.round(points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300),
+                    _DIGITS)
 
 
 def leaves_for_recall(tree: KMeansTree, sample: np.ndarray, k: int, recall: float,
@@ -105,7 +109,8 @@ def _matrix(column: Iterable) -> np.ndarray:
 
 
 def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """For each query its ``k`` nearest of a leaf's rows, by exact cosine."""
+    """For each query its ``k`` nearest of a leaf's rows, by exact cosine, ties to the
+    smaller id."""
     if queries.empty or rows.empty:
         return pd.DataFrame({"query": [], "found": [], "score": []})
     kept, vectors, ids = [], _matrix(rows["vector"]), rows["first_id"].to_numpy()
@@ -114,11 +119,15 @@ def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     for start in range(0, len(queries), 256):
         part = queries.iloc[start:start + 256]
         asked = _matrix(part["vector"])
-        top = np.argpartition(-(_unit(asked) @ unit.T), k - 1, axis=1)[:, :k]
+        near = np.round(_unit(asked) @ unit.T, _DIGITS)
+        at, tied = np.nonzero(near >= np.partition(near, -k, axis=1)[:, [-k]])
+        order = np.lexsort((ids[tied], -near[at, tied], at))
+        first = np.arange(len(at)) - np.searchsorted(at, at) < k
+        top = tied[order][first].reshape(-1, k)
         products = (vectors[top] * asked[:, None, :]).sum(axis=2)
         cosine = products / (lengths[top] * np.sqrt((asked ** 2).sum(axis=1))[:, None])
         kept.append(pd.DataFrame({"query": np.repeat(part["query"].to_numpy(), k),
-                                  "found": ids[top].ravel(), "score": cosine.ravel()}))
+                                  "found": ids[top].ravel(), "score": np.round(cosine.ravel(), _DIGITS)}))
     return pd.concat(kept)
 
 

@@ -116,6 +116,16 @@ def test_odd_vectors(spark):
     assert vector_search.nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_multiples_of_a_vector_tie_by_id(spark):
+    rows = [(i * 37 % 101, [float(i), 2.0 * i, 3.0 * i]) for i in range(1, 101)]
+    rows += [(i, [1.0, float(i), 0.0]) for i in range(200, 300)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = vector_search.nearest_vectors(vectors, vectors.where("vec_id IN (3, 90)")).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in got) == [
+        (q, n, i) for q, near in ((3, (1, 2, 4, 5, 6)), (90, (1, 2, 3, 4, 5)))
+        for n, i in enumerate(near, 1)]
+
+
 def test_many_equal_vectors(spark):
     rows = [(i, [1.0, 2.0]) for i in range(300)] + [(i, [float(i), 1.0]) for i in range(300, 400)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
