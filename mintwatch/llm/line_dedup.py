@@ -42,9 +42,10 @@ def without_boilerplate(pages: DataFrame, host: Column, text: Column, ratio: flo
     Returns ``row`` (the whole page), ``host``, ``text`` without those lines,
     ``n_lines`` and ``n_dropped``. Lines compare without outer white space;
     blank lines are left out and not counted. A line counts once per page and
-    is boilerplate only if ``least_pages`` pages have it, so that small sites
-    keep their text. A NULL host is a site of its own; a NULL or empty page
-    keeps its row with an empty text. Repeated rows count as pages.
+    is boilerplate only if ``least_pages`` pages have it, or all pages of a
+    smaller site; a site with a single page keeps its text. A NULL host is a
+    site of its own; a NULL or empty page keeps its row with an empty text.
+    Repeated rows count as pages.
 
     A line is counted by partial sums, and as each boilerplate line stands on
     a fixed share of a host's pages, a host has at most its mean number of
@@ -59,8 +60,10 @@ def without_boilerplate(pages: DataFrame, host: Column, text: Column, ratio: flo
     seen = (lined.select("site", F.explode(F.array_distinct(F.transform(
         "lines", lambda x: F.xxhash64(x)))).alias("line"))
         .groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= least_pages))
-    common = stored(seen.join(totals, "site").where(F.col("n") / F.col("pages") >= ratio)
+        .where("n > 1"))
+    common = stored(seen.join(totals, "site").where(
+        (F.col("n") / F.col("pages") >= ratio)
+        & (F.col("n") >= F.least(F.lit(least_pages), F.col("pages"))))
                     .groupBy("site").agg(F.collect_list("line").alias("common")),
                     "site-boilerplate")
     joined = lined.join(common, "site", "left").withColumn(

@@ -152,6 +152,16 @@ def test_lines_on_a_tenth_of_a_large_site_go(spark):
         i: f"body {i}" + "\nquoted" * (i % 12 == 0) for i in range(300)}
 
 
+def test_lines_on_all_pages_of_a_small_site_go(spark):
+    rows = [(i, f"http://site{n}.example/", f"menu\nbody {i}" + "\ntwice" * (i % 10 < 2 < n))
+            for n in (1, 2, 3) for i in range(10 * n, 11 * n)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, text string")
+    cleaned = line_dedup.without_boilerplate(pages, line_dedup.host_of(F.col("url")), F.col("text"))
+    assert {r.row.page_id: r.text for r in cleaned.collect()} == {
+        10: "menu\nbody 10", 20: "body 20", 21: "body 21",
+        30: "body 30\ntwice", 31: "body 31\ntwice", 32: "body 32"}
+
+
 def test_html_becomes_lines(spark):
     page = "<html><style>p{}</style><nav><ul><li>One</li><li>Two &amp; 3</li></ul></nav><b>x</b>y"
     text = spark.createDataFrame([(page,)], "h string").select(
