@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintwatch.llm import (decontamination, language, line_dedup, mixing, near_duplicates,
+from mintwatch.llm import (decontamination, language, line_dedup, mixing, near_duplicates, phrases,
                            repeated_spans, sharding, token_files, toxicity, vector_search)
 from mintwatch.session import scratch_path
 
@@ -131,3 +131,8 @@ def write_and_read_tokens(documents: DataFrame) -> DataFrame:
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document in the token files."""
     return write_and_read_tokens(_table(spark, data_dir, "documents"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases among those it has 100 times or more."""
+    return phrases.collocations(_table(spark, data_dir, "documents"), least=100, most=2000)
