@@ -1,7 +1,7 @@
 """Phrases whose words stand together more often than by chance.
 
-Frequent phrases are found as Toivonen does it. A sample of the documents
-proposes phrases. A pass over all documents then counts every phrase whose two
+Frequent phrases are found as Toivonen does it. A sample of short stretches from
+all documents proposes phrases. A pass over all documents then counts every phrase whose two
 shorter parts, without its last and without its first word, are proposed: these
 are the proposed phrases and their negative border. If a phrase of the border
 turns out to be frequent, it joins the proposed ones, and another pass counts
@@ -26,6 +26,8 @@ LONGEST = 5
 # Proposed phrases are kept as bits by their hashes. Phrases that share a bit are counted too.
 _BITS = 26
 _BYTES = 3_000_000
+# One of so many stretches is in the sample; they are cut after so many words at most.
+_SAMPLED, _STRETCH = 8, 64
 _BREAKS, _SPACE = r"[.,;:!?\n\v\f\r]+", r"[ \t]+"
 _COUNTS = "lang string, phrase string, n_words int, hash long, times long"
 
@@ -53,8 +55,8 @@ def _counted(texts: pa.Array, langs: pa.Array, proposed: np.ndarray | None,
              before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Phrases of the texts with their numbers, those of each length together.
 
-    Without ``proposed`` all phrases count, with it those whose parts are in
-    it, and with ``before`` only if the parts weren't both in that.
+    Without ``proposed`` all phrases of the sample count, with it those whose
+    parts are in it, and with ``before`` only if the parts weren't both in that.
     """
     split = pc.split_pattern_regex(
         pc.replace_substring_regex(pc.ascii_lower(texts), _BREAKS, " \n "), _SPACE)
@@ -68,6 +70,12 @@ def _counted(texts: pa.Array, langs: pa.Array, proposed: np.ndarray | None,
     names, lang, seeds = _hashed(langs)
     # A language may have the name of a word, so its hash is mixed once more.
     hashes = _mixed(words + _mixed(seeds)[owner])
+    if proposed is None:
+        stretch = _mixed(stretch.astype(np.uint64) * np.uint64(1 << 32)
+                         + np.arange(len(codes), dtype=np.uint64) // np.uint64(_STRETCH))
+        drawn = stretch % np.uint64(_SAMPLED) == 0
+        stretch, owner, codes, words, hashes = (
+            a[drawn] for a in (stretch, owner, codes, words, hashes))
     for n in range(1, LONGEST + 1):
         whole = np.flatnonzero(stretch[:len(codes) - n + 1] == stretch[n - 1:])
         if n > 1:
@@ -123,8 +131,8 @@ def _bits(phrases: DataFrame) -> np.ndarray:
     return bits
 
 
-def frequent_phrases(documents: DataFrame, least: int, text: str = "text", lang: str = "lang",
-                     fraction: float = 0.1) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(documents: DataFrame, least: int, text: str = "text", lang: str = "lang"
+                     ) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to five words that a language has ``least`` times or more.
 
     Returns ``lang, phrase, n_words, times``, and ``lang, n`` with the number of
@@ -136,8 +144,8 @@ def frequent_phrases(documents: DataFrame, least: int, text: str = "text", lang:
     rows = documents.select(F.coalesce(text, F.lit("")).alias("text"),
                             F.coalesce(lang, F.lit("und")).alias("lang"))
     # Phrases that are just frequent are likely to have this many occurrences in the sample.
-    enough = max(2, int(0.4 * fraction * least))
-    proposed = _bits(_count(rows.sample(fraction, seed=1)).where(F.col("times") >= enough))
+    enough = max(2, least // (3 * _SAMPLED))
+    proposed = _bits(_count(rows).where(F.col("times") >= enough))
     before, found, totals = None, None, None
     while True:
         counts = _count(rows, proposed, before)
