@@ -1,17 +1,18 @@
 """Phrases whose words stand together more often than by chance.
 
 Frequent phrases are found as Toivonen does it. A sample of short stretches from
-all documents proposes phrases. A pass over all documents then counts every phrase whose two
-shorter parts, without its last and without its first word, are proposed: these
-are the proposed phrases and their negative border. If a phrase of the border
-turns out to be frequent, it joins the proposed ones, and another pass counts
-what they make countable, until nothing new is frequent. The sample decides how
-many passes there are, never what is found.
+all documents proposes phrases. A pass over all texts then counts every phrase
+whose two shorter parts, without its last and without its first word, are
+proposed: these are the proposed phrases and their negative border. A phrase of
+the border that turns out to be frequent may have frequent phrases around it that
+were not counted, so the last pass, which reads the words of the frequent phrases,
+counts all that contain such a one. The sample decides what is counted when,
+never what is found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,6 @@ _BYTES = 3_000_000
 # One of so many stretches is in the sample; they are cut after so many words at most.
 _SAMPLED, _STRETCH = 8, 64
 _BREAKS, _SPACE = r"[.,;:!?\n\v\f\r]+", r"[ \t]+"
-_COUNTS = "lang string, phrase string, n_words int, hash long, times long"
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -51,62 +51,94 @@ def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
-def _counted(texts: pa.Array, langs: pa.Array, proposed: np.ndarray | None,
-             before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Phrases of the texts with their numbers, those of each length together.
-
-    Without ``proposed`` all phrases of the sample count, with it those whose
-    parts are in it, and with ``before`` only if the parts weren't both in that.
-    """
-    split = pc.split_pattern_regex(
-        pc.replace_substring_regex(pc.ascii_lower(texts), _BREAKS, " \n "), _SPACE)
-    pieces = split.flatten()
-    owner = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
-    breaks = pc.equal(pieces, "\n").to_numpy(zero_copy_only=False)
-    filled = pc.not_equal(pieces, "").to_numpy(zero_copy_only=False) & ~breaks
-    stretch = (np.cumsum(breaks) + owner)[filled]
-    owner = owner[filled]
-    dictionary, codes, words = _hashed(pieces.filter(pa.array(filled)))
-    names, lang, seeds = _hashed(langs)
-    # A language may have the name of a word, so its hash is mixed once more.
-    hashes = _mixed(words + _mixed(seeds)[owner])
-    if proposed is None:
-        stretch = _mixed(stretch.astype(np.uint64) * np.uint64(1 << 32)
-                         + np.arange(len(codes), dtype=np.uint64) // np.uint64(_STRETCH))
+class _Text:
+    """The words of some texts, in stretches without punctuation or line breaks."""
+
+    def __init__(self, texts: pa.Array, langs: pa.Array):
+        split = pc.split_pattern_regex(
+            pc.replace_substring_regex(pc.ascii_lower(texts), _BREAKS, " \n "), _SPACE)
+        pieces = split.flatten()
+        owner = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
+        breaks = pc.equal(pieces, "\n").to_numpy(zero_copy_only=False)
+        filled = pc.not_equal(pieces, "").to_numpy(zero_copy_only=False) & ~breaks
+        self.stretch = (np.cumsum(breaks) + owner)[filled]
+        self.dictionary, self.codes, self.words = _hashed(pieces.filter(pa.array(filled)))
+        self.names, lang, seeds = _hashed(langs)
+        self.lang = lang[owner[filled]]
+        # A language may have the name of a word, so its hash is mixed once more.
+        self.hashes = _mixed(self.words + _mixed(seeds)[owner[filled]])
+
+    def draw_sample(self) -> None:
+        stretch = _mixed(self.stretch.astype(np.uint64) * np.uint64(1 << 32)
+                         + np.arange(len(self.codes), dtype=np.uint64) // np.uint64(_STRETCH))
         drawn = stretch % np.uint64(_SAMPLED) == 0
-        stretch, owner, codes, words, hashes = (
-            a[drawn] for a in (stretch, owner, codes, words, hashes))
-    for n in range(1, LONGEST + 1):
-        whole = np.flatnonzero(stretch[:len(codes) - n + 1] == stretch[n - 1:])
-        if n > 1:
+        self.stretch, self.words, self.codes, self.hashes = (
+            a[drawn] for a in (stretch, self.words, self.codes, self.hashes))
+
+    def phrases(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length, where phrases start and the hash of each start's phrase."""
+        hashes = self.hashes
+        yield 1, np.arange(len(hashes)), hashes
+        for n in range(2, LONGEST + 1):
+            starts = np.flatnonzero(self.stretch[:len(hashes) - n + 1] == self.stretch[n - 1:])
             longer = np.zeros_like(hashes)
-            longer[whole] = _mixed(hashes[whole] * np.uint64(0xD6E8FEB86659FD93)
-                                   + words[whole + n - 1])
-            if proposed is not None:
-                first, rest = hashes[whole], hashes[whole + 1]
-                kept = _marked(proposed, first) & _marked(proposed, rest)
-                if before is not None:
-                    kept &= ~(_marked(before, first) & _marked(before, rest))
-                whole = whole[kept]
+            longer[starts] = _mixed(hashes[starts] * np.uint64(0xD6E8FEB86659FD93)
+                                    + self.words[starts + n - 1])
             hashes = longer
-        elif before is not None:
-            continue
-        found, at, times = np.unique(hashes[whole], return_index=True, return_counts=True)
-        at = whole[at]
-        parts = [dictionary.take(pa.array(codes[at + i])) for i in range(n)]
+            yield n, starts, hashes
+
+
+def _hash_counts(text: _Text, proposed: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Numbers of all phrases of the sample, or of those with proposed parts in all texts."""
+    if proposed is None:
+        text.draw_sample()
+    shorter = None
+    for _, starts, hashes in text.phrases():
+        if proposed is not None:
+            if shorter is not None:
+                starts = starts[shorter[starts] & shorter[starts + 1]]
+            shorter = _marked(proposed, hashes)
+        found, times = np.unique(hashes[starts], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)],
+                                         ["hash", "times"])
+
+
+def _named_counts(text: _Text, proposed: np.ndarray, frequent: np.ndarray
+                  ) -> Iterator[pa.RecordBatch]:
+    """Numbers of frequent phrases and of those that were not counted before, with their words.
+
+    A row for the empty phrase holds the number of all words.
+    """
+    kinds, times = np.unique(text.lang, return_counts=True)
+    yield pa.RecordBatch.from_arrays(
+        [text.names.take(pa.array(kinds)), pa.array([""] * len(kinds), pa.string()),
+         pa.array(np.zeros(len(kinds), np.int32)), pa.array(times)], _NAMED)
+    likely = counted = None
+    for n, starts, hashes in text.phrases():
+        wanted = _marked(frequent, hashes)
+        if likely is not None:
+            missed = np.zeros(len(hashes), bool)
+            missed[starts] = (likely[starts] & likely[starts + 1]
+                              & ~(counted[starts] & counted[starts + 1]))
+            wanted |= missed
+        likely, counted = wanted, _marked(proposed, hashes)
+        starts = starts[wanted[starts]]
+        _, at, times = np.unique(hashes[starts], return_index=True, return_counts=True)
+        at = starts[at]
+        parts = [text.dictionary.take(pa.array(text.codes[at + i])) for i in range(n)]
         yield pa.RecordBatch.from_arrays(
-            [names.take(pa.array(lang[owner[at]])), pc.binary_join_element_wise(*parts, " "),
-             pa.array(np.full(len(at), n, np.int32)), pa.array(found.view(np.int64)),
-             pa.array(times)], ["lang", "phrase", "n_words", "hash", "times"])
+            [text.names.take(pa.array(text.lang[at])), pc.binary_join_element_wise(*parts, " "),
+             pa.array(np.full(len(at), n, np.int32)), pa.array(times)], _NAMED)
+
+
+_NAMED = ["lang", "phrase", "n_words", "times"]
 
 
-def _count(documents: DataFrame, proposed: np.ndarray | None = None,
-           before: np.ndarray | None = None) -> DataFrame:
-    """How often all documents together have each phrase that is to be counted."""
-    context = documents.sparkSession.sparkContext
-    shared = context.broadcast((proposed, before))
+def _count(documents: DataFrame, counter: Callable, *bits: np.ndarray | None) -> DataFrame:
+    """Adds up what ``counter`` finds in all documents, some megabytes of text at a time."""
+    shared = documents.sparkSession.sparkContext.broadcast(bits)
 
-    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy())
             begin = 0
@@ -114,11 +146,13 @@ def _count(documents: DataFrame, proposed: np.ndarray | None = None,
                 reach = (ends[begin - 1] if begin else 0) + _BYTES
                 end = max(begin + 1, int(np.searchsorted(ends, reach, "right")))
                 part = batch.slice(begin, end - begin)
-                yield from _counted(part.column("text"), part.column("lang"), *shared.value)
+                yield from counter(_Text(part.column("text"), part.column("lang")), *shared.value)
                 begin = end
 
-    return documents.mapInArrow(phrases, _COUNTS).groupBy(
-        "lang", "phrase", "n_words", "hash").agg(F.sum("times").alias("times"))
+    named = counter is _named_counts
+    kind = "lang string, phrase string, n_words int, times long" if named else "hash long, times long"
+    return documents.mapInArrow(counted, kind).groupBy(*(_NAMED[:3] if named else ["hash"])).agg(
+        F.sum("times").alias("times"))
 
 
 def _bits(phrases: DataFrame) -> np.ndarray:
@@ -145,22 +179,12 @@ def frequent_phrases(documents: DataFrame, least: int, text: str = "text", lang:
                             F.coalesce(lang, F.lit("und")).alias("lang"))
     # Phrases that are just frequent are likely to have this many occurrences in the sample.
     enough = max(2, least // (3 * _SAMPLED))
-    proposed = _bits(_count(rows).where(F.col("times") >= enough))
-    before, found, totals = None, None, None
-    while True:
-        counts = _count(rows, proposed, before)
-        if before is None:
-            counts = stored(counts.where((F.col("times") >= least) | (F.col("n_words") == 1)),
-                            "phrase-counts")
-            totals = counts.where("n_words = 1").groupBy("lang").agg(F.sum("times").alias("n"))
-        frequent = counts.where(F.col("times") >= least)
-        if before is not None:
-            frequent = stored(frequent, "phrase-counts")
-        found = frequent if found is None else found.unionByName(frequent)
-        grown = proposed | _bits(frequent.where(F.col("n_words") < LONGEST))
-        if (grown == proposed).all():
-            return found.drop("hash"), totals
-        before, proposed = proposed, grown
+    proposed = _bits(_count(rows, _hash_counts, None).where(F.col("times") >= enough))
+    frequent = _bits(_count(rows, _hash_counts, proposed).where(F.col("times") >= least))
+    counts = stored(_count(rows, _named_counts, proposed, frequent).where(
+        (F.col("times") >= least) | (F.col("n_words") == 0)), "phrase-counts")
+    return (counts.where("n_words > 0"),
+            counts.where("n_words = 0").select("lang", F.col("times").alias("n")))
 
 
 def collocations(documents: DataFrame, least: int, most: int, text: str = "text",
