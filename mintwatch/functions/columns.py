@@ -102,7 +102,8 @@ def utc_hour_of_epoch(seconds: Column) -> Column:
     return F.timestamp_seconds(F.floor(seconds / F.lit(3600)) * F.lit(3600))
 
 
-_ZONE_SUFFIX = r"(?i)(z|[+-]\d{2}(:?\d{2})?)$"
+# A zone stands after a time; in a date alone, the last part looks like one.
+_ZONE_SUFFIX = r"(?i)\d[t ]\d.*(z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def iso_instant(text: Column) -> Column:

@@ -1,12 +1,11 @@
-"""Incremental ingest jobs: merge one landing of API responses into the
-stored tables, and the run that chains all of them.
-
-Each job reads the current state from ``data_dir`` (or from the output of
-the previous step), writes complete new versions or appended batches under
-``out_dir``, and returns its main result read back from what it wrote, so
-lineage is cut and a restarted job simply rewrites the same folders.
-Replaying a landing changes nothing, because every merge recognises the
-records it has already applied.
+"""Incremental ingest jobs: merge landings of API responses into the stored
+tables, and the runs that chain all of them.
+
+Each job reads the tables of a ``State``, appends its new rows to it by day (the
+catalog, which also changes stored rows, gets a new version) and writes rejects
+to a folder. Replaying a landing changes nothing, because every merge recognises
+the records it has already applied. ``continue_populate`` commits what a run did
+and starts the next one from there.
 """
 
 from __future__ import annotations
@@ -20,30 +19,12 @@ from pyspark.sql import functions as F
 from mintwatch.functions.columns import utc_day, utc_day_of_epoch
 from mintwatch.operators import merge, refresh
 from mintwatch.schemas import TABLES, column_names
-from mintwatch.session import AS_OF, scratch_path
+from mintwatch.session import AS_OF, scratch_path, stored
 from mintwatch.sources import landing
+from mintwatch.sources.files import file_stream, run_available
+from mintwatch.sources.state import (SALE_SIGHTINGS, USED_RESPONSES, State, row_counts)
 from mintwatch.sources.tables import read_table, table_path, write_table
 
-ALL_TABLES = ["nfts", "discord", "discord_nfts", "discord_stats", "twitter", "twitter_nfts",
-              "twitter_stats", "nft_market", "nft_activity"]
-
-
-class State:
-    """Where each stored table currently lives; steps move tables to new roots."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.roots = {name: data_dir for name in ALL_TABLES + ["api_responses"]}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.roots[name], name)
-
-    def put(self, name: str, df: DataFrame, root: str, partition_by=None) -> DataFrame:
-        write_table(df, root, name, partition_by)
-        self.roots[name] = root
-        return self[name]
-
-
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return out_dir or scratch_path(spark, label)
 
@@ -71,7 +52,7 @@ def ingest_catalog(state: State, raw: DataFrame, root: str,
             F.lit(None).cast("bigint").alias("precedence"))
         bad = r if bad is None else bad.unionByName(r)
     write_table(bad.unionByName(refused), root, "catalog_rejects")
-    return state.put("nfts", merge.merge_catalog(batch, nfts, as_of), root)
+    return state.put("nfts", merge.merge_catalog(batch, nfts, as_of))
 
 
 def _persist(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
@@ -83,16 +64,11 @@ def _persist(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFr
 def ingest_discord(state: State, raw: DataFrame, root: str, as_of: _dt.datetime = AS_OF,
                    hours: float = 3) -> DataFrame:
     """Merge invite responses: accounts, links, snapshots, flags and the next plan."""
-    spark = state.spark
-    accounts = state["discord"]
-    new = _persist(spark, merge.register_discord_accounts(raw, accounts), root, "new_discord")
-    state.put("discord", accounts.unionByName(new), root)
-    state.put("discord_nfts", state["discord_nfts"].unionByName(
-        new.select("discord_id", "nft_symbol")), root)
+    new = state.append("discord", merge.register_discord_accounts(raw, state["discord"]))
+    state.append("discord_nfts", new.select("discord_id", "nft_symbol"))
     rows, rej = merge.discord_snapshots(raw, state["discord"])
-    rows = _persist(spark, rows, root, "new_discord_stats")
-    state.put("discord_stats", state["discord_stats"].unionByName(
-        merge.not_stored(rows, state["discord_stats"], "discord_id")), root)
+    state.append("discord_stats", merge.not_stored(rows, state["discord_stats"], "discord_id"),
+                 utc_day(F.col("created_at")))
     fails = merge.discord_failures(raw, state["discord"])
     write_table(fails.unionByName(rej.select("nft_symbol", "reason", "run_id", "request_seq")),
                 root, "discord_rejects")
@@ -101,44 +77,39 @@ def ingest_discord(state: State, raw: DataFrame, root: str, as_of: _dt.datetime
     catalog = (state["nfts"].drop("discord_invalid")
                .join(flags.select("nft_id", F.col("discord_invalid")).dropDuplicates(["nft_id"]),
                      "nft_id", "left").select(*cols))
-    state.put("nfts", catalog, root)
-    plan = refresh.plan_discord_refresh(state["nfts"], state["discord_stats"], as_of, hours)
-    write_table(plan, root, "discord_refresh")
+    state.put("nfts", catalog)
+    recent = state.since("discord_stats", as_of - _dt.timedelta(hours=hours))
+    write_table(refresh.plan_discord_refresh(state["nfts"], recent, as_of, hours), root,
+                "discord_refresh")
     return rows
 
 
 def ingest_twitter(state: State, raw: DataFrame, root: str, as_of: _dt.datetime = AS_OF,
                    hours: float = 3) -> DataFrame:
     """Merge profile responses: accounts, links, follower snapshots and the next plan."""
-    spark = state.spark
-    accounts = state["twitter"]
-    new = _persist(spark, merge.register_twitter_accounts(spark, raw, accounts), root,
-                   "new_twitter")
-    state.put("twitter", accounts.unionByName(new), root)
-    state.put("twitter_nfts", state["twitter_nfts"].unionByName(
-        new.select("twitter_id", "nft_symbol")), root)
+    new = state.append("twitter", merge.register_twitter_accounts(state.spark, raw,
+                                                                  state["twitter"]))
+    state.append("twitter_nfts", new.select("twitter_id", "nft_symbol"))
     rows, rej = merge.twitter_snapshots(raw, state["twitter_nfts"])
-    rows = _persist(spark, rows, root, "new_twitter_stats")
-    state.put("twitter_stats", state["twitter_stats"].unionByName(
-        merge.not_stored(rows, state["twitter_stats"], "twitter_id")), root)
+    state.append("twitter_stats", merge.not_stored(rows, state["twitter_stats"], "twitter_id"),
+                 utc_day(F.col("created_at")))
     bad = _rejects(landing.responses(raw, "twitter"), "twitter").select(
         "run_id", "request_seq", F.col("request_key").alias("nft_symbol"), "reason")
     write_table(bad.unionByName(rej), root, "twitter_rejects")
-    plan = refresh.plan_twitter_refresh(state["nfts"], state["twitter"], state["twitter_stats"],
-                                        as_of, hours)
-    write_table(plan, root, "twitter_refresh")
+    recent = state.since("twitter_stats", as_of - _dt.timedelta(hours=hours))
+    write_table(refresh.plan_twitter_refresh(state["nfts"], state["twitter"], recent, as_of, hours),
+                root, "twitter_refresh")
     return rows
 
 
 def ingest_market(state: State, raw: DataFrame, root: str) -> DataFrame:
-    """Market snapshot rows of the landing, appended to the series by day."""
+    """Market snapshot rows of the landing; those the series lacks are appended to it by day."""
     rows, rej = merge.market_snapshot_rows(landing.responses(raw, "market"), state["nfts"])
     write_table(rej, root, "market_rejects")
-    path = table_path(root, "new_nft_market")
-    rows.withColumn("day", utc_day(F.col("created_at"))).write.mode("overwrite") \
-        .partitionBy("day").parquet(path)
-    added = state.spark.read.schema(TABLES["nft_market"]).parquet(path)
-    return added.select(*column_names("nft_market"))
+    rows = rows.select(*column_names("nft_market"))
+    state.append("nft_market", merge.not_stored(rows, state["nft_market"], "nft_symbol"),
+                 utc_day(F.col("created_at")))
+    return rows
 
 
 def ingest_activity(state: State, raw: DataFrame, root: str,
@@ -149,95 +120,143 @@ def ingest_activity(state: State, raw: DataFrame, root: str,
     sightings and folded into ``updated_at`` on read, never by rewriting
     the log.
     """
-    spark = state.spark
     log = state["nft_activity"]
-    classified = _persist(spark, merge.classify_sales(merge.landed_sales(raw), log,
-                                                      state["nfts"]), root, "sale_outcomes")
+    classified = _persist(state.spark, merge.classify_sales(merge.landed_sales(raw), log,
+                                                            state["nfts"]), root, "sale_outcomes")
     new_rows, resighted = merge.merge_sales(classified, log, as_of)
-    new_path = table_path(root, "new_nft_activity")
-    new_rows.withColumn("day", utc_day_of_epoch(F.col("blocktime"))).write.mode("overwrite") \
-        .partitionBy("day").parquet(new_path)
-    new_rows = spark.read.schema(TABLES["nft_activity"]).parquet(new_path).select(
-        *merge.LOG_COLUMNS)
-    sightings = _persist(spark, resighted, root, "activity_sightings")
+    state.append("nft_activity", new_rows, utc_day_of_epoch(F.col("blocktime")))
+    state.append(SALE_SIGHTINGS, resighted)
     write_table(classified.where(F.col("outcome").isin("rejected", "conflict")).select(
         "run_id", "request_seq", "position", "signature", "nft_symbol",
         F.col("outcome").alias("reason")), root, "activity_rejects")
-    return merge.apply_sightings(log.unionByName(new_rows), sightings)
+    return sales_log(state)
+
+
+def sales_log(state: State) -> DataFrame:
+    """The sales log with the last sighting of each sale in ``updated_at``."""
+    return merge.apply_sightings(state["nft_activity"], state[SALE_SIGHTINGS])
 
 
 def ingest_catalog_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        as_of: _dt.datetime = AS_OF) -> DataFrame:
-    state = State(spark, data_dir)
-    return ingest_catalog(state, state["api_responses"], _out(spark, out_dir, "ingest-catalog"),
+    root = _out(spark, out_dir, "ingest-catalog")
+    state = State(spark, data_dir, os.path.join(root, "tables"))
+    return ingest_catalog(state, state["api_responses"], root,
                           as_of)
 
 
 def ingest_discord_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        as_of: _dt.datetime = AS_OF) -> DataFrame:
-    state = State(spark, data_dir)
-    return ingest_discord(state, state["api_responses"], _out(spark, out_dir, "ingest-discord"),
+    root = _out(spark, out_dir, "ingest-discord")
+    state = State(spark, data_dir, os.path.join(root, "tables"))
+    return ingest_discord(state, state["api_responses"], root,
                           as_of)
 
 
 def ingest_twitter_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        as_of: _dt.datetime = AS_OF) -> DataFrame:
-    state = State(spark, data_dir)
-    return ingest_twitter(state, state["api_responses"], _out(spark, out_dir, "ingest-twitter"),
+    root = _out(spark, out_dir, "ingest-twitter")
+    state = State(spark, data_dir, os.path.join(root, "tables"))
+    return ingest_twitter(state, state["api_responses"], root,
                           as_of)
 
 
 def ingest_market_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
                       ) -> DataFrame:
-    state = State(spark, data_dir)
-    return ingest_market(state, state["api_responses"], _out(spark, out_dir, "ingest-market"))
+    root = _out(spark, out_dir, "ingest-market")
+    state = State(spark, data_dir, os.path.join(root, "tables"))
+    return ingest_market(state, state["api_responses"], root)
 
 
 def ingest_activity_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         as_of: _dt.datetime = AS_OF) -> DataFrame:
-    state = State(spark, data_dir)
-    return ingest_activity(state, state["api_responses"],
-                           _out(spark, out_dir, "ingest-activity"), as_of)
+    root = _out(spark, out_dir, "ingest-activity")
+    state = State(spark, data_dir, os.path.join(root, "tables"))
+    return ingest_activity(state, state["api_responses"], root, as_of)
 
 
 MODES = ("drops", "launchpad", "collections", "discord", "twitter", "market", "activity")
 
 
-def populate_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                 modes: tuple[str, ...] = MODES, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """Run the selected ingest modes in fixed order against one stored state.
+def run_modes(state: State, raw: DataFrame, root: str, modes: tuple[str, ...] = MODES,
+              as_of: _dt.datetime = AS_OF) -> None:
+    """Run the selected ingest modes over one landing, each on what the earlier ones stored.
 
-    Catalog modes run in the order drops, launchpad, collections (each one
-    restricted to its feed), then Discord, Twitter, market and activity;
-    each step sees the tables the previous steps wrote. Returns the row
-    count of every table in the final state.
+    Catalog modes come first, in the order drops, launchpad, collections, then
+    Discord, Twitter, market and activity.
     """
-    root = _out(spark, out_dir, "populate")
-    state = State(spark, data_dir)
-    raw = state["api_responses"]
-    selected = [m for m in MODES if m in modes]
-    catalog_feeds = [m for m in selected if m in ("drops", "launchpad", "collections")]
+    catalog_feeds = [m for m in ("drops", "launchpad", "collections") if m in modes]
     if catalog_feeds:
         ingest_catalog(state, raw.where(F.col("feed").isin(catalog_feeds)),
                        os.path.join(root, "catalog"), as_of)
-    if "discord" in selected:
+    if "discord" in modes:
         ingest_discord(state, raw, os.path.join(root, "discord"), as_of)
-    if "twitter" in selected:
+    if "twitter" in modes:
         ingest_twitter(state, raw, os.path.join(root, "twitter"), as_of)
-    if "market" in selected:
-        added = ingest_market(state, raw, os.path.join(root, "market"))
-        state.put("nft_market", state["nft_market"].unionByName(
-            merge.not_stored(added, state["nft_market"], "nft_symbol")),
-                  os.path.join(root, "market_series"))
-    if "activity" in selected:
-        log = ingest_activity(state, raw, os.path.join(root, "activity"), as_of)
-        state.put("nft_activity", log, os.path.join(root, "activity_log"))
-    out = None
-    for name in ALL_TABLES:
-        part = state[name].agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.lit(state.roots[name]).alias("location"), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+    if "market" in modes:
+        ingest_market(state, raw, os.path.join(root, "market"))
+    if "activity" in modes:
+        ingest_activity(state, raw, os.path.join(root, "activity"), as_of)
+
+
+def populate_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 modes: tuple[str, ...] = MODES, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Run the selected ingest modes in fixed order over the whole landing, once.
+
+    Returns the row count of every table afterwards.
+    """
+    root = _out(spark, out_dir, "populate")
+    state = State(spark, data_dir, os.path.join(root, "tables"))
+    run_modes(state, state["api_responses"], root, modes, as_of)
+    return row_counts(state)
+
+
+def add_landing(state: State, raw: DataFrame, modes: tuple[str, ...] = MODES,
+                as_of: _dt.datetime = AS_OF, batches: dict[str, int] | None = None) -> bool:
+    """Merge one landing into the committed tables and commit the result.
+
+    Responses that an earlier landing had are left out, so a replay commits
+    nothing, except the number of a stream's batch. All pages of one request
+    must land together. Returns whether there was anything new.
+    """
+    used = state[USED_RESPONSES]
+    feeds_of = {"collections", "launchpad", "drops", "market", "discord", "twitter", "activity"}
+    fresh = stored(raw.where(F.col("feed").isin(sorted(feeds_of & set(modes))))
+                   .join(used, landing.RESPONSE_KEY, "left_anti"), "landing")
+    anything = not fresh.isEmpty()
+    if anything:
+        run_modes(state, fresh, os.path.join(state.store, "rejects", f"{state.version + 1:012d}"),
+                  modes, as_of)
+        state.append(USED_RESPONSES, fresh.select(*landing.RESPONSE_KEY).distinct())
+    if anything or batches:
+        state.commit(batches)
+    return anything
+
+
+def continue_populate(spark: SparkSession, data_dir: str, store: str | None = None,
+                      modes: tuple[str, ...] = MODES, as_of: _dt.datetime = AS_OF,
+                      files_at_once: int | None = None) -> DataFrame:
+    """Merge all landed files that no earlier call has seen into the tables in ``store``.
+
+    The landing is read as a stream of files. Each micro-batch is one run: it
+    starts from the last commit, appends its rows and commits them together with
+    its number, so a batch that is repeated after a stop is skipped or done
+    anew, never doubled. The first run starts from the tables in ``data_dir``.
+    ``modes`` restricts a stream to some feeds. Returns the row count of every
+    table afterwards.
+    """
+    store = store or scratch_path(spark, "populated")
+    stream = "landing-" + "-".join(m for m in MODES if m in modes)
+
+    def merge_batch(batch: DataFrame, number: int) -> None:
+        state = State.last_committed(spark, data_dir, store)
+        if state.batches.get(stream, -1) < number:
+            add_landing(state, batch, modes, as_of, {stream: number})
+
+    landed = file_stream(spark, data_dir, "api_responses", files_at_once)
+    run_available(landed.writeStream.foreachBatch(merge_batch),
+                  os.path.join(store, "_checkpoints", stream))
+    return row_counts(State.last_committed(spark, data_dir, store))
 
 
 def _fact_day(name: str) -> F.Column:

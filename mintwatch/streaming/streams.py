@@ -11,102 +11,79 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from mintwatch.functions.columns import empty_to_null, utc_day
+from mintwatch.functions.columns import empty_to_null
 from mintwatch.operators import merge, sales
 from mintwatch.schemas import TABLES, column_names
 from mintwatch.session import scratch_path
 from mintwatch.sources import landing
+from mintwatch.sources.files import exists, file_stream, run_available
 from mintwatch.sources.tables import read_table
 
 MARKET_COLUMNS = column_names("nft_market")
 
 
-def file_stream(spark: SparkSession, data_dir: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the files of one stored table, read with its schema.
-
-    A table stored as a folder is streamed as that folder; a table stored
-    as one file is picked out of its parent folder by name.
-    """
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = os.path.join(data_dir, f"{name}.parquet")
-    if _is_dir(spark, folder):
-        return reader.parquet(folder)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
-def _run(query_builder, checkpoint: str) -> None:
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
-
-
 def _batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 # ---- market snapshots -------------------------------------------------------------------------
 
 def market_snapshot_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None
                            ) -> DataFrame:
     """Append market snapshots as landed files arrive; final view equals the batch job.
 
-    Each micro-batch keeps the earliest copy of each response, skips
-    responses already appended by earlier batches (unless this copy is
-    earlier), and appends rows partitioned by day. The view keeps the
-    earliest copy per response.
+    Each micro-batch notes the responses that it has, usable or not, and
+    appends the rows of the usable ones. A response that an earlier batch had
+    is skipped unless this copy was fetched earlier. The view keeps the rows of
+    each response's earliest copy, so a good copy doesn't replace an earlier
+    failed one.
     """
     root = out_dir or scratch_path(spark, "market-stream")
-    sink = os.path.join(root, "rows")
-    rejects = os.path.join(root, "rejects")
+    sink, rejects = os.path.join(root, "rows"), os.path.join(root, "rejects")
+    seen_path = os.path.join(root, "responses")
     nfts = read_table(spark, data_dir, "nfts")
     stream = file_stream(spark, data_dir, "api_responses").where(F.col("feed") == "market")
     # Declared, since a batch that died while writing leaves a folder without files.
-    stored_rows = StructType([*TABLES["nft_market"].fields, StructField("run_id", LongType()),
-                              StructField("batch_id", LongType())])
+    stored_rows = StructType([*TABLES["nft_market"].fields, StructField("run_id", LongType())])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        resp = landing.responses(batch, "market")
-        if _exists(spark, sink):
-            seen = (spark.read.schema(stored_rows).parquet(sink).where(F.col("batch_id") != batch_id)
-                    .groupBy("run_id", "ingest_seq").agg(F.min("created_at").alias("_seen")))
-            resp = (resp.join(seen.withColumnRenamed("ingest_seq", "request_seq"),
-                              ["run_id", "request_seq"], "left")
-                    .where(F.col("_seen").isNull() | (F.col("fetched_at") < F.col("_seen")))
-                    .drop("_seen"))
+        resp = _not_seen(spark, landing.responses(batch, "market"), seen_path, batch_id)
         rows, rej = merge.market_snapshot_rows(resp, nfts)
-        out = rows.withColumn("day", utc_day(F.col("created_at")))
-        out.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+        rows.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
         rej.write.mode("overwrite").parquet(_batch_path(rejects, batch_id))
 
-    _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "_checkpoint"))
-    if not _exists(spark, sink):
+    run_available(stream.writeStream.foreachBatch(apply), os.path.join(root, "_checkpoint"))
+    if not exists(spark, sink):
         return spark.createDataFrame([], TABLES["nft_market"])
-    written = spark.read.schema(stored_rows).parquet(sink)
-    w = Window.partitionBy("run_id", "ingest_seq").orderBy(F.col("created_at").asc())
-    return (written.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select(*MARKET_COLUMNS))
+    earliest = _earliest(spark, seen_path).select(
+        "run_id", F.col("request_seq").alias("ingest_seq"), F.col("fetched_at").alias("created_at"))
+    return spark.read.schema(stored_rows).parquet(sink).join(
+        earliest, ["run_id", "ingest_seq", "created_at"]).select(*MARKET_COLUMNS)
+
+
+_SEEN = "run_id long, request_seq long, fetched_at timestamp, batch_id long"
+
+
+def _earliest(spark: SparkSession, seen_path: str, other_than: int = -1) -> DataFrame:
+    """When each response was first fetched, by the batches other than one."""
+    return (spark.read.schema(_SEEN).parquet(seen_path).where(F.col("batch_id") != other_than)
+            .groupBy("run_id", "request_seq").agg(F.min("fetched_at").alias("fetched_at")))
+
+
+def _not_seen(spark: SparkSession, resp: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """The responses that no other batch had as early, which are noted for this batch."""
+    if exists(spark, seen_path):
+        seen = _earliest(spark, seen_path, batch_id).withColumnRenamed("fetched_at", "_seen")
+        resp = (resp.join(seen, ["run_id", "request_seq"], "left")
+                .where(F.col("_seen").isNull() | (F.col("fetched_at") < F.col("_seen")))
+                .drop("_seen"))
+    resp.select("run_id", "request_seq", "fetched_at").write.mode("overwrite").parquet(
+        _batch_path(seen_path, batch_id))
+    return resp
 
 
 # ---- first-seen sales log -----------------------------------------------------------------------
@@ -125,20 +102,10 @@ def activity_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     root = out_dir or scratch_path(spark, "activity-stream")
     partials = os.path.join(root, "partials")
     seen_path = os.path.join(root, "responses")
-    seen_schema = "run_id long, request_seq long, fetched_at timestamp, batch_id long"
     stream = file_stream(spark, data_dir, "api_responses").where(F.col("feed") == "activity")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        resp = landing.responses(batch, "activity")
-        if _exists(spark, seen_path):
-            seen = (spark.read.schema(seen_schema).parquet(seen_path)
-                    .where(F.col("batch_id") != batch_id)
-                    .groupBy("run_id", "request_seq").agg(F.min("fetched_at").alias("_seen")))
-            resp = (resp.join(seen, ["run_id", "request_seq"], "left")
-                    .where(F.col("_seen").isNull() | (F.col("fetched_at") < F.col("_seen")))
-                    .drop("_seen"))
-        resp.select("run_id", "request_seq", "fetched_at").write.mode("overwrite").parquet(
-            _batch_path(seen_path, batch_id))
+        resp = _not_seen(spark, landing.responses(batch, "activity"), seen_path, batch_id)
         recs = landing.explode_records(landing.with_array_records(resp, "activity"),
                                        ["run_id", "request_seq", "fetched_at"])
         recs = recs.where((F.col("rec.type") == "buyNow") & F.col("rec.signature").isNotNull())
@@ -156,15 +123,14 @@ def activity_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
                                               F.count(F.lit(1)).alias("sightings"))
         part.write.mode("overwrite").parquet(_batch_path(partials, batch_id))
 
-    _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "_checkpoint"))
+    run_available(stream.writeStream.foreachBatch(apply), os.path.join(root, "_checkpoint"))
     schema = ("signature string, nft_symbol string, blocktime bigint, buyer string, "
               "seller string, price decimal(28,9), first_seen timestamp, last_seen timestamp, "
               "sightings bigint")
-    if not _exists(spark, partials):
+    if not exists(spark, partials):
         return spark.createDataFrame([], schema)
-    earliest = spark.read.schema(seen_schema).parquet(seen_path).groupBy(
-        "run_id", "request_seq").agg(F.min("fetched_at").alias("fetched_at"))
-    p = spark.read.parquet(partials).join(earliest, ["run_id", "request_seq", "fetched_at"])
+    p = spark.read.parquet(partials).join(_earliest(spark, seen_path),
+                                          ["run_id", "request_seq", "fetched_at"])
     merged = p.groupBy("signature").agg(
         F.min_by("first", F.struct("first.o_fetched", "first.o_seq", "first.o_pos"))
         .alias("first"),
@@ -192,10 +158,10 @@ def hourly_sales_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(apply),
+    run_available(counts.writeStream.outputMode("update").foreachBatch(apply),
          os.path.join(root, "_checkpoint"))
     schema = "nft_symbol string, hour_start timestamp, sales bigint, volume decimal(38,9)"
-    if not _exists(spark, sink):
+    if not exists(spark, sink):
         return spark.createDataFrame([], schema)
     u = spark.read.parquet(sink)
     latest = u.groupBy("nft_symbol", "hour_start").agg(
