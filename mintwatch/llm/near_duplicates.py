@@ -299,7 +299,9 @@ def without_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text:
     repeated = marked.where("stays")
     if repeated.isEmpty():
         return single
-    copies = Window.partitionBy(doc_id, F.xxhash64(text)).orderBy(F.xxhash64(*documents.columns))
-    return single.unionByName(
-        documents.join(repeated, same, "left_semi").withColumn("copy", F.row_number().over(copies))
-        .where("copy = 1").drop("copy"))
+    # The rows travel as one column, so that the number can't clash with theirs.
+    copies = Window.partitionBy("key").orderBy(F.xxhash64("row"))
+    numbered = documents.join(repeated, same, "left_semi").select(
+        F.struct("*").alias("row"), F.struct(doc_id, F.xxhash64(text)).alias("key")).select(
+        "row", F.row_number().over(copies).alias("copy"))
+    return single.unionByName(numbered.where("copy = 1").select("row.*"))

@@ -80,7 +80,8 @@ class _Text:
         hashes = self.hashes
         yield 1, np.arange(len(hashes)), hashes
         for n in range(2, LONGEST + 1):
-            starts = np.flatnonzero(self.stretch[:len(hashes) - n + 1] == self.stretch[n - 1:])
+            starts = np.flatnonzero(self.stretch[:max(0, len(hashes) - n + 1)]
+                                    == self.stretch[n - 1:])
             longer = np.zeros_like(hashes)
             longer[starts] = _mixed(hashes[starts] * np.uint64(0xD6E8FEB86659FD93)
                                     + self.words[starts + n - 1])

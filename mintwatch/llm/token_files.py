@@ -11,6 +11,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ _SEGMENT_IDS = ABREAST * BLOCK
 _KEPT_PIECES = 400_000
 # Texts that are encoded together.
 _TEXTS = 128
-# Text between ASCII white space, with punctuation after a plain word apart.
-_PIECES = re.compile(r"[^\W_]+(?=[.,;:!?]+(?:[ \t\n\r\f\v]|\Z))|[^ \t\n\r\f\v]+")
+# Text between ASCII white space, with punctuation after a plain word apart. Some letters, which
+# follow here, stay with the punctuation.
+_PIECES = r"[^\W_]+%s(?=[.,;:!?]+(?:[ \t\n\r\f\v]|\Z))|[^ \t\n\r\f\v]+"
 _FILES = ("part int, segment int, doc_ids array<long>, lengths array<long>, n_ids long,"
           " sums array<long>, blocks array<binary>")
 
@@ -36,14 +38,22 @@ class PieceEncoder:
 
     This gives a tokenizer's own result if it drops white space and never
     joins a word with the punctuation after it. Any other tokenizer gets whole
-    texts.
+    texts. Letters that a tokenizer turns into a letter and a mark are an
+    exception: it joins the mark with punctuation, so no cut follows them.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        composed = [c for c in map(chr, range(0x20000))
+                    if c.isalnum() and len(normalize("NFKD", c.lower())) > 1]
+        stop = self._ids(["."])[0]
+        joined = [c for c, alone, before in zip(
+            composed, self._ids(composed), self._ids([c + "." for c in composed]), strict=True)
+            if before != alone + stop]
+        self.pieces = re.compile(_PIECES % (f"(?<![{''.join(joined)}])" if joined else ""))
         probe = "One two, three!\n\tFour  five."
-        self.by_piece = self._ids([probe])[0] == b"".join(self._ids(_PIECES.findall(probe)))
+        self.by_piece = self._ids([probe])[0] == b"".join(self._ids(self.pieces.findall(probe)))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
@@ -53,7 +63,7 @@ class PieceEncoder:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if not self.by_piece:
             return self._ids(texts)
-        split = [_PIECES.findall(t) for t in texts]
+        split = [self.pieces.findall(t) for t in texts]
         pieces = set().union(*split)
         if len(self.known) > _KEPT_PIECES:
             self.known.clear()

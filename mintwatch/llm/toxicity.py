@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 BINS = 1 << 18
 FACTORS = 4
+# Texts that are scored together.
+_AT_ONCE = 256
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -139,6 +141,15 @@ def trained_machine(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_
     return machine
 
 
+def _scored(machine: FactorizationMachine, batches: Iterator[pa.RecordBatch], text: str
+            ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of the batches with their scores; the terms of few texts are held at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _AT_ONCE):
+            part = batch.slice(start, _AT_ONCE)
+            yield part, machine.scores([terms(t.as_py()) for t in part.column(text)])
+
+
 def with_toxicity(documents: DataFrame, machine: FactorizationMachine, identity: Column,
                   text: str = "text") -> DataFrame:
     """``identity`` with ``score``, from 0 to 1, of every row's whole text.
@@ -146,11 +157,20 @@ def with_toxicity(documents: DataFrame, machine: FactorizationMachine, identity:
     NULL, empty and wordless texts score 0, whatever the labels' base rate.
     """
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = machine.scores([terms(t.as_py()) for t in batch.column("text")])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores, pa.float64())],
+        for part, scores in _scored(machine, batches, "text"):
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(scores, pa.float64())],
                                              ["id", "score"])
 
     rows = documents.select(identity.alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(scored, f"id {kind}, score double")
+
+
+def without_toxic(documents: DataFrame, machine: FactorizationMachine, text: str = "text",
+                  limit: float = 0.5) -> DataFrame:
+    """The rows whose whole text scores less than ``limit``, with all their columns."""
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, scores in _scored(machine, batches, text):
+            yield part.filter(pa.array(scores < limit))
+
+    return documents.mapInArrow(clean, documents.schema)

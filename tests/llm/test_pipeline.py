@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 DOCS = "doc_id long, text string, source string"
@@ -29,5 +31,7 @@ def test_one_document_of_each_group_stays(spark):
             (None, f, "x"), (None, f, "x"), (6, None, "x"), (7, "", "x")]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(docs, DOCS), "")
     assert kept.columns == ["doc_id", "text", "source"]
+    named = spark.createDataFrame(docs, DOCS).withColumn("copy", F.lit(0))
+    assert corpus_pipeline.drop_near_duplicates(spark, named, "").count() == kept.count()
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
         [(1, a + " more"), (None, b), (2, c), (3, d), (4, e), (None, f), (6, None), (7, "")], key=str)

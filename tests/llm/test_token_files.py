@@ -65,3 +65,15 @@ def test_no_documents_and_null_ids(spark, tmp_path):
     for name, rows, n in (("some", docs, 4), ("none", docs.limit(0), 0)):
         token_files.write_token_files(rows, str(tmp_path / name), PATH, end_id=2)
         assert token_files.read_token_files(spark, str(tmp_path / name)).count() == n
+
+
+def test_every_letter_before_punctuation_has_the_tokenizers_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = token_files.PieceEncoder(path)
+    assert encoder.by_piece
+    letters = [c for c in map(chr, range(0x20000)) if c.isalnum()]
+    texts = [f"a{c}, b{c}! {c}" for c in letters]
+    whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    wrong = [c for c, got, want in zip(letters, encoder.encode(texts), whole, strict=True)
+             if got != np.array(want.ids, "<u4").tobytes()]
+    assert not wrong
