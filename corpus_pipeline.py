@@ -21,9 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     Without a labelled document to learn from, all are kept.
     """
     labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
-    machine = toxicity.trained_machine(docs, labels)
-    scored = toxicity.with_toxicity(docs, machine, F.struct("*"))
-    return scored.where("score < 0.5").select("id.*")
+    return toxicity.without_toxic(docs, toxicity.trained_machine(docs, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
