@@ -113,5 +113,7 @@ def iso_instant(text: Column) -> Column:
     does a time without a date, which a cast would put on the current day.
     """
     dated = text.rlike(r"^\s*\d{4}-\d{2}-\d{2}")
-    return (F.when(dated & text.rlike(_ZONE_SUFFIX), text.try_cast("timestamp"))
+    alone = text.rlike(r"^\s*\d{4}-\d{2}-\d{2}\s*$")
+    return (F.when(alone, F.concat(F.trim(text), F.lit(" 00:00:00 UTC")).try_cast("timestamp"))
+            .when(dated & text.rlike(_ZONE_SUFFIX), text.try_cast("timestamp"))
             .when(dated, F.concat(text, F.lit(" UTC")).try_cast("timestamp")))

@@ -16,8 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours to its smallest one, the small star ties the smaller ones.
     Both keep a component connected and never add edges, and the number of
     rounds grows with the logarithm of a chain's length. A node's smallest
-    neighbour is found by partial aggregation and joined back, so a node with
-    very many neighbours does not meet them all in one task.
+    neighbour is found by partial aggregation and joined back; in that join all
+    neighbours of a node meet in one task, as narrow rows.
 
     NULL nodes take no part. A node whose only edge is to itself is its own
     component. An empty edge list gives no rows.

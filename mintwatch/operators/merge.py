@@ -167,8 +167,7 @@ def classify_sales(sales: DataFrame, activity: DataFrame, nfts: DataFrame) -> Da
               .select("signature", F.col("nft_symbol").alias("_stored_symbol"),
                       F.lit(True).alias("_stored")))
     # The first accepted record of each key comes from an aggregation, which
-    # combines map-side, and is joined back: a signature seen a million
-    # times never lands in one task.
+    # combines map-side, and is joined back.
     order = F.struct(*SALE_ORDER)
     marked = s.withColumn("_bad", bad).withColumn("_order", order)
     firsts = (marked.where(~F.col("_bad")).groupBy("signature")

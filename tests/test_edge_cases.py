@@ -214,3 +214,18 @@ def test_only_redelivered_bodies_are_aggregated(spark, data_root):
         got = landing.responses(raw, feed).select("run_id", "request_seq", "fetched_at").collect()
         assert len(got) == len(first)
         assert {(r.run_id, r.request_seq): r.fetched_at for r in got} == first
+
+
+def test_dates_without_a_time_are_utc_in_any_session(spark):
+    from mintwatch.functions.columns import iso_instant
+    texts = {"2024-02-03": 1706918400, "2024-02-03T10:00:00-03": 1706965200,
+             "2024-02-03 10:00:00": 1706954400, "2024-02-03T10:00:00Z": 1706954400, "TBA": None}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.createDataFrame([(t,) for t in texts], "t string")
+        got = {r.t: r.s for r in rows.select("t", F.unix_seconds(iso_instant(F.col("t"))).alias("s"))
+               .collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == texts
