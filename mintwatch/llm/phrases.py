@@ -27,6 +27,8 @@ LONGEST = 5
 # Proposed phrases are kept as bits by their hashes. Phrases that share a bit are counted too.
 _BITS = 26
 _BYTES = 3_000_000
+# A task adds up the numbers of so many phrases before it hands them on.
+_HELD = 500_000
 # One of so many stretches is in the sample; they are cut after so many words at most.
 _SAMPLED, _STRETCH = 8, 64
 _BREAKS, _SPACE = r"[.,;:!?\n\v\f\r]+", r"[ \t]+"
@@ -135,6 +137,27 @@ def _named_counts(text: _Text, proposed: np.ndarray, frequent: np.ndarray
 _NAMED = ["lang", "phrase", "n_words", "times"]
 
 
+def _summed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    if len(held) < 2:
+        return held
+    sums = pa.Table.from_batches(held).group_by(_NAMED[:3], use_threads=False).aggregate(
+        [("times", "sum")])
+    return sums.select([*_NAMED[:3], "times_sum"]).rename_columns(_NAMED).combine_chunks().to_batches()
+
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for a phrase that several parts of a task's texts have, as far as memory allows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) > _HELD:
+            held = _summed(held)
+            if sum(b.num_rows for b in held) > _HELD // 2:
+                yield from held
+                held = []
+    yield from _summed(held)
+
+
 def _count(documents: DataFrame, counter: Callable, *bits: np.ndarray | None) -> DataFrame:
     """Adds up what ``counter`` finds in all documents, some megabytes of text at a time."""
     shared = documents.sparkSession.sparkContext.broadcast(bits)
@@ -151,8 +174,12 @@ def _count(documents: DataFrame, counter: Callable, *bits: np.ndarray | None) ->
                 begin = end
 
     named = counter is _named_counts
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _added_up(counted(batches)) if named else counted(batches)
+
     kind = "lang string, phrase string, n_words int, times long" if named else "hash long, times long"
-    return documents.mapInArrow(counted, kind).groupBy(*(_NAMED[:3] if named else ["hash"])).agg(
+    return documents.mapInArrow(combined, kind).groupBy(*(_NAMED[:3] if named else ["hash"])).agg(
         F.sum("times").alias("times"))
 
 
