@@ -7,11 +7,14 @@ come from :func:`mintwatch.sources.landing.rejects`.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintwatch.functions.columns import empty_to_null, iso_instant, zero_to_null
 from mintwatch.schemas import CATALOG_FEED_ORDER
+from mintwatch.session import stored
 from mintwatch.sources import landing
 
 SALE_TYPE = "buyNow"
@@ -240,16 +243,22 @@ def sequence_numbers(df: DataFrame, group_order: list[str], within_order: list,
                      name: str, start: int | F.Column = 0) -> DataFrame:
     """Number rows 1, 2, ... (plus ``start``) in a total order, without a global sort.
 
-    Rows are ranked inside their group (a response: a few hundred rows),
-    groups get offsets from a running sum of group sizes over the much
-    smaller table of groups, and the two are added.
+    Rows are ranked inside their group (a response: a few hundred rows). Groups
+    lie in blocks by their order, one for each partition, and are summed up
+    inside their block; the driver adds up the blocks' totals only.
     """
     w_in = Window.partitionBy(*group_order).orderBy(*within_order)
     ranked = df.withColumn("_rn", F.row_number().over(w_in))
     sizes = df.groupBy(*group_order).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy(*group_order).rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
+    blocks = stored(sizes.repartitionByRange(*group_order)
+                    .withColumn("_block", F.spark_partition_id()), "numbering")
+    totals = dict(blocks.groupBy("_block").agg(F.sum("_n")).collect())
+    before = list(accumulate((totals.get(b, 0) for b in range(max(totals, default=0))), initial=0))
+    earlier = Window.partitionBy("_block").orderBy(*group_order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = blocks.select(*group_order, (
+        F.element_at(F.lit(before), F.col("_block") + 1)
+        + F.coalesce(F.sum("_n").over(earlier), F.lit(0))).alias("_off"))
     start_col = start if isinstance(start, F.Column) else F.lit(start)
     return (ranked.join(offsets, group_order)
             .withColumn(name, (start_col + F.col("_off") + F.col("_rn")).cast("bigint"))
@@ -301,7 +310,7 @@ def conflicting_sale_keys(activity: DataFrame, raw: DataFrame) -> DataFrame:
     first reduced to distinct (signature, symbol), so the per-signature
     arrays hold distinct symbols only.
     """
-    stored = activity.where(F.col("type") == F.lit(SALE_TYPE)).select(
+    logged = activity.where(F.col("type") == F.lit(SALE_TYPE)).select(
         "signature", F.col("nft_symbol").alias("sym"), F.lit(1).alias("is_stored"),
         F.lit(0).alias("seen"))
     arr = F.from_json("body", landing._array_schema("activity"))
@@ -312,7 +321,7 @@ def conflicting_sale_keys(activity: DataFrame, raw: DataFrame) -> DataFrame:
               .select(F.col("rec.signature").alias("signature"),
                       F.col("rec.collection").alias("sym"), F.lit(0).alias("is_stored"),
                       F.lit(1).alias("seen")))
-    both = stored.unionByName(landed).where(F.col("signature").isNotNull())
+    both = logged.unionByName(landed).where(F.col("signature").isNotNull())
     per_sym = both.groupBy("signature", "sym").agg(F.max("is_stored").alias("is_stored"),
                                                    F.sum("seen").alias("seen"))
     agg = per_sym.groupBy("signature").agg(

@@ -32,8 +32,7 @@ def number_in_order(df: DataFrame, groups: list[str], within: list[str], start:
                     name: str) -> DataFrame:
     """Ids start+1, start+2, ... in the order (groups, within), computed per group.
 
-    Rows are ranked inside each group and groups are offset by a running sum
-    of group sizes, so no single task ever sorts all new rows.
+    No single task sorts all new rows, or all groups.
     """
     return feeds.sequence_numbers(df, groups, within, name, start)
 

@@ -1,13 +1,15 @@
 """Constraint checks of the stored tables, as a data-quality job.
 
-The declared constraints (NOT NULL, UNIQUE, foreign keys) are checked with
-filters, per-key ranks and anti-joins. Every violation is one output row
-``(table_name, row_ref, reason)``; a NULL passes unique and foreign-key
-checks, as in SQL.
+Each row of a table gets the list of declared constraints (NOT NULL, UNIQUE,
+foreign keys) that it breaks. Rows with an empty list are accepted; every
+entry of the others is one violation ``(table_name, row_ref, reason)``. A NULL
+passes unique and foreign-key checks, as in SQL.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,23 @@ NOT_NULL = {
 }
 FIRST_COLUMN = {"nfts": "nft_id", "discord": "discord_id", "twitter": "twitter_id",
                 "nft_activity": "activity_id"}
-ACCOUNT_OF = {"discord_stats": ("discord", "discord_id"), "discord_nfts": ("discord", "discord_id"),
-              "twitter_stats": ("twitter", "twitter_id"), "twitter_nfts": ("twitter", "twitter_id")}
-SYMBOL_CHILDREN = ["nft_market", "nft_activity", "discord_nfts", "twitter_nfts"]
+# Columns that no two rows share; of several rows, the one with the smallest first column stays.
+UNIQUE = {
+    "nfts": [["nft_id"], ["nft_symbol"]],
+    "discord": [["discord_id"]],
+    "twitter": [["twitter_id"]],
+    "nft_activity": [["activity_id"], ["signature", "type"]],
+}
+# Columns whose values must be in the column of that name in another table.
+REFERENCES = {
+    "nft_market": {"nft_symbol": "nfts"},
+    "nft_activity": {"nft_symbol": "nfts"},
+    "discord_nfts": {"nft_symbol": "nfts", "discord_id": "discord"},
+    "twitter_nfts": {"nft_symbol": "nfts", "twitter_id": "twitter"},
+    "discord_stats": {"discord_id": "discord"},
+    "twitter_stats": {"twitter_id": "twitter"},
+}
+CHECKED = ["nfts", "discord", "twitter", *REFERENCES]
 
 
 def row_ref(table: str) -> F.Column:
@@ -35,53 +51,44 @@ def row_ref(table: str) -> F.Column:
     return F.col(FIRST_COLUMN[table]).cast("string")
 
 
-def _out(df: DataFrame, table: str, reason: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), row_ref(table).alias("row_ref"),
-                     F.lit(reason).alias("reason"))
-
-
-def _repeats(df: DataFrame, key: list[str], order: str) -> DataFrame:
-    """Rows after the first of each non-NULL key, by ``order`` (NULLs last).
+def judged(tables: dict[str, DataFrame], name: str) -> DataFrame:
+    """The rows of a table with ``reasons``, one for each constraint that a row breaks.
 
-    Each key's first row comes from a partial aggregation joined back, so a
-    key repeated by a third of the table still combines map-side. A row id
-    breaks ties, so of several identical first rows exactly one passes.
+    Only keys that occur more than once are joined back to the rows, with the
+    place of their first row. A row id breaks ties, so of several identical
+    first rows exactly one passes.
     """
-    cond = F.lit(True)
-    for k in key:
-        cond = cond & F.col(k).isNotNull()
-    rows = df.where(cond).withColumn(
-        "_o", F.struct(F.col(order).isNull(), F.col(order), F.monotonically_increasing_id()))
-    firsts = rows.groupBy(*key).agg(F.min("_o").alias("_first"))
-    return rows.join(firsts, key).where(F.col("_o") != F.col("_first")).drop("_o", "_first")
+    table = tables[name]
+    rows = placed = table.withColumn("_at", F.monotonically_increasing_id())
+    reasons = [F.when(F.col(c).isNull(), F.lit("not_null")) for c in NOT_NULL.get(name, [])]
+    for i, key in enumerate(UNIQUE.get(name, [])):
+        place = F.struct(F.col(FIRST_COLUMN[name]).isNull(), FIRST_COLUMN[name], "_at")
+        repeated = (placed.dropna(subset=key).groupBy(*key)
+                    .agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias(f"_first{i}"))
+                    .where("_n > 1").drop("_n"))
+        rows = rows.join(repeated, key, "left")
+        reasons.append(F.when(place != F.col(f"_first{i}"), F.lit("unique")))
+    for column, other in REFERENCES.get(name, {}).items():
+        known = tables[other].select(column).dropna().distinct().withColumn(
+            f"_has_{column}", F.lit(True))
+        rows = rows.join(known, column, "left")
+        reasons.append(F.when(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull(),
+                              F.lit("foreign_key")))
+    if name == "nfts":
+        # There is no table of marketplaces.
+        reasons.append(F.when(F.col("mint_marketplace_id").isNotNull(), F.lit("foreign_key")))
+    return rows.select(*table.columns, F.array_compact(F.array(*reasons)).alias("reasons"))
+
+
+def rejects(rows: DataFrame, name: str) -> DataFrame:
+    """One row for each constraint that a judged row breaks."""
+    return rows.select(F.lit(name).alias("table_name"), row_ref(name).alias("row_ref"),
+                       F.explode("reasons").alias("reason"))
 
 
 def violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Every constraint violation in the stored tables, one row each."""
-    parts = []
-    for t, cols in NOT_NULL.items():
-        for c in cols:
-            parts.append(_out(tables[t].where(F.col(c).isNull()), t, "not_null"))
-    for t, c in FIRST_COLUMN.items():
-        parts.append(_out(_repeats(tables[t], [c], c), t, "unique"))
-    parts.append(_out(_repeats(tables["nfts"], ["nft_symbol"], "nft_id"), "nfts", "unique"))
-    parts.append(_out(_repeats(tables["nft_activity"], ["signature", "type"], "activity_id"),
-                      "nft_activity", "unique"))
-    symbols = tables["nfts"].where(F.col("nft_symbol").isNotNull()).select("nft_symbol").distinct()
-    for t in SYMBOL_CHILDREN:
-        orphans = tables[t].where(F.col("nft_symbol").isNotNull()).join(symbols, "nft_symbol",
-                                                                         "left_anti")
-        parts.append(_out(orphans, t, "foreign_key"))
-    for t, (parent, key) in ACCOUNT_OF.items():
-        ids = tables[parent].where(F.col(key).isNotNull()).select(key).distinct()
-        orphans = tables[t].where(F.col(key).isNotNull()).join(ids, key, "left_anti")
-        parts.append(_out(orphans, t, "foreign_key"))
-    parts.append(_out(tables["nfts"].where(F.col("mint_marketplace_id").isNotNull()), "nfts",
-                      "foreign_key"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [rejects(judged(tables, n), n) for n in CHECKED])
 
 
 # Reference SQL (DuckDB dialect) stating the same result, used as a test oracle.

@@ -8,12 +8,13 @@ over the tables they read.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintwatch.operators import links, merge, quality, refresh
-from mintwatch.schemas import TABLES, column_names
+from mintwatch.schemas import column_names
 from mintwatch.session import AS_OF, scratch_path
 from mintwatch.sources.tables import Tables, write_table
 
@@ -146,11 +147,19 @@ def flag_invalid_discords_job(spark: SparkSession, data_dir: str,
 
 def validate_tables_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
                         ) -> DataFrame:
-    """Every constraint violation; writes the rejects table and accepted rows."""
+    """Every constraint violation; splits each table into accepted rows and rejects.
+
+    Each table is written once, with the ``reasons`` against its rows, in a
+    partition ``accepted=true`` and one ``accepted=false``. The violations of all
+    tables are written as ``rejects``.
+    """
     t = Tables(spark, data_dir)
-    names = ["nfts", "discord", "discord_nfts", "discord_stats", "twitter", "twitter_nfts",
-             "twitter_stats", "nft_market", "nft_activity"]
-    tables = {n: t[n] for n in names}
+    tables = {n: t[n] for n in quality.CHECKED}
     root = _out(spark, out_dir, "validate")
-    path = write_table(quality.violations(tables), root, "rejects")
-    return spark.read.parquet(path)
+    parts = []
+    for name in quality.CHECKED:
+        rows = quality.judged(tables, name).withColumn("accepted", F.size("reasons") == 0)
+        path = write_table(rows, root, name, ["accepted"])
+        refused = spark.read.schema(rows.schema).parquet(path).where(~F.col("accepted"))
+        parts.append(quality.rejects(refused, name))
+    return spark.read.parquet(write_table(reduce(DataFrame.unionByName, parts), root, "rejects"))

@@ -229,3 +229,35 @@ def test_dates_without_a_time_are_utc_in_any_session(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == texts
+
+
+def test_numbers_follow_the_order_of_groups_across_partitions(spark):
+    from mintwatch.operators import feeds
+    keys = [(run, seq, pos) for run in (None, "a", "b") for seq in range(90) for pos in range(seq % 4)]
+    rows = spark.createDataFrame(keys[::-1], "run string, seq int, pos int").na.fill("", ["run"])
+    numbered = feeds.sequence_numbers(rows, ["run", "seq"], ["pos"], "n", start=10)
+    got = {(r.run or None, r.seq, r.pos): r.n for r in numbered.collect()}
+    assert got == {key: i for i, key in enumerate(keys, 11)}
+    assert feeds.sequence_numbers(rows.limit(0), ["run", "seq"], ["pos"], "n").count() == 0
+
+
+def test_each_row_is_accepted_or_rejected(spark, data_root, tmp_path):
+    import os
+
+    from mintwatch.operators import quality
+    from mintwatch.plans import maintenance
+    from mintwatch.sources.tables import Tables
+    folder = os.path.join(data_root, "odd")
+    found = maintenance.validate_tables_job(spark, folder, str(tmp_path))
+    accepted = {}
+    for name in quality.CHECKED:
+        table = Tables(spark, folder)[name]
+        rows = spark.read.parquet(str(tmp_path / f"{name}.parquet"))
+        accepted[name] = rows.where("accepted = 'true'").select(*table.columns)
+        refused = rows.where("accepted = 'false'")
+        assert accepted[name].count() + refused.count() == table.count()
+        assert refused.where("size(reasons) = 0").count() == 0
+        assert (refused.selectExpr("coalesce(sum(size(reasons)), 0)").first()[0]
+                == found.where(found.table_name == name).count())
+    again = quality.violations(accepted).where("reason <> 'foreign_key'")
+    assert again.count() == 0
