@@ -26,14 +26,10 @@ class NoLabelledText(ValueError):
     """There is nothing to learn languages from."""
 
 
-def windows(data: bytes, most: int | None = None) -> np.ndarray:
-    """The bytes in rows of 256, the last one padded with zeros.
-
-    With ``most``, so many rows spread evenly over the text.
-    """
+def windows(data: bytes) -> np.ndarray:
+    """The bytes in rows of 256, the last one padded with zeros."""
     n = max(1, -(-len(data) // LENGTH))
-    rows = np.frombuffer(data.ljust(n * LENGTH, b"\0"), np.uint8).reshape(n, LENGTH)
-    return rows if most is None or n <= most else rows[np.linspace(0, n - 1, most).astype(int)]
+    return np.frombuffer(data.ljust(n * LENGTH, b"\0"), np.uint8).reshape(n, LENGTH)
 
 
 def _bytes(text: str | None) -> bytes:
@@ -113,38 +109,35 @@ class ByteNetwork:
 
 
 def trained_network(labelled: DataFrame, identity: str, text: str = "text", label: str = "lang",
-                    per_label: int = 400, per_text: int = 4) -> ByteNetwork:
-    """Fits the network on ``per_label`` texts of each language.
+                    per_label: int = 1600) -> ByteNetwork:
+    """Fits the network on ``per_label`` windows of each language.
 
-    Those with the smallest hashes of ``identity`` are taken, with up to
-    ``per_text`` windows from all over each, so at most 400 KB a language reach
-    the driver. Rows without label or text are left out. Raises NoLabelledText
-    if no row is left.
+    They are drawn from all windows of all its texts by the hash of ``identity``
+    and place, so at most 400 KB a language reach the driver. Rows equal in
+    identity and text count once; those without label, text or identity are left
+    out. Raises NoLabelledText if no row is left.
     """
+    data = F.col(text).cast("binary")
     usable = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()
-                            & F.col(identity).isNotNull())
-    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = usable.select(F.col(label).alias("label"), F.col(identity).alias("id")).withColumn(
-        "drawn", F.row_number().over(by_hash)).where(F.col("drawn") <= per_label)
-    picked = usable.select(F.col(identity).alias("id"), F.col(label).alias("label"),
-                           F.col(text).alias("text")).join(
-        F.broadcast(chosen.select("id", "label").distinct()), ["id", "label"])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data = [windows(_bytes(t.as_py()), per_text).tobytes() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").cast(pa.string()), batch.column("label"),
-                 pa.array(data, pa.binary())], ["id", "label", "data"])
-
-    sample = sorted(picked.mapInArrow(cut, "id string, label string, data binary").collect())
+                            & F.col(identity).isNotNull()).select(
+        F.col(label).alias("label"), F.xxhash64(identity, text).alias("key"), data.alias("data"))
+    last = F.greatest(F.lit(0), F.ceil(F.octet_length("data") / LENGTH).cast("int") - 1)
+    places = usable.select("label", "key", last.alias("last")).distinct().select(
+        "label", "key", F.explode(F.sequence(F.lit(0), "last")).alias("place"))
+    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("key", "place"), "key", "place")
+    chosen = places.withColumn("drawn", F.row_number().over(by_hash)).where(
+        F.col("drawn") <= per_label).drop("drawn")
+    sample = sorted(
+        usable.join(F.broadcast(chosen), ["label", "key"])
+        .select("label", "key", "place",
+                F.expr(f"substring(data, place * {LENGTH} + 1, {LENGTH})").alias("data"))
+        .distinct().collect())
     if not sample:
         raise NoLabelledText("no labelled text to learn languages from")
     labels = sorted({r.label for r in sample})
-    rows = [np.frombuffer(r.data, np.uint8).reshape(-1, LENGTH) for r in sample]
-    targets = np.repeat([labels.index(r.label) for r in sample], [len(r) for r in rows])
     network = ByteNetwork(labels)
-    network.train(np.concatenate(rows), targets)
+    network.train(np.concatenate([windows(bytes(r.data).lower()) for r in sample]),
+                  np.array([labels.index(r.label) for r in sample]))
     return network
 
 

@@ -1,11 +1,10 @@
 """Removes passages that an earlier document already has.
 
-A passage is found by its runs of ``LEAST_WORDS`` words. Runs are hashed from
-each cut of a text onwards and from each cut backwards, and runs with equal
-hashes meet across the corpus. A text is cut where a sentence starts and, in
-sentences that go on for long, before words that stand out by their hash. All
-cuts depend on the words around them only, so a copied passage is cut in the
-same places wherever it stands, in the middle of a sentence too.
+Texts are split into sentences, and long sentences into segments. Every run of
+consecutive segments that has just over ``LEAST_WORDS`` words is hashed, runs with
+equal hashes meet across the corpus, and segments covered by any but the first of
+them go. Where a long sentence is split depends on nothing but the two words at
+that place, so a passage copied into the middle of a sentence has the same segments.
 """
 
 from __future__ import annotations
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 from mintwatch.session import stored
 
 LEAST_WORDS = 25
-# Of so many words in a row, one at least has a cut before it.
-REACH = 16
+# Sentences with more words are split, at about every third word.
+LONG = 12
 # A sentence ends at a full stop and at a line break. It also ends before a
 # capital in running text, where a passage may have been pasted in.
 _ENDS = re.compile(r"\s(?:(?<=[.!?]\s)\s*|(?<=\n)\n*"
@@ -46,52 +45,50 @@ def sentences(text: str) -> list[str]:
     return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True) if b > a]
 
 
-def _cuts(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Places before which the text is cut: the starts of its sentences and the
-    least hash of every ``REACH`` words among which no sentence starts."""
-    if len(words) < REACH:
-        return starts
-    begun = np.zeros(len(words) + 1, np.int64)
-    begun[starts + 1] = 1
-    begun = np.cumsum(begun)
-    inside = np.flatnonzero(begun[REACH:] == begun[:-REACH])
-    # The upper half of each hash with the word's place below it, so that the
-    # least value of a window also tells where it is.
-    half = np.uint64(32)
-    least, width = (words >> half << half) | np.arange(len(words), dtype=np.uint64), 1
-    while width < REACH:
-        step = min(width, REACH - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
-    return np.concatenate([starts, least[inside].astype(np.uint32).astype(np.int64)])
-
-
-def runs(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of each run to compare."""
+def _borders(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The first word of each segment, and the end of the text."""
+    ends = np.append(starts[1:], len(words))
+    long = np.repeat(ends - starts > LONG, ends - starts)
+    before, after = words[:-1], words[1:]
+    pair = (before * np.uint64(_BASE)) ^ after
+    split = ((pair * np.uint64(_BASE) >> np.uint64(32)) % np.uint64(3) == 0) | (before == after)
+    inside = np.flatnonzero(split & long[1:]) + 1
+    return np.unique(np.concatenate([starts, inside, [len(words)]]))
+
+
+def runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and end of each run: from every border, the fewest segments
+    onwards and the fewest backwards that have ``LEAST_WORDS`` words."""
     split = [s.lower().split() for s in sentences(text)]
     total = np.cumsum([0, *map(len, split)])
     n = int(total[-1])
     if n < LEAST_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     joined = "\n".join(w for s in split for w in s).encode("utf-8", "surrogatepass")
     words = np.fromiter(map(xxhash.xxh3_64_intdigest, joined.split(b"\n")), np.uint64, n)
-    cuts = np.append(_cuts(words, np.unique(total[total < n])), n)
-    first = np.unique(np.concatenate([cuts, cuts - LEAST_WORDS]))
-    first = first[(first >= 0) & (first <= n - LEAST_WORDS)]
+    borders = _borders(words, np.unique(total[total < n]))
+    onwards = borders[borders <= n - LEAST_WORDS]
+    back = borders[borders >= LEAST_WORDS]
+    first = np.concatenate([
+        onwards, borders[np.searchsorted(borders, back - LEAST_WORDS, "right") - 1]])
+    end = np.concatenate([borders[np.searchsorted(borders, onwards + LEAST_WORDS)], back])
+    first, end = np.unique(np.stack([first, end]), axis=1)
     # A polynomial hash: the difference of two prefix sums, moved to place 0.
     prefix = np.concatenate([[np.uint64(0)], np.cumsum(words * _powers(_BASE, n))])
-    hashes = (prefix[first + LEAST_WORDS] - prefix[first]) * _powers(_INVERSE, n)[first]
-    return hashes.view(np.int64), first
+    hashes = (prefix[end] - prefix[first]) * _powers(_INVERSE, n)[first]
+    return hashes.view(np.int64), first, end
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [runs(t.as_py() or "") for t in batch.column("text")]
-        rows = pa.array(np.repeat(np.arange(len(found)), [len(h) for h, _ in found]))
-        hashes, first = (np.concatenate([f[i] for f in found] or [np.empty(0, np.int64)])
-                         for i in range(2))
+        rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+        hashes, first, end = (np.concatenate([f[i] for f in found] or [np.empty(0, np.int64)])
+                              for i in range(3))
         yield pa.RecordBatch.from_arrays(
             [pa.array(hashes), batch.column("doc_id").take(rows), batch.column("row_key").take(rows),
-             pa.array(first.astype(np.int32))], ["run", "doc_id", "row_key", "first"])
+             pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32))],
+            ["run", "doc_id", "row_key", "first", "end"])
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int, int]:
@@ -129,13 +126,12 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
                            ) -> DataFrame:
-    """Removes words covered by a run that occurs earlier in the corpus.
+    """Removes segments covered by a run that occurs earlier in the corpus.
 
     The first occurrence by id and place stays whole; others go, within a
-    document too. Every repeated passage of ``LEAST_WORDS + REACH`` words is
-    found, and shorter ones from ``LEAST_WORDS`` on if a cut allows it. It goes
-    up to the sentence where it starts or ends with one, else up to
-    ``REACH`` of its words may stay at either end.
+    document too. A repeated passage goes up to the sentence where it starts or
+    ends with one; else a few of its words may stay at either end, those of
+    segments that it shares with the text around it.
 
     Returns ``doc_id``, the cleaned ``text``, ``n_sentences`` and
     ``n_removed``, the sentences that lost all or some of their words. Words
@@ -149,17 +145,18 @@ def without_repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: s
     keyed = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                              F.xxhash64(doc_id, text).alias("row_key"))
     found = stored(keyed.select("doc_id", "text", "row_key").mapInArrow(
-        _runs, "run long, doc_id long, row_key long, first int"), "span-all")
+        _runs, "run long, doc_id long, row_key long, first int, end int"), "span-all")
     place = F.struct("doc_id", "row_key", "first")
     several = stored(found.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
                      .select("run"), "span-runs")
     places = stored(found.join(several, "run"), "span-places")
-    earliest = places.groupBy("run").agg(F.min(place).alias("earliest"))
+    # Stored before it meets the same key again, so that Spark can split a passage's many places.
+    earliest = stored(places.groupBy("run").agg(F.min(place).alias("earliest")), "span-first")
     later = places.join(earliest, "run").where(~place.eqNullSafe(F.col("earliest")))
     # Where a text repeats itself at once, the first occurrence is left out of the cut.
-    free = F.when(F.col("row_key") == F.col("earliest.row_key"),
-                  F.greatest("first", F.col("earliest.first") + LEAST_WORDS)).otherwise(F.col("first"))
-    cut = later.select("row_key", free.alias("first"), (F.col("first") + LEAST_WORDS).alias("end"))
+    free = F.when(F.col("row_key") == F.col("earliest.row_key"), F.greatest(
+        "first", F.col("earliest.first") + F.col("end") - F.col("first"))).otherwise(F.col("first"))
+    cut = later.select("row_key", free.alias("first"), "end").where("first < end")
     spans = stored(cut.distinct().groupBy("row_key").agg(
         F.collect_list(F.struct("first", "end")).alias("spans")), "span-cuts")
     return (keyed.join(spans, "row_key", "left").select("doc_id", "text", "spans")

@@ -21,8 +21,10 @@ BRANCHES = 8
 LEAF = 48
 # Vectors of a leaf that meet its queries in one task.
 _BLOCK = 4096
-# Decimals up to which cosines count; those beyond are rounding errors.
-_DIGITS = 12
+# More than the rounding errors of a cosine; what is so near to the last place is looked at exactly.
+_DOUBT = 1e-9
+# Pairs of vectors whose exact cosines are computed at once.
+_PAIRS = 65_536
 
 
 class KMeansTree:
@@ -87,9 +89,8 @@ def _k_means(points: np.ndarray, rng: np.random.Generator) -> list:
 
 
 def _unit(points: np.ndarray) -> np.ndarray:
-    """The points' directions, rounded so that multiples of a vector are equal."""
-    return np.round(points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300),
-                    _DIGITS)
+    """The points' directions."""
+    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
 
 
 def leaves_for_recall(tree: KMeansTree, sample: np.ndarray, k: int, recall: float,
@@ -105,7 +106,15 @@ def leaves_for_recall(tree: KMeansTree, sample: np.ndarray, k: int, recall: floa
 
 
 def _matrix(column: Iterable) -> np.ndarray:
-    return np.stack([np.asarray(v, np.float64) for v in column])
+    """Vectors scaled to a largest component of 1 or -1. Exact multiples of a vector become
+    equal, since a quotient is rounded once, and so have the same cosine with any other."""
+    points = np.stack([np.asarray(v, np.float64) for v in column])
+    return points / np.abs(points).max(axis=1, keepdims=True)
+
+
+def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cosine of each row of ``a`` with the same row of ``b``."""
+    return (a * b).sum(axis=1) / np.sqrt((a ** 2).sum(axis=1) * (b ** 2).sum(axis=1))
 
 
 def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -114,20 +123,18 @@ def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     if queries.empty or rows.empty:
         return pd.DataFrame({"query": [], "found": [], "score": []})
     kept, vectors, ids = [], _matrix(rows["vector"]), rows["first_id"].to_numpy()
-    lengths, unit = np.sqrt((vectors ** 2).sum(axis=1)), _unit(vectors)
-    k = min(k, len(ids))
+    unit, k = _unit(vectors), min(k, len(ids))
     for start in range(0, len(queries), 256):
         part = queries.iloc[start:start + 256]
         asked = _matrix(part["vector"])
-        near = np.round(_unit(asked) @ unit.T, _DIGITS)
-        at, tied = np.nonzero(near >= np.partition(near, -k, axis=1)[:, [-k]])
-        order = np.lexsort((ids[tied], -near[at, tied], at))
-        first = np.arange(len(at)) - np.searchsorted(at, at) < k
-        top = tied[order][first].reshape(-1, k)
-        products = (vectors[top] * asked[:, None, :]).sum(axis=2)
-        cosine = products / (lengths[top] * np.sqrt((asked ** 2).sum(axis=1))[:, None])
-        kept.append(pd.DataFrame({"query": np.repeat(part["query"].to_numpy(), k),
-                                  "found": ids[top].ravel(), "score": np.round(cosine.ravel(), _DIGITS)}))
+        near = _unit(asked) @ unit.T
+        at, close = np.nonzero(near >= np.partition(near, -k, axis=1)[:, [-k]] - _DOUBT)
+        score = np.concatenate([_cosines(vectors[close[i:i + _PAIRS]], asked[at[i:i + _PAIRS]])
+                                for i in range(0, len(at), _PAIRS)])
+        order = np.lexsort((ids[close], -score, at))
+        top = order[np.arange(len(at)) - np.searchsorted(at, at) < k]
+        kept.append(pd.DataFrame({"query": part["query"].to_numpy()[at[top]],
+                                  "found": ids[close[top]], "score": score[top]}))
     return pd.concat(kept)
 
 
@@ -138,9 +145,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, vec_id:
 
     ``queries`` holds rows of ``vectors``. Returns ``query_id``, ``rank`` from
     1, ``vec_id`` and ``score``, nearest first, ties to the smaller id; all
-    other rows if there are fewer than ``k``. Vectors that are NULL, empty,
-    zero or hold a NULL, NaN or infinity take no part, nor do NULL ids. Rows
-    with equal ids count as one. All vectors must have one length.
+    other rows if there are fewer than ``k``. Exact multiples of a vector tie.
+    Vectors that are NULL, empty, zero or hold a NULL, NaN or infinity take no
+    part, nor do NULL ids. Rows equal in id and vector count as one. All vectors
+    must have one length.
 
     The tree is fitted on at most ``sample`` distinct vectors, those with the
     smallest hashes. Equal vectors are indexed once, with their ``k + 1``
@@ -164,7 +172,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, vec_id:
     if not points:
         return vectors.sparkSession.createDataFrame(
             [], "query_id long, rank int, vec_id long, score double")
-    unit = _unit(np.array(points, np.float64))
+    unit = _unit(_matrix(points))
     tree = KMeansTree(unit)
     visits = leaves_for_recall(tree, unit, k, recall)
 

@@ -2,6 +2,7 @@ import os
 import random
 import re
 
+import xxhash
 from pyspark.sql import functions as F
 
 from mintwatch.llm import line_dedup, near_duplicates, repeated_spans
@@ -101,10 +102,9 @@ def test_passages_inside_long_sentences_go(spark):
     # Invented words without any punctuation or capitals: each text is one sentence.
     rng = random.Random(2)
     words = lambda n: [f"v{rng.randrange(10 ** 9)}" for _ in range(n)]
-    least = repeated_spans.LEAST_WORDS + repeated_spans.REACH
     rows, shared = [], []
     for i in range(0, 200, 2):
-        shared.append(words(rng.randrange(least, 90)))
+        shared.append(words(rng.randrange(41, 90)))
         rows += [(i + j, words(rng.randrange(40)), shared[-1], words(rng.randrange(40)))
                  for j in range(2)]
     docs = spark.createDataFrame(
@@ -116,10 +116,56 @@ def test_passages_inside_long_sentences_go(spark):
             assert left == before + passage + after and got[i].n_removed == 0
         else:
             assert [w for w in left if w not in passage] == before + after
-            assert len(left) - len(before + after) < 2 * repeated_spans.REACH
+            assert len(left) - len(before + after) < 32
             assert got[i].n_removed == 1
 
 
+def _segment_ends(text):
+    """Words of a text and where its segments end, pair by pair of words."""
+    words, ends, mask = [], [0], 2 ** 64 - 1
+    for sentence in repeated_spans.sentences(text):
+        own = sentence.lower().split()
+        hashes = [xxhash.xxh3_64_intdigest(w.encode()) for w in own]
+        for i in range(1, len(own)):
+            pair = (hashes[i - 1] * repeated_spans._BASE & mask) ^ hashes[i]
+            if len(own) > repeated_spans.LONG and (
+                    own[i - 1] == own[i] or (pair * repeated_spans._BASE & mask) // 2 ** 32 % 3 == 0):
+                ends.append(len(words) + i)
+        words += own
+        ends.append(len(words))
+    return words, sorted(set(ends))
+
+
+def _without_repeats(rows):
+    """Words left of each text, by comparing the words of all runs of segments."""
+    places, least = {}, repeated_spans.LEAST_WORDS
+    for doc, text in sorted(rows):
+        words, ends = _segment_ends(text or "")
+        found = {(a, next(b for b in ends if b >= a + least)) for a in ends if a + least <= len(words)}
+        found |= {(max(a for a in ends if a <= b - least), b) for b in ends if b >= least}
+        for a, b in sorted(found):
+            places.setdefault(tuple(words[a:b]), []).append((doc, a))
+    gone = {}
+    for run, ((first_doc, first), *later) in places.items():
+        for doc, a in later:
+            start = max(a, first + len(run)) if doc == first_doc else a
+            gone.setdefault(doc, set()).update(range(start, a + len(run)))
+    return {doc: [w for i, w in enumerate((text or "").split()) if i not in gone.get(doc, ())]
+            for doc, text in rows}
+
+
+def test_repeated_passages_equal_brute_force(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    rng = random.Random(3)
+    rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
+    # Invented texts of few words, which repeat each other and themselves.
+    rows += [(10 ** 9 + i, " ".join(rng.choice(["a", "b", "c.", "D"]) * rng.randrange(1, 3)
+                                    for _ in range(rng.randrange(300)))) for i in range(40)]
+    rows += [(2 * 10 ** 9 + i, "x y z " * 40 + "end") for i in range(3)]
+    got = repeated_spans.without_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.text or "").split() for r in got.collect()} == _without_repeats(rows)
+
+
 def test_a_text_that_repeats_itself_keeps_its_start(spark):
     docs = spark.createDataFrame([(1, "la " * 500, None, None)], ROWS)
     assert repeated_spans.without_repeated_spans(docs).first().text == "la " * 25
