@@ -210,7 +210,7 @@ def apply_sightings(log: DataFrame, resighted: DataFrame) -> DataFrame:
     latest = resighted.groupBy("signature", "type").agg(F.max("seen_at").alias("_seen"))
     j = log.join(latest, ["signature", "type"], "left")
     return j.select(*[F.coalesce(F.col("_seen"), F.col("updated_at")).alias(c)
-                      if c == "updated_at" else F.col(c) for c in LOG_COLUMNS])
+                      if c == "updated_at" else F.col(c) for c in log.columns])
 
 
 # ---- accounts ----------------------------------------------------------------------------------

@@ -67,8 +67,7 @@ def ingest_discord(state: State, raw: DataFrame, root: str, as_of: _dt.datetime
     new = state.append("discord", merge.register_discord_accounts(raw, state["discord"]))
     state.append("discord_nfts", new.select("discord_id", "nft_symbol"))
     rows, rej = merge.discord_snapshots(raw, state["discord"])
-    state.append("discord_stats", merge.not_stored(rows, state["discord_stats"], "discord_id"),
-                 utc_day(F.col("created_at")))
+    state.extend("discord_stats", merge.not_stored(rows, state["discord_stats"], "discord_id"))
     fails = merge.discord_failures(raw, state["discord"])
     write_table(fails.unionByName(rej.select("nft_symbol", "reason", "run_id", "request_seq")),
                 root, "discord_rejects")
@@ -91,8 +90,7 @@ def ingest_twitter(state: State, raw: DataFrame, root: str, as_of: _dt.datetime
                                                                   state["twitter"]))
     state.append("twitter_nfts", new.select("twitter_id", "nft_symbol"))
     rows, rej = merge.twitter_snapshots(raw, state["twitter_nfts"])
-    state.append("twitter_stats", merge.not_stored(rows, state["twitter_stats"], "twitter_id"),
-                 utc_day(F.col("created_at")))
+    state.extend("twitter_stats", merge.not_stored(rows, state["twitter_stats"], "twitter_id"))
     bad = _rejects(landing.responses(raw, "twitter"), "twitter").select(
         "run_id", "request_seq", F.col("request_key").alias("nft_symbol"), "reason")
     write_table(bad.unionByName(rej), root, "twitter_rejects")
@@ -107,8 +105,7 @@ def ingest_market(state: State, raw: DataFrame, root: str) -> DataFrame:
     rows, rej = merge.market_snapshot_rows(landing.responses(raw, "market"), state["nfts"])
     write_table(rej, root, "market_rejects")
     rows = rows.select(*column_names("nft_market"))
-    state.append("nft_market", merge.not_stored(rows, state["nft_market"], "nft_symbol"),
-                 utc_day(F.col("created_at")))
+    state.extend("nft_market", merge.not_stored(rows, state["nft_market"], "nft_symbol"))
     return rows
 
 
@@ -134,7 +131,10 @@ def ingest_activity(state: State, raw: DataFrame, root: str,
 
 def sales_log(state: State) -> DataFrame:
     """The sales log with the last sighting of each sale in ``updated_at``."""
-    return merge.apply_sightings(state["nft_activity"], state[SALE_SIGHTINGS])
+    log = state["nft_activity"]
+    if not state.added.get(SALE_SIGHTINGS):
+        return log
+    return merge.apply_sightings(log, state[SALE_SIGHTINGS])
 
 
 def ingest_catalog_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -259,6 +259,28 @@ def continue_populate(spark: SparkSession, data_dir: str, store: str | None = No
     return row_counts(State.last_committed(spark, data_dir, store))
 
 
+def compact_tables(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Joins the many small folders that runs have added to the tables in ``store``.
+
+    Sightings move into the sales log: days with a sale that was seen again are
+    written anew, and reading the log needs no join until the next run. For that,
+    the first call copies the log that the tables began with into the store. No row
+    changes for readers. Runs while no other run commits; returns the row count of
+    every table.
+    """
+    state = State.last_committed(spark, data_dir, store)
+    if state.added.get(SALE_SIGHTINGS):
+        log, seen = "nft_activity", state[SALE_SIGHTINGS]
+        state.take_in(log, utc_day_of_epoch(F.col("blocktime")))
+        state.merge_folders(log, state.days_with(log, seen, ["signature", "type"]),
+                            lambda rows: merge.apply_sightings(rows, seen))
+        del state.added[SALE_SIGHTINGS]
+    for name in sorted(state.added):
+        state.merge_folders(name)
+    state.commit()
+    return row_counts(state)
+
+
 def _fact_day(name: str) -> F.Column:
     """The UTC day a fact row belongs to: poll day, or block day for sales."""
     if name == "nft_activity":

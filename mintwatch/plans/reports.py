@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mintwatch.operators import daily, links, market, sales, snapshots, trades
 from mintwatch.session import AS_OF
+from mintwatch.sources.state import State
 from mintwatch.sources.tables import Tables
 
 
@@ -18,6 +19,15 @@ def collection_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                       t.twitter_nfts, t.twitter_stats)
 
 
+def current_overview(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """The overview over the tables that runs keep up to date in ``store``. It reads the
+    newest row of each collection and account, not their series."""
+    state = State.last_committed(spark, data_dir, store)
+    return market.collection_overview(
+        state["nfts"], state.latest("nft_market"), state["discord_nfts"],
+        state.latest("discord_stats"), state["twitter_nfts"], state.latest("twitter_stats"))
+
+
 def latest_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.latest_market(Tables(spark, data_dir).nft_market)
 

@@ -6,7 +6,11 @@ has its name, readers see the tables as they were; a run that stops earlier
 leaves only folders that nothing lists. One run at a time may commit.
 
 Tables that only grow are never copied: each commit adds a folder, split by day
-where rows have one, and readers of recent days open only those.
+where rows have one, and readers of recent days open only those. ``merge_folders``
+joins a day's many folders into one. Beside each snapshot series, its newest row per
+entity is kept, so that reports of the present don't read the past.
+
+Folders that newer commits no longer list stay where they are, for readers of older ones.
 """
 
 from __future__ import annotations
@@ -15,14 +19,17 @@ import datetime as _dt
 import json
 import os
 import uuid
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from mintwatch.functions.columns import utc_day
+from mintwatch.operators.snapshots import latest_snapshot
 from mintwatch.schemas import TABLES
 from mintwatch.sources.files import file_system
-from mintwatch.sources.tables import read_table, table_path, write_table
+from mintwatch.sources.tables import table_path, write_table
 
 ALL_TABLES = ["nfts", "discord", "discord_nfts", "discord_stats", "twitter", "twitter_nfts",
               "twitter_stats", "nft_market", "nft_activity"]
@@ -36,6 +43,8 @@ _OWN = {
     SALE_SIGHTINGS: StructType().add("signature", "string").add("type", "string")
     .add("seen_at", "timestamp"),
 }
+# The snapshot series, and whose snapshots they hold.
+SERIES = {"nft_market": "nft_symbol", "discord_stats": "discord_id", "twitter_stats": "twitter_id"}
 _COMMITS = "_commits"
 
 
@@ -83,7 +92,7 @@ class State:
             raise RuntimeError(f"could not publish {name}")
 
     def _schema(self, name: str) -> StructType:
-        return _OWN.get(name) or TABLES[name]
+        return _OWN.get(name) or TABLES[name.removeprefix("latest_")]
 
     def _additions(self, name: str) -> DataFrame:
         """Rows added by commits, with ``day``, NULL where a row has none."""
@@ -92,9 +101,10 @@ class State:
                 .parquet(*self.added[name]).select(*schema.names))
 
     def _first(self, name: str) -> DataFrame:
-        if name in _OWN:
-            return self.spark.createDataFrame([], _OWN[name])
-        return read_table(self.spark, self.roots[name], name)
+        root = self.roots.get(name)
+        if root is None:
+            return self.spark.createDataFrame([], self._schema(name))
+        return self.spark.read.schema(self._schema(name)).parquet(table_path(root, name))
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self._first(name)
@@ -132,12 +142,67 @@ class State:
         only.added[name] = [folder]
         return only._additions(name).drop("day")
 
+    def latest(self, name: str) -> DataFrame:
+        """The newest row of each entity of a snapshot series."""
+        if f"latest_{name}" in self.roots:
+            return self[f"latest_{name}"]
+        return latest_snapshot(self[name], SERIES[name])
+
+    def extend(self, name: str, rows: DataFrame) -> None:
+        """Adds snapshots to a series by day. Its newest rows follow from those before and
+        the added ones alone, in whatever order snapshots arrive."""
+        before = self.latest(name)
+        added = self.append(name, rows, utc_day(F.col("created_at")))
+        self.put(f"latest_{name}", latest_snapshot(before.unionByName(added), SERIES[name]))
+
+    def take_in(self, name: str, day: Column) -> None:
+        """Copies the rows that a table began with into the store, by day."""
+        rows = self._first(name)
+        if self.roots.get(name) is not None:
+            self.roots[name] = None
+            self.append(name, rows, day)
+
+    def days_with(self, name: str, keys: DataFrame, on: list[str]) -> list[_dt.date | None]:
+        """Days of the added rows that have one of the keys."""
+        hit = self._additions(name).select(*on, "day").join(keys.select(*on), on, "left_semi")
+        return [r.day for r in hit.select("day").distinct().collect()]
+
+    def merge_folders(self, name: str, days: Collection[_dt.date | None] = (),
+                      change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Writes each day that lies in several folders, and each of ``days``, anew into one
+        folder, with ``change`` applied to its rows. Other days stay as they are."""
+        places = self._folders_by_day(name)
+        asked = {f"day={d or '__HIVE_DEFAULT_PARTITION__'}" for d in days}
+        old = {d for d, folders in places.items() if len(folders) > 1 or d in asked}
+        if not old:
+            return
+        self.added[name] = [folder for d in sorted(old) for folder in places[d]]
+        rows = change(self._additions(name))
+        self.append(name, rows, F.col("day") if any(old) else None)
+        self.added[name] = [folder for d in sorted(places.keys() - old) for folder in places[d]
+                            ] + self.added[name][-1:]
+
+    def _folders_by_day(self, name: str) -> dict[str, list[str]]:
+        """Folders of the added rows by the name of their day, empty where rows have none."""
+        places: dict[str, list[str]] = {}
+        for folder in self.added.get(name, []):
+            files, where = file_system(self.spark, folder)
+            inside = [f.getPath().getName() for f in files.listStatus(where)]
+            days = [d for d in inside if d.startswith("day=")]
+            if os.path.basename(folder).startswith("day="):
+                places.setdefault(os.path.basename(folder), []).append(folder)
+            elif days or any(f.endswith(".parquet") for f in inside):
+                for d in days or [""]:
+                    places.setdefault(d, []).append(os.path.join(folder, d) if d else folder)
+        return places
+
 
 def row_counts(state: State) -> DataFrame:
     """``table_name``, ``location`` and ``rows`` of every stored table."""
     out = None
     for name in ALL_TABLES:
-        places = [table_path(state.roots[name], name), *state.added.get(name, [])]
+        places = [*([table_path(state.roots[name], name)] if state.roots[name] else []),
+                  *state.added.get(name, [])]
         part = state[name].agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.lit(places[-1]).alias("location"), "rows")
         out = part if out is None else out.unionByName(part)

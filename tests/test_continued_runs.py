@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from mintwatch.plans import ingest
+from mintwatch.operators import market
+from mintwatch.operators.snapshots import latest_snapshot
+from mintwatch.plans import ingest, reports
 from mintwatch.session import AS_OF
-from mintwatch.sources.state import ALL_TABLES, State
+from mintwatch.sources.state import ALL_TABLES, SALE_SIGHTINGS, SERIES, State
 
 
 @pytest.fixture()
@@ -88,3 +90,56 @@ def test_recent_days_are_read_alone(spark, data_root, tmp_path):
     fresh = F.col("created_at").isNull() | (F.col("created_at") >= F.lit(since))
     assert recent.where(fresh).count() == read["nft_market"].where(fresh).count()
     assert recent.count() < read["nft_market"].count()
+
+
+def test_newest_rows_follow_the_series(spark, data_root, tmp_path):
+    data, store = os.path.join(data_root, "sf0.001"), str(tmp_path)
+    for shift in ("INTERVAL 2 DAYS", "-INTERVAL 900 DAYS", "INTERVAL 1 DAY", "NULL"):
+        state = State.last_committed(spark, data, store)
+        for name in SERIES:
+            rows = State(spark, data, store)[name].where(F.col("ingest_seq") % 3 == 0)
+            state.extend(name, rows.withColumn(
+                "created_at", F.expr(f"created_at + {shift}").cast("timestamp")).withColumn(
+                "ingest_seq", F.col("ingest_seq") + 10 ** 6 * (state.version + 1)))
+        state.commit()
+        state = State.last_committed(spark, data, store)
+        for name, key in SERIES.items():
+            assert sorted(map(str, state.latest(name).collect())) == sorted(
+                map(str, latest_snapshot(state[name], key).collect()))
+    now = reports.current_overview(spark, data, store)
+    assert "added=" not in " ".join(f for f in now.inputFiles() if "_stats" in f or "market" in f)
+    whole = market.collection_overview(*(state[name] for name in (
+        "nfts", "nft_market", "discord_nfts", "discord_stats", "twitter_nfts", "twitter_stats")))
+    assert sorted(map(str, now.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_compaction_changes_files_only(spark, data_root, tmp_path):
+    data, store = os.path.join(data_root, "sf0.001"), str(tmp_path)
+    sales = State(spark, data, store)["nft_activity"]
+    for turn in range(3):
+        state = State.last_committed(spark, data, store)
+        # Sales of the first run again under other signatures, some without a time.
+        more = sales.limit(50).withColumn("signature", F.concat("signature", F.lit(f"-{turn}")))
+        day = F.when(F.lit(turn < 2), F.to_date(F.timestamp_seconds("blocktime")))
+        state.append("nft_activity", more, day)
+        seen = sales.orderBy("signature").limit(5).unionByName(more.orderBy("signature").limit(2))
+        state.append(SALE_SIGHTINGS, seen.select("signature", "type", F.lit(
+            dt.datetime(2024, 2, 1 + turn)).alias("seen_at")))
+        state.extend("nft_market", state["nft_market"].limit(9))
+        state.append("discord_nfts", state["discord_nfts"].limit(2))
+        state.commit()
+    state = State.last_committed(spark, data, store)
+    before = _tables(state)
+    counts = {r.table_name: r.rows for r in ingest.compact_tables(spark, data, store).collect()}
+    after = State.last_committed(spark, data, store)
+    assert after.version == 4 and _tables(after)["log"] == before["log"]
+    assert {k: v for k, v in _tables(after).items() if k not in ("log", "nft_activity")} == {
+        k: v for k, v in before.items() if k not in ("log", "nft_activity")}
+    assert counts == {name: len(before[name]) for name in ALL_TABLES}
+    assert "Join" not in ingest.sales_log(after)._jdf.queryExecution().toString()
+    for name in after.added:
+        assert all(len(folders) == 1 for folders in after._folders_by_day(name).values())
+    # A second call finds nothing to join, and an older commit can still be read.
+    ingest.compact_tables(spark, data, store)
+    assert State.last_committed(spark, data, store).added == after.added
+    assert _tables(state) == before
