@@ -57,8 +57,8 @@ def _borders(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first word and end of each run: from every border, the fewest segments
-    onwards and the fewest backwards that have ``LEAST_WORDS`` words."""
+    """Hash, first word and end of each run: the fewest segments that have ``LEAST_WORDS``
+    words, from every border onwards and from the end of every sentence backwards."""
     split = [s.lower().split() for s in sentences(text)]
     total = np.cumsum([0, *map(len, split)])
     n = int(total[-1])
@@ -66,13 +66,15 @@ def runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     joined = "\n".join(w for s in split for w in s).encode("utf-8", "surrogatepass")
     words = np.fromiter(map(xxhash.xxh3_64_intdigest, joined.split(b"\n")), np.uint64, n)
-    borders = _borders(words, np.unique(total[total < n]))
+    starts = np.unique(total[total < n])
+    borders = _borders(words, starts)
     onwards = borders[borders <= n - LEAST_WORDS]
-    back = borders[borders >= LEAST_WORDS]
-    first = np.concatenate([
-        onwards, borders[np.searchsorted(borders, back - LEAST_WORDS, "right") - 1]])
-    end = np.concatenate([borders[np.searchsorted(borders, onwards + LEAST_WORDS)], back])
-    first, end = np.unique(np.stack([first, end]), axis=1)
+    ends = borders[np.searchsorted(borders, onwards + LEAST_WORDS)]
+    back = np.append(starts, n)
+    back = back[back >= LEAST_WORDS]
+    at = np.searchsorted(borders, back - LEAST_WORDS, "right") - 1
+    other = ends[at] != back
+    first, end = np.append(onwards, onwards[at[other]]), np.append(ends, back[other])
     # A polynomial hash: the difference of two prefix sums, moved to place 0.
     prefix = np.concatenate([[np.uint64(0)], np.cumsum(words * _powers(_BASE, n))])
     hashes = (prefix[end] - prefix[first]) * _powers(_INVERSE, n)[first]

@@ -121,8 +121,8 @@ def test_passages_inside_long_sentences_go(spark):
 
 
 def _segment_ends(text):
-    """Words of a text and where its segments end, pair by pair of words."""
-    words, ends, mask = [], [0], 2 ** 64 - 1
+    """Words of a text, where its segments end and where its sentences do, word by word."""
+    words, ends, whole, mask = [], [0], [], 2 ** 64 - 1
     for sentence in repeated_spans.sentences(text):
         own = sentence.lower().split()
         hashes = [xxhash.xxh3_64_intdigest(w.encode()) for w in own]
@@ -133,16 +133,17 @@ def _segment_ends(text):
                 ends.append(len(words) + i)
         words += own
         ends.append(len(words))
-    return words, sorted(set(ends))
+        whole.append(len(words))
+    return words, sorted(set(ends)), whole
 
 
 def _without_repeats(rows):
     """Words left of each text, by comparing the words of all runs of segments."""
     places, least = {}, repeated_spans.LEAST_WORDS
     for doc, text in sorted(rows):
-        words, ends = _segment_ends(text or "")
+        words, ends, whole = _segment_ends(text or "")
         found = {(a, next(b for b in ends if b >= a + least)) for a in ends if a + least <= len(words)}
-        found |= {(max(a for a in ends if a <= b - least), b) for b in ends if b >= least}
+        found |= {(max(a for a in ends if a <= b - least), b) for b in whole if b >= least}
         for a, b in sorted(found):
             places.setdefault(tuple(words[a:b]), []).append((doc, a))
     gone = {}
