@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from mintwatch.functions.columns import lamports_to_sol
 from mintwatch.operators.sales import sales
+from mintwatch.session import stored
 
 MICROS_PER_HOUR = 3_600_000_000
+# Collections of up to so many buyers are compared by lists of their buyers.
+LISTED_BUYERS = 128
+_PAIR = ["symbol_a", "symbol_b", "buyers_a", "buyers_b"]
 
 
 def sale_floor_ratio(activity: DataFrame, market: DataFrame) -> DataFrame:
@@ -77,43 +81,92 @@ def token_resales(activity: DataFrame) -> DataFrame:
         F.coalesce(F.col("first_sold") < moment, F.lit(False)).alias("bought_back"))
 
 
-def shared_audiences(activity: DataFrame, min_buyers: int = 5) -> DataFrame:
+def shared_audiences(activity: DataFrame, min_buyers: int = 5,
+                     listed: int = LISTED_BUYERS) -> DataFrame:
     """Pairs of collections where half of all buyers of either bought both.
 
     Such a pair shares a wallet among the rarer half of each one's buyers,
-    rarest first by the number of collections a wallet bought. Only
-    those halves are joined, so wallets that buy everything bring no pairs
-    together; the pairs found are then counted over all buyers. The half is
-    cut by counts per rarity and hash bucket instead of a sort of all buyers.
+    rarest first by the number of collections a wallet bought. Only those
+    halves are joined, so wallets that buy everything bring no pairs together.
+    Collections of up to ``listed`` buyers carry the list of them into that
+    join, which decides on each pair at once. Pairs with a larger collection
+    are first found and then counted.
     """
-    bought = sales(activity).select("nft_symbol", "buyer").distinct()
+    bought = sales(activity).where("nft_symbol IS NOT NULL").select(
+        "nft_symbol", "buyer").distinct()
     sizes = bought.groupBy("nft_symbol").agg(F.count(F.lit(1)).alias("buyers")).where(
         F.col("buyers") >= min_buyers)
     audience = bought.join(sizes, "nft_symbol")
-    spread = audience.groupBy("buyer").agg(F.count(F.lit(1)).alias("spread")).where("spread > 1")
+    # Wallets that bought one collection only match nothing. The others are numbered, rarest first.
+    wallets = stored(
+        audience.groupBy("buyer").agg(F.count(F.lit(1)).alias("spread")).where("spread > 1")
+        .orderBy("spread", "buyer").withColumn("wallet", F.monotonically_increasing_id()),
+        "shared-wallets")
+    members = stored(audience.join(wallets, "buyer").select(
+        "nft_symbol", "buyers", "spread", "wallet"), "shared-members")
+    pairs = _listed_pairs(members.where(F.col("buyers") <= listed)).unionByName(
+        _counted_pairs(members.where(2 * F.col("buyers") > listed), listed))
+    either = F.col("buyers_a") + F.col("buyers_b") - F.col("shared")
+    return pairs.where(2 * F.col("shared") >= either).select(
+        *_PAIR, "shared", (F.col("shared") / either).alias("overlap"))
+
+
+def _listed_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of collections with few buyers, each met at the rarest wallet they share.
+
+    The smaller one of a pair shares two thirds of its buyers, the larger one half.
+    ``marks`` has a bit for each wallet, and ``spare`` counts wallets without
+    one of their own. They rule out most pairs before lists are compared.
+    """
+    bit = F.expr("shiftleft(1L, cast(pmod(xxhash64(wallet), 64) AS int))")
+    lists = members.groupBy("nft_symbol", "buyers").agg(
+        F.sort_array(F.collect_list("wallet")).alias("wallets"), F.bit_or(bit).alias("marks")
+    ).withColumn("spare", F.size("wallets") - F.bit_count("marks"))
+
+    def rarest(parts: int, side: str) -> DataFrame:
+        single = F.col("buyers") - F.size("wallets")
+        first = F.greatest(F.floor(F.col("buyers") / parts) + 1 - single, F.lit(0)).cast("int")
+        return lists.select(F.explode(F.slice("wallets", 1, first)).alias("wallet"),
+                            *[F.col(c).alias(f"{c}_{side}") for c in lists.columns])
+
+    return rarest(3, "s").join(rarest(2, "t"), "wallet").where(
+        "(buyers_s < buyers_t OR buyers_s = buyers_t AND nft_symbol_s < nft_symbol_t)"
+        " AND 2 * buyers_s >= buyers_t"
+        " AND 3 * (bit_count(marks_s & marks_t) + least(spare_s, spare_t)) >= buyers_s + buyers_t"
+        " AND 3 * size(array_intersect(wallets_s, wallets_t)) >= buyers_s + buyers_t"
+        " AND array_min(array_intersect(wallets_s, wallets_t)) = wallet").select(
+        F.least("nft_symbol_s", "nft_symbol_t").alias("symbol_a"),
+        F.greatest("nft_symbol_s", "nft_symbol_t").alias("symbol_b"),
+        F.expr("if(nft_symbol_s < nft_symbol_t, buyers_s, buyers_t)").alias("buyers_a"),
+        F.expr("if(nft_symbol_s < nft_symbol_t, buyers_t, buyers_s)").alias("buyers_b"),
+        F.size(F.array_intersect("wallets_s", "wallets_t")).cast("long").alias("shared"))
+
+
+def _counted_pairs(members: DataFrame, listed: int) -> DataFrame:
+    """Pairs with a collection of more than ``listed`` buyers.
+
+    The half is cut by counts per rarity and hash bucket instead of a sort of
+    all buyers.
+    """
     rarity = ["nft_symbol", "spread", "bucket"]
-    ranked = audience.join(spread, "buyer").withColumn(
-        "bucket", F.pmod(F.xxhash64("buyer"), F.lit(1024)))
+    ranked = members.withColumn("bucket", F.pmod(F.xxhash64("wallet"), F.lit(1024)))
     rarer = Window.partitionBy("nft_symbol").orderBy("spread", "bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    # Wallets that bought one collection only come first and match nothing.
     counts = ranked.groupBy(*rarity, "buyers").agg(F.count(F.lit(1)).alias("n"))
     single = F.col("buyers") - F.sum("n").over(Window.partitionBy("nft_symbol"))
     halves = counts.withColumn(
         "earlier", single + F.coalesce(F.sum("n").over(rarer), F.lit(0))).where(
             F.col("earlier") <= F.floor(F.col("buyers") / 2)).select(*rarity)
-    rare = ranked.join(halves, rarity).select("nft_symbol", "buyer", "buyers")
-    one = rare.toDF("symbol_a", "buyer", "buyers_a")
-    two = rare.toDF("symbol_b", "buyer", "buyers_b")
-    pairs = one.join(two, "buyer").where(
+    rare = ranked.join(halves, rarity).select("nft_symbol", "wallet", "buyers")
+    one = rare.toDF("symbol_a", "wallet", "buyers_a")
+    two = rare.toDF("symbol_b", "wallet", "buyers_b")
+    pairs = one.join(two, "wallet").where(
         "symbol_a < symbol_b AND 2 * least(buyers_a, buyers_b) >= greatest(buyers_a, buyers_b)"
-    ).select("symbol_a", "symbol_b", "buyers_a", "buyers_b").distinct()
-    counted = (pairs.join(bought.toDF("symbol_a", "buyer"), "symbol_a")
-               .join(bought.toDF("symbol_b", "buyer"), ["symbol_b", "buyer"])
-               .groupBy(*pairs.columns).agg(F.count(F.lit(1)).alias("shared")))
-    either = F.col("buyers_a") + F.col("buyers_b") - F.col("shared")
-    return counted.where(2 * F.col("shared") >= either).select(
-        *pairs.columns, "shared", (F.col("shared") / either).alias("overlap"))
+    ).where(F.greatest("buyers_a", "buyers_b") > listed).select(*_PAIR).distinct()
+    bought = members.select("nft_symbol", "wallet")
+    return (pairs.join(bought.toDF("symbol_a", "wallet"), "symbol_a")
+            .join(bought.toDF("symbol_b", "wallet"), ["symbol_b", "wallet"])
+            .groupBy(*_PAIR).agg(F.count(F.lit(1)).alias("shared")))
 
 
 # Reference SQL (DuckDB dialect) stating the same results, used as test oracles.
