@@ -8,6 +8,9 @@ the border that turns out to be frequent may have frequent phrases around it tha
 were not counted, so the last pass, which reads the words of the frequent phrases,
 counts all that contain such a one. The sample decides what is counted when,
 never what is found.
+
+Phrases are counted by 64-bit hashes. Each is counted with the key of one text
+that has it, and the last pass reads a phrase's words from that text only.
 """
 
 from __future__ import annotations
@@ -54,7 +57,7 @@ def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 class _Text:
     """The words of some texts, in stretches without punctuation or line breaks."""
 
-    def __init__(self, texts: pa.Array, langs: pa.Array):
+    def __init__(self, texts: pa.Array, langs: pa.Array, keys: pa.Array):
         split = pc.split_pattern_regex(
             pc.replace_substring_regex(pc.ascii_lower(texts), _BREAKS, " \n "), _SPACE)
         pieces = split.flatten()
@@ -65,6 +68,7 @@ class _Text:
         self.dictionary, self.codes, self.words = _hashed(pieces.filter(pa.array(filled)))
         self.names, lang, seeds = _hashed(langs)
         self.lang = lang[owner[filled]]
+        self.key = keys.to_numpy().view(np.uint64)[owner[filled]]
         # A language may have the name of a word, so its hash is mixed once more.
         self.hashes = _mixed(self.words + _mixed(seeds)[owner[filled]])
 
@@ -89,54 +93,76 @@ class _Text:
             yield n, starts, hashes
 
 
-def _hash_counts(text: _Text, proposed: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Numbers of all phrases of the sample, or of those with proposed parts in all texts."""
-    if proposed is None:
-        text.draw_sample()
-    shorter = None
+def _sample_counts(text: _Text) -> Iterator[pa.RecordBatch]:
+    """Numbers of all phrases of the sample."""
+    text.draw_sample()
     for _, starts, hashes in text.phrases():
-        if proposed is not None:
-            if shorter is not None:
-                starts = starts[shorter[starts] & shorter[starts + 1]]
-            shorter = _marked(proposed, hashes)
         found, times = np.unique(hashes[starts], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)],
                                          ["hash", "times"])
 
 
-def _named_counts(text: _Text, proposed: np.ndarray, frequent: np.ndarray
-                  ) -> Iterator[pa.RecordBatch]:
-    """Numbers of frequent phrases and of those that were not counted before, with their words.
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct hash, and how often it is there."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
+    return order[first], np.diff(np.append(first, len(ordered)))
+
+
+def _hash_counts(text: _Text, proposed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Numbers of the phrases with proposed parts, each with the key of a text that has it."""
+    shorter = None
+    for _, starts, hashes in text.phrases():
+        if shorter is not None:
+            starts = starts[shorter[starts] & shorter[starts + 1]]
+        shorter = _marked(proposed, hashes)
+        at, times = _distinct(hashes[starts])
+        at = starts[at]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hashes[at].view(np.int64)), pa.array(times),
+             pa.array(text.key[at].view(np.int64))], ["hash", "times", "key"])
+
+
+def _named_counts(text: _Text, proposed: np.ndarray, frequent: np.ndarray, keyed: np.ndarray,
+                  again: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Words of the frequent phrases, and numbers of those that were not counted before.
 
-    A row for the empty phrase holds the number of all words.
+    ``times`` is NULL for a phrase that was counted. Its words come from the text
+    it was counted with, which has a bit in ``keyed`` and, by other bits of the
+    hash, in ``again``. A row for the empty phrase holds the number of all words.
     """
     kinds, times = np.unique(text.lang, return_counts=True)
     yield pa.RecordBatch.from_arrays(
-        [text.names.take(pa.array(kinds)), pa.array([""] * len(kinds), pa.string()),
-         pa.array(np.zeros(len(kinds), np.int32)), pa.array(times)], _NAMED)
-    likely = counted = None
+        [pa.array(np.zeros(len(kinds), np.int64)), text.names.take(pa.array(kinds)),
+         pa.array([""] * len(kinds), pa.string()), pa.array(np.zeros(len(kinds), np.int32)),
+         pa.array(times)], _NAMED)
+    likely = shorter = None
     for n, starts, hashes in text.phrases():
-        wanted = _marked(frequent, hashes)
+        wanted, counted = _marked(frequent, hashes), np.ones(len(hashes), bool)
         if likely is not None:
-            missed = np.zeros(len(hashes), bool)
-            missed[starts] = (likely[starts] & likely[starts + 1]
-                              & ~(counted[starts] & counted[starts + 1]))
-            wanted |= missed
-        likely, counted = wanted, _marked(proposed, hashes)
+            counted[starts] = shorter[starts] & shorter[starts + 1]
+            wanted[starts] = np.where(counted[starts], wanted[starts],
+                                      likely[starts] & likely[starts + 1])
+        likely, shorter = wanted, _marked(proposed, hashes)
         starts = starts[wanted[starts]]
-        _, at, times = np.unique(hashes[starts], return_index=True, return_counts=True)
+        starts = starts[~counted[starts] | _marked(keyed, hashes[starts] ^ text.key[starts])]
+        starts = starts[~counted[starts] | _marked(
+            again, (hashes[starts] >> np.uint64(_BITS)) ^ text.key[starts])]
+        at, times = _distinct(hashes[starts])
         at = starts[at]
         parts = [text.dictionary.take(pa.array(text.codes[at + i])) for i in range(n)]
         yield pa.RecordBatch.from_arrays(
-            [text.names.take(pa.array(text.lang[at])), pc.binary_join_element_wise(*parts, " "),
-             pa.array(np.full(len(at), n, np.int32)), pa.array(times)], _NAMED)
+            [pa.array(hashes[at].view(np.int64)), text.names.take(pa.array(text.lang[at])),
+             pc.binary_join_element_wise(*parts, " "), pa.array(np.full(len(at), n, np.int32)),
+             pa.array(times, mask=counted[at])], _NAMED)
 
 
-_NAMED = ["lang", "phrase", "n_words", "times"]
+_NAMED = ["hash", "lang", "phrase", "n_words", "times"]
 
 
-def _count(documents: DataFrame, counter: Callable, *bits: np.ndarray | None) -> DataFrame:
-    """Adds up what ``counter`` finds in all documents, some megabytes of text at a time."""
+def _count(documents: DataFrame, counter: Callable, kind: str, *bits: np.ndarray) -> DataFrame:
+    """What ``counter`` finds in all documents, some megabytes of text at a time."""
     shared = documents.sparkSession.sparkContext.broadcast(bits)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,13 +173,10 @@ def _count(documents: DataFrame, counter: Callable, *bits: np.ndarray | None) ->
                 reach = (ends[begin - 1] if begin else 0) + _BYTES
                 end = max(begin + 1, int(np.searchsorted(ends, reach, "right")))
                 part = batch.slice(begin, end - begin)
-                yield from counter(_Text(part.column("text"), part.column("lang")), *shared.value)
+                yield from counter(_Text(*part.columns), *shared.value)
                 begin = end
 
-    named = counter is _named_counts
-    kind = "lang string, phrase string, n_words int, times long" if named else "hash long, times long"
-    return documents.mapInArrow(counted, kind).groupBy(*(_NAMED[:3] if named else ["hash"])).agg(
-        F.sum("times").alias("times"))
+    return documents.mapInArrow(counted, kind)
 
 
 def _bits(phrases: DataFrame) -> np.ndarray:
@@ -177,13 +200,24 @@ def frequent_phrases(documents: DataFrame, least: int, text: str = "text", lang:
     NULL language is ``und``.
     """
     rows = documents.select(F.coalesce(text, F.lit("")).alias("text"),
-                            F.coalesce(lang, F.lit("und")).alias("lang"))
+                            F.coalesce(lang, F.lit("und")).alias("lang"),
+                            F.xxhash64(F.coalesce(text, F.lit(""))).bitwiseAND(
+                                (1 << _BITS) - 1).alias("key"))
     # Phrases that are just frequent are likely to have this many occurrences in the sample.
     enough = max(2, least // (3 * _SAMPLED))
-    proposed = _bits(_count(rows, _hash_counts, None).where(F.col("times") >= enough))
-    frequent = _bits(_count(rows, _hash_counts, proposed).where(F.col("times") >= least))
-    counts = stored(_count(rows, _named_counts, proposed, frequent).where(
-        (F.col("times") >= least) | (F.col("n_words") == 0)), "phrase-counts")
+    times = F.sum("times").alias("times")
+    proposed = _bits(_count(rows, _sample_counts, "hash long, times long").groupBy("hash").agg(
+        times).where(F.col("times") >= enough))
+    found = stored(_count(rows, _hash_counts, "hash long, times long, key long", proposed).groupBy(
+        "hash").agg(times, F.min("key").alias("key")).where(F.col("times") >= least),
+        "phrase-hashes")
+    keyed = [_bits(found.select(part.bitwiseXOR(F.col("key")).alias("hash")))
+             for part in (F.col("hash"), F.shiftrightunsigned("hash", _BITS))]
+    named = _count(rows, _named_counts, "hash long, lang string, phrase string, n_words int,"
+                   " times long", proposed, _bits(found), *keyed).groupBy(*_NAMED[:4]).agg(times)
+    counts = stored(named.join(found.select("hash", F.col("times").alias("before")), "hash", "left")
+                    .select("lang", "phrase", "n_words", F.coalesce("times", "before").alias("times"))
+                    .where((F.col("times") >= least) | (F.col("n_words") == 0)), "phrase-counts")
     return (counts.where("n_words > 0"),
             counts.where("n_words = 0").select("lang", F.col("times").alias("n")))
 

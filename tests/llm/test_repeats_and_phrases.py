@@ -89,6 +89,18 @@ def test_collocations_equal_brute_force(spark, data_root):
     assert phrases.collocations(rows.limit(0), 8, 10).count() == 0
 
 
+def test_words_of_a_phrase_are_read_from_one_text(spark, monkeypatch):
+    made, count = [], phrases._count
+    monkeypatch.setattr(phrases, "_count", lambda *given: made.append(count(*given)) or made[-1])
+    rows = spark.createDataFrame([(f"one two three four five {i}", "en") for i in range(40)],
+                                 "text string, lang string").repartition(40)
+    frequent, totals = phrases.frequent_phrases(rows, least=40)
+    assert {r.times for r in frequent.collect()} == {40} and frequent.count() == 15
+    assert totals.collect() == [("en", 240)]
+    named = made[-1].groupBy(F.col("n_words") > 0).count().collect()
+    assert dict(map(tuple, named))[True] == 15
+
+
 def test_likeness_is_near_the_generalised_jaccard_similarity(spark):
     rng = random.Random(7)
     texts = list(ODD)
