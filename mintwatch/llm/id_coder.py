@@ -85,7 +85,7 @@ def _encode(ids: np.ndarray) -> list[bytes]:
     low, span = np.zeros(n, np.uint64), np.full(n, ~np.uint64(0))
     words, used = np.zeros((n, 2 * length + 5), np.uint32), np.zeros(n, np.int64)
     for t in range(length):
-        now = ids[:, t]
+        now = ids[:, t].astype(np.int64)
         two, one, ends = context.predict()
         slot = context.slot(now)
         share = np.where(two == now, 0, np.where(one == now, 1, np.where(
@@ -110,6 +110,7 @@ def _encode(ids: np.ndarray) -> list[bytes]:
     for shift in (48, 32, 16, 0):
         words[rows, used] = (low >> np.uint64(shift)) & np.uint64(0xFFFF)
         used += 1
+    words = words[:, :used.max()]
     while (over := words > 0xFFFF).any():
         words[over] -= 0x10000
         words[:, :-1] += over[:, 1:]
@@ -120,12 +121,12 @@ def _encode(ids: np.ndarray) -> list[bytes]:
 def _decode(blocks: list[bytes], length: int) -> np.ndarray:
     n = len(blocks)
     context, rows = _Context(n), np.arange(n)
-    words = np.zeros((n, max(map(len, blocks)) // 2 + 4), np.uint64)
+    words = np.zeros((n, max(map(len, blocks)) // 2 + 4), np.uint16)
     for i, block in enumerate(blocks):
         words[i, :len(block) // 2] = np.frombuffer(block, "<u2")
-    left = sum(words[:, i] << np.uint64(48 - 16 * i) for i in range(4))
+    left = sum(words[:, i].astype(np.uint64) << np.uint64(48 - 16 * i) for i in range(4))
     used, span = np.full(n, 4), np.full(n, ~np.uint64(0))
-    out = np.zeros((n, length), np.int64)
+    out = np.zeros((n, length), "<u4")
     for t in range(length):
         two, one, ends = context.predict()
         unit = span >> np.uint64(12)
@@ -162,11 +163,11 @@ def encode_blocks(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
     plain = np.ascontiguousarray(ids, "<u4")
     sums = [zlib.crc32(plain[i:i + BLOCK]) for i in range(0, len(plain), BLOCK)]
     whole = len(ids) // BLOCK
-    rows, out = ids[:whole * BLOCK].reshape(-1, BLOCK).astype(np.int64), []
+    rows, out = plain[:whole * BLOCK].reshape(-1, BLOCK), []
     for i in range(0, whole, ABREAST):
         out += _encode(rows[i:i + ABREAST])
-    if len(rest := ids[whole * BLOCK:]):
-        out += _encode(rest[None].astype(np.int64))
+    if len(rest := plain[whole * BLOCK:]):
+        out += _encode(rest[None])
     return out, sums
 
 
@@ -177,7 +178,7 @@ def decode_blocks(blocks: list[bytes], sums: list[int], total: int) -> np.ndarra
         out.append(_decode(blocks[i:min(i + ABREAST, whole)], BLOCK).ravel())
     if total % BLOCK:
         out.append(_decode(blocks[whole:], total % BLOCK).ravel())
-    ids = np.concatenate(out).astype("<u4") if out else np.empty(0, "<u4")
+    ids = np.concatenate(out) if out else np.empty(0, "<u4")
     for i, wanted in enumerate(sums):
         if zlib.crc32(ids[i * BLOCK:(i + 1) * BLOCK]) != wanted:
             raise ValueError(f"block {i} is damaged: its checksum differs")

@@ -33,6 +33,8 @@ _HASHES = CHUNKS * PLACES
 _SPREAD = np.random.default_rng(7)
 _FACTORS = _SPREAD.integers(1, 1 << 62, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD_FACTORS = _SPREAD.integers(1, 1 << 62, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Texts whose full sets are held at a time.
+_AT_ONCE = 256
 # Rows up to which the sampled texts are broadcast instead of shuffled.
 _SMALL = 2_000_000
 
@@ -118,7 +120,7 @@ _SHINGLED = "set_id long, shingles binary, size int, spare int, outline array<lo
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (b.slice(i, _AT_ONCE) for b in batches for i in range(0, b.num_rows, _AT_ONCE)):
         sets = [shingle_set(t.as_py()) for t in batch.column("text")]
         outlines = [outline(s) for s in sets]
         yield pa.RecordBatch.from_arrays(

@@ -7,6 +7,7 @@ never split over segments.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -24,11 +25,12 @@ from mintwatch.llm.id_coder import ABREAST, BLOCK, decode_blocks, encode_blocks
 
 _SEGMENT_IDS = ABREAST * BLOCK
 _KEPT_PIECES = 400_000
-# Texts that are encoded together.
-_TEXTS = 128
+# Texts that are split together, and pieces that the tokenizer gets in one call: what it returns
+# takes far more memory than the ids.
+_TEXTS, _PIECES_AT_ONCE = 128, 1024
 # Text between ASCII white space, with punctuation after a plain word apart. Some letters, which
 # follow here, stay with the punctuation.
-_PIECES = r"[^\W_]+%s(?=[.,;:!?]+(?:[ \t\n\r\f\v]|\Z))|[^ \t\n\r\f\v]+"
+_PIECES = r"[^\W_]++%s(?=[.,;:!?]+(?:[ \t\n\r\f\v]|\Z))|[^ \t\n\r\f\v]+"
 _FILES = ("part int, segment int, doc_ids array<long>, lengths array<long>, n_ids long,"
           " sums array<long>, blocks array<binary>")
 
@@ -56,8 +58,9 @@ class PieceEncoder:
         self.by_piece = self._ids([probe])[0] == b"".join(self._ids(self.pieces.findall(probe)))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for i in range(0, len(texts), _PIECES_AT_ONCE)
+                for e in self.tokenizer.encode_batch_fast(texts[i:i + _PIECES_AT_ONCE],
+                                                          add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -74,6 +77,8 @@ class PieceEncoder:
 
 @cache
 def _encoder(path: str) -> PieceEncoder:
+    # Spark runs a task on each core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return PieceEncoder(path)
 
 
@@ -110,6 +115,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
                 if size >= _SEGMENT_IDS:
                     yield packed()
                     count, ids, held, size = count + 1, [], [], 0
+        # The process may go on to other tasks, which need the memory.
+        encoder.known.clear()
         if held:
             yield packed()
 

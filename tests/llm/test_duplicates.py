@@ -2,6 +2,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
@@ -214,3 +215,11 @@ def test_html_becomes_lines(spark):
     text = spark.createDataFrame([(page,)], "h string").select(
         line_dedup.html_lines(F.col("h")).alias("t")).first().t
     assert [x.strip() for x in text.split("\n") if x.strip()] == ["One", "Two & 3", "xy"]
+
+
+def test_full_sets_are_made_for_a_few_texts_at_a_time():
+    texts = pa.RecordBatch.from_pydict({
+        "set_id": list(range(1000)), "text": [f"a b c d e f {i}" for i in range(1000)]})
+    made = list(near_duplicates._shingled(iter([texts])))
+    assert max(b.num_rows for b in made) <= 256
+    assert [i for b in made for i in b.column("set_id").to_pylist()] == list(range(1000))

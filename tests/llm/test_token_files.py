@@ -1,7 +1,9 @@
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -77,3 +79,26 @@ def test_every_letter_before_punctuation_has_the_tokenizers_ids():
     wrong = [c for c, got, want in zip(letters, encoder.encode(texts), whole, strict=True)
              if got != np.array(want.ids, "<u4").tobytes()]
     assert not wrong
+
+
+def test_coding_takes_little_memory_beside_the_ids():
+    ids = np.random.default_rng(4).integers(0, 900, 256 * id_coder.BLOCK).astype("<u4")
+    tracemalloc.start()
+    blocks, sums = id_coder.encode_blocks(ids)
+    coding = tracemalloc.get_traced_memory()[1]
+    tracemalloc.reset_peak()
+    assert (id_coder.decode_blocks(blocks, sums, len(ids)) == ids).all()
+    decoding = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert max(coding, decoding) < 24 * len(ids)
+
+
+def test_workers_keep_no_pieces_after_a_task(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"some words {i}") for i in range(50)], "doc_id long, text string")
+    token_files.write_token_files(docs, str(tmp_path / "ids"), PATH, end_id=2)
+
+    def kept(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(token_files._encoder(PATH).known)]})
+
+    assert {r.n for r in spark.range(8).mapInArrow(kept, "n long").collect()} == {0}
