@@ -5,8 +5,11 @@ a block three predictions adapt to the ids so far: the id that last followed
 the two previous ones (order 2), the one that last followed the previous one
 (order 1), and a table of recent ids with their frequencies (order 0). How
 often each has been right sets its share of the coder's range; an id that none
-of them has takes 16 bits from what is left. Equal steps are taken in many
-blocks at once, as numpy columns.
+of them has is stored as it is. Equal steps are taken in many blocks at once,
+as numpy columns.
+
+The coder keeps one 32-bit number a block (range asymmetric numeral systems).
+It codes from the last id to the first, so that reading starts at the first.
 """
 
 from __future__ import annotations
@@ -15,15 +18,17 @@ import zlib
 
 import numpy as np
 
-BLOCK = 4096
+BLOCK = 8192
 LARGEST_ID = 0xFFFF
 # Blocks that are coded side by side.
-ABREAST = 2048
-_ONE, _TWO, _RECENT = 1 << 11, 1 << 12, 512
-_TOTAL = 4096
-_WORD = np.uint64(16)
-_LOW_RANGE = np.uint64(1 << 48)
-_SHIFTS = np.array([0, 0, 12, 16], np.uint64)
+ABREAST = 1024
+_ONE, _TWO, _RECENT = 1 << 10, 1 << 11, 512
+# What is coded for an id: the prediction that has it, none, or its place among recent ids.
+_BY_TWO, _BY_ONE, _NEW, _FIRST_RECENT = range(4)
+_SYMBOLS = _FIRST_RECENT + _RECENT
+_BITS = 12
+_TOTAL = 1 << _BITS
+_LEAST = 1 << 16
 
 
 class _Context:
@@ -31,125 +36,111 @@ class _Context:
 
     def __init__(self, n: int):
         rows = np.arange(n)
-        self.one_at, self.two_at, self.recent_at = rows * _ONE, rows * _TWO, rows * _RECENT
-        self.total_at = rows * _TOTAL
+        self.one_at, self.two_at, self.total_at = rows * _ONE, rows * _TWO, rows * _TOTAL
+        self.by_two = rows * _SYMBOLS
+        self.by_one, self.new = self.by_two + _BY_ONE, self.by_two + _NEW
+        self.recent_at = self.by_two + _FIRST_RECENT
         self.one, self.two = np.zeros(n * _ONE, np.uint16), np.zeros(n * _TWO, np.uint16)
-        self.recent, self.seen = np.zeros(n * _RECENT, np.uint16), np.zeros(n * _RECENT, np.int32)
+        self.ids = np.zeros(n * _SYMBOLS, np.uint16)
+        self.seen = np.zeros((n, _SYMBOLS), np.int32)
+        self.seen[:, :_FIRST_RECENT] = 2, 2, 12
         self.last, self.before = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        self.rates = np.full((3, n), 1000, np.int64)
+        self.coded: list[np.ndarray] = []
         self.step = 0
         self._weigh()
 
     def _weigh(self) -> None:
-        """Frequencies of the recent ids, scaled to one total."""
-        seen = self.seen.reshape(-1, _RECENT)
-        scaled = 1 + seen * (_TOTAL - _RECENT) // np.maximum(seen.sum(axis=1, keepdims=True), 1)
-        scaled[:, 0] += _TOTAL - scaled.sum(axis=1)
-        ends = scaled.cumsum(axis=1)
-        self.size, self.start = scaled.ravel(), (ends - scaled).ravel()
-        self.slot_of = np.repeat(np.tile(np.arange(_RECENT, dtype=np.uint16), len(seen)), self.size)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of order 2 and order 1, and the ends of the four shares."""
-        self.two_now = self.two_at + ((self.last * 40503 + self.before * 30011 >> 4) & (_TWO - 1))
-        self.one_now = self.one_at + ((self.last * 40503 >> 5) & (_ONE - 1))
-        return self.two[self.two_now], self.one[self.one_now], (self.rates + 8).cumsum(axis=0)
-
-    def slot(self, ids: np.ndarray) -> np.ndarray:
-        return self.recent_at + ((ids * 40503 >> 6) & (_RECENT - 1))
-
-    def update(self, ids: np.ndarray, share: np.ndarray, slot: np.ndarray) -> None:
+        """Shares of all symbols by their frequency, scaled to one total."""
+        if self.coded:
+            self.seen += np.bincount(np.concatenate(self.coded), minlength=self.seen.size).reshape(
+                self.seen.shape)
+            self.coded.clear()
+        size = 1 + self.seen * (_TOTAL - _SYMBOLS) // self.seen.sum(axis=1, keepdims=True)
+        size[:, _NEW] += _TOTAL - size.sum(axis=1)
+        start = size.cumsum(axis=1) - size
+        self.shares = (start << 16 | size).astype(np.uint32).ravel()
+        self.symbol_of = np.repeat(np.tile(np.arange(_SYMBOLS, dtype=np.uint16), len(size)),
+                                   size.ravel())
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of order 2 and order 1."""
+        self.two_now = self.two_at + (self.last + 5 * self.before >> 4 & _TWO - 1)
+        self.one_now = self.one_at + (self.last >> 5 & _ONE - 1)
+        return self.two[self.two_now], self.one[self.one_now]
+
+    def update(self, ids: np.ndarray, symbols: np.ndarray, new: np.ndarray) -> None:
+        """Learns ids and the symbols coded for them; ``new`` are the rows without a prediction."""
         self.two[self.two_now] = ids
         self.one[self.one_now] = ids
-        self.recent[slot] = ids
-        self.seen[slot] += 1
-        self.rates -= self.rates >> 5
-        for k in range(3):
-            self.rates[k] += (share == k) * 124
-        self.before, self.last = self.last, ids
+        self.before, self.last = self.last, ids * np.int64(40503)
+        self.ids[self.recent_at[new] + (self.last[new] >> 6 & _RECENT - 1)] = ids[new]
+        self.coded.append(symbols)
         self.step += 1
         if self.step % 512 == 0 or self.step in (32, 64, 128, 256):
             self._weigh()
 
 
-def _share_bounds(share: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and size of the share that was used."""
-    start = np.choose(share, (0, ends[0], ends[1], ends[2]))
-    return start, np.choose(share, (ends[0], ends[1], ends[2], _TOTAL)) - start
-
-
 def _encode(ids: np.ndarray) -> list[bytes]:
     """Codes the rows of a matrix of ids."""
     n, length = ids.shape
-    context, rows = _Context(n), np.arange(n)
-    low, span = np.zeros(n, np.uint64), np.full(n, ~np.uint64(0))
-    words, used = np.zeros((n, 2 * length + 5), np.uint32), np.zeros(n, np.int64)
-    for t in range(length):
-        now = ids[:, t].astype(np.int64)
-        two, one, ends = context.predict()
-        slot = context.slot(now)
-        share = np.where(two == now, 0, np.where(one == now, 1, np.where(
-            context.recent[slot] == now, 2, 3)))
-        start, size = _share_bounds(share, ends)
-        unit = span >> np.uint64(12)
-        added, span = unit * start.astype(np.uint64), unit * size.astype(np.uint64)
-        unit = span >> _SHIFTS[share]
-        start = np.choose(share, (0, 0, context.start[slot], now)).astype(np.uint64)
-        size = np.where(share == 2, context.size[slot], 1).astype(np.uint64)
-        added += unit * start
-        span = unit * size
-        low += added
-        if (carry := low < added).any():
-            words[rows[carry], used[carry] - 1] += 1
-        while len(short := np.flatnonzero(span < _LOW_RANGE)):
-            words[short, used[short]] = low[short] >> np.uint64(48)
-            used[short] += 1
-            low[short] <<= _WORD
-            span[short] <<= _WORD
-        context.update(now, share, slot)
-    for shift in (48, 32, 16, 0):
-        words[rows, used] = (low >> np.uint64(shift)) & np.uint64(0xFFFF)
-        used += 1
-    words = words[:, :used.max()]
-    while (over := words > 0xFFFF).any():
-        words[over] -= 0x10000
-        words[:, :-1] += over[:, 1:]
-    short = words.astype("<u2")
-    return [short[i, :used[i]].tobytes() for i in range(n)]
+    context, columns = _Context(n), np.ascontiguousarray(ids.T, np.uint16)
+    shares, unknown = np.empty((length, n), np.uint32), np.zeros((length, n), bool)
+    for t, now in enumerate(columns):
+        two, one = context.predict()
+        symbols = context.recent_at + (now * np.int64(40503) >> 6 & _RECENT - 1)
+        symbols = np.where(context.ids[symbols] == now, symbols, context.new)
+        symbols = np.where(one == now, context.by_one, symbols)
+        symbols = np.where(two == now, context.by_two, symbols)
+        shares[t] = context.shares[symbols]
+        np.equal(symbols, context.new, out=unknown[t])
+        context.update(now, symbols, np.flatnonzero(unknown[t]))
+    del context
+    state, words = np.full(n, _LEAST, np.uint32), np.empty((n, length + 2), np.uint16)
+    flat, at = words.ravel(), np.arange(1, n + 1) * (length + 2)
+    for share in shares[::-1]:
+        size = share & 0xFFFF
+        full = np.flatnonzero(state >> 32 - _BITS >= size)
+        at[full] -= 1
+        flat[at[full]] = state[full] & 0xFFFF
+        state[full] >>= 16
+        times = state // size
+        state += times * (_TOTAL - size) + (share >> 16)
+    flat[at - 1], flat[at - 2] = state & 0xFFFF, state >> 16
+    at -= np.arange(n) * (length + 2) + 2
+    # Ids without a prediction follow, the last one first: they are read from the end.
+    return [words[i, at[i]:].astype("<u2").tobytes()
+            + columns[unknown[:, i], i][::-1].astype("<u2").tobytes() for i in range(n)]
 
 
 def _decode(blocks: list[bytes], length: int) -> np.ndarray:
     n = len(blocks)
-    context, rows = _Context(n), np.arange(n)
-    words = np.zeros((n, max(map(len, blocks)) // 2 + 4), np.uint16)
-    for i, block in enumerate(blocks):
-        words[i, :len(block) // 2] = np.frombuffer(block, "<u2")
-    left = sum(words[:, i].astype(np.uint64) << np.uint64(48 - 16 * i) for i in range(4))
-    used, span = np.full(n, 4), np.full(n, ~np.uint64(0))
-    out = np.zeros((n, length), "<u4")
+    context, words = _Context(n), np.frombuffer(b"".join(blocks), "<u2")
+    ends = np.cumsum([len(b) // 2 for b in blocks])
+    at, unknown = np.concatenate([[0], ends[:-1]]), ends - 1
+
+    def word(places: np.ndarray) -> np.ndarray:
+        # Damaged blocks may lead anywhere; their checksums tell.
+        return words.take(places, mode="clip")
+
+    state = word(at).astype(np.uint32) << 16 | word(at + 1)
+    at += 2
+    out = np.empty((length, n), np.uint16)
     for t in range(length):
-        two, one, ends = context.predict()
-        unit = span >> np.uint64(12)
-        at = np.minimum(left // unit, np.uint64(_TOTAL - 1)).astype(np.int64)
-        share = (at >= ends[0]).astype(np.int64) + (at >= ends[1]) + (at >= ends[2])
-        start, size = _share_bounds(share, ends)
-        left -= unit * start.astype(np.uint64)
-        unit = unit * size.astype(np.uint64) >> _SHIFTS[share]
-        span = unit
-        at = (left // unit).astype(np.int64)
-        slot = context.recent_at + context.slot_of[context.total_at + np.minimum(at, _TOTAL - 1)]
-        now = np.choose(share, (two, one, context.recent[slot], np.minimum(at, LARGEST_ID)))
-        now = now.astype(np.int64)
-        start = np.choose(share, (0, 0, context.start[slot], now)).astype(np.uint64)
-        left -= unit * start
-        span = unit * np.where(share == 2, context.size[slot], 1).astype(np.uint64)
-        while len(short := np.flatnonzero(span < _LOW_RANGE)):
-            left[short] = left[short] << _WORD | words[short, used[short]]
-            used[short] += 1
-            span[short] <<= _WORD
-        out[:, t] = now
-        context.update(now, share, context.slot(now))
-    return out
+        context.ids[context.by_two], context.ids[context.by_one] = context.predict()
+        inside = state & _TOTAL - 1
+        symbols = context.by_two + context.symbol_of[context.total_at + inside]
+        share = context.shares[symbols]
+        state = (share & 0xFFFF) * (state >> _BITS) + inside - (share >> 16)
+        short = np.flatnonzero(state < _LEAST)
+        state[short] = state[short] << 16 | word(at[short])
+        at[short] += 1
+        now = context.ids[symbols]
+        new = np.flatnonzero(symbols == context.new)
+        now[new] = word(unknown[new])
+        unknown[new] -= 1
+        out[t] = now
+        context.update(now, symbols, new)
+    return out.T.astype("<u4", order="C")
 
 
 def encode_blocks(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
@@ -158,27 +149,25 @@ def encode_blocks(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
 
     No ids give no blocks. Ids above 65,535 raise ValueError.
     """
-    if len(ids) and ids.max() > LARGEST_ID:
+    if not len(ids):
+        return [], []
+    if ids.max() > LARGEST_ID:
         raise ValueError(f"ids above {LARGEST_ID} can't be coded")
     plain = np.ascontiguousarray(ids, "<u4")
     sums = [zlib.crc32(plain[i:i + BLOCK]) for i in range(0, len(plain), BLOCK)]
-    whole = len(ids) // BLOCK
-    rows, out = plain[:whole * BLOCK].reshape(-1, BLOCK), []
-    for i in range(0, whole, ABREAST):
-        out += _encode(rows[i:i + ABREAST])
-    if len(rest := plain[whole * BLOCK:]):
-        out += _encode(rest[None])
-    return out, sums
+    # The last block is coded beside the others, so it is filled up with zeros.
+    length = min(BLOCK, len(plain))
+    rows = np.zeros((len(sums), length), np.uint16)
+    rows.ravel()[:len(plain)] = plain
+    return [b for i in range(0, len(rows), ABREAST) for b in _encode(rows[i:i + ABREAST])], sums
 
 
 def decode_blocks(blocks: list[bytes], sums: list[int], total: int) -> np.ndarray:
     """The ids of ``encode_blocks``. A wrong checksum raises ValueError."""
-    whole, out = total // BLOCK, []
-    for i in range(0, whole, ABREAST):
-        out.append(_decode(blocks[i:min(i + ABREAST, whole)], BLOCK).ravel())
-    if total % BLOCK:
-        out.append(_decode(blocks[whole:], total % BLOCK).ravel())
-    ids = np.concatenate(out) if out else np.empty(0, "<u4")
+    if not total:
+        return np.empty(0, "<u4")
+    ids = np.concatenate([_decode(blocks[i:i + ABREAST], min(BLOCK, total)).ravel()
+                          for i in range(0, len(blocks), ABREAST)])[:total]
     for i, wanted in enumerate(sums):
         if zlib.crc32(ids[i * BLOCK:(i + 1) * BLOCK]) != wanted:
             raise ValueError(f"block {i} is damaged: its checksum differs")

@@ -24,13 +24,13 @@ from tokenizers import Tokenizer
 from mintwatch.llm.id_coder import ABREAST, BLOCK, decode_blocks, encode_blocks
 
 _SEGMENT_IDS = ABREAST * BLOCK
-_KEPT_PIECES = 400_000
-# Texts that are split together, and pieces that the tokenizer gets in one call: what it returns
-# takes far more memory than the ids.
-_TEXTS, _PIECES_AT_ONCE = 128, 1024
+_KEPT_PIECES = 500_000
+# Texts that are split together, pieces that the tokenizer gets in one call (what it returns takes
+# far more memory than the ids), and plain words in one text of such a call.
+_TEXTS, _PIECES_AT_ONCE, _WORDS_IN_TEXT = 128, 1024, 64
 # Text between ASCII white space, with punctuation after a plain word apart. Some letters, which
 # follow here, stay with the punctuation.
-_PIECES = r"[^\W_]++%s(?=[.,;:!?]+(?:[ \t\n\r\f\v]|\Z))|[^ \t\n\r\f\v]+"
+_PIECES = r"[^\W_]++%s(?=[!-&(-/:-@\[-`{-~]+(?:[ \t\n\r\f\v]|\Z))|[^ \t\n\r\f\v]+"
 _FILES = ("part int, segment int, doc_ids array<long>, lengths array<long>, n_ids long,"
           " sums array<long>, blocks array<binary>")
 
@@ -46,7 +46,7 @@ class PieceEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         composed = [c for c in map(chr, range(0x20000))
                     if c.isalnum() and len(normalize("NFKD", c.lower())) > 1]
         stop = self._ids(["."])[0]
@@ -54,25 +54,66 @@ class PieceEncoder:
             composed, self._ids(composed), self._ids([c + "." for c in composed]), strict=True)
             if before != alone + stop]
         self.pieces = re.compile(_PIECES % (f"(?<![{''.join(joined)}])" if joined else ""))
-        probe = "One two, three!\n\tFour  five."
+        probe = "One two, three!\n\tFour*** five."
         self.by_piece = self._ids([probe])[0] == b"".join(self._ids(self.pieces.findall(probe)))
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for i in range(0, len(texts), _PIECES_AT_ONCE)
-                for e in self.tokenizer.encode_batch_fast(texts[i:i + _PIECES_AT_ONCE],
+        # Ids that end a word, if the tokenizer marks them and drops no letter that it doesn't know.
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix and self._ids(["\U00010330"])[0]:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _ids(self, texts: list[str], at_once: int = _PIECES_AT_ONCE) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for i in range(0, len(texts), at_once)
+                for e in self.tokenizer.encode_batch_fast(texts[i:i + at_once],
                                                           add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters, many of which the tokenizer gets as one text.
+
+        Each word has an id that ends it. If there are as many of these as
+        words, they tell the words apart; otherwise the words go one by one.
+        """
+        groups = [words[i:i + _WORDS_IN_TEXT] for i in range(0, len(words), _WORDS_IN_TEXT)]
+        joined = self._ids([" ".join(g) for g in groups], _PIECES_AT_ONCE // _WORDS_IN_TEXT)
+        found = []
+        for group, ids in zip(groups, joined, strict=True):
+            ends = (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) * 4 + 4).tolist()
+            if len(ends) == len(group) and ends[-1] == len(ids):
+                found += [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+            else:
+                found += self._ids(group)
+        return found
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Adds text between white space to the known pieces."""
+        texts = b"\n".join(words).decode().split("\n")
+        new = {t: w for w, t in zip(words, texts, strict=True) if t.isalpha()}
+        split = {w: self.pieces.findall(t) for w, t in zip(words, texts, strict=True)
+                 if t not in new}
+        for piece in set().union(*split.values()):
+            if (key := piece.encode()) not in self.known:
+                new[piece] = key
+        plain = [p for p in new if p.isalpha()]
+        other = [p for p in new if not p.isalpha()]
+        self.known.update(zip(map(new.__getitem__, plain), self._word_ids(plain), strict=True))
+        self.known.update(zip(map(new.__getitem__, other), self._ids(other), strict=True))
+        for word, pieces in split.items():
+            if len(pieces) > 1:
+                self.known[word] = b"".join([self.known[p.encode()] for p in pieces])
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if not self.by_piece:
             return self._ids(texts)
-        split = [self.pieces.findall(t) for t in texts]
-        pieces = set().union(*split)
+        # Bytes are split at ASCII white space only.
+        split = [t.encode().split() for t in texts]
+        words = set().union(*split)
         if len(self.known) > _KEPT_PIECES:
             self.known.clear()
-        if new := list(pieces - self.known.keys()):
-            self.known.update(zip(new, self._ids(new), strict=True))
-        return [b"".join(map(self.known.__getitem__, p)) for p in split]
+        if new := [w for w in words if w not in self.known]:
+            self._learn(new)
+        return [b"".join(map(self.known.__getitem__, w)) for w in split]
 
 
 @cache

@@ -102,3 +102,32 @@ def test_workers_keep_no_pieces_after_a_task(spark, tmp_path):
             yield pa.RecordBatch.from_pydict({"n": [len(token_files._encoder(PATH).known)]})
 
     assert {r.n for r in spark.range(8).mapInArrow(kept, "n long").collect()} == {0}
+
+
+def test_new_words_share_calls_of_the_tokenizer():
+    encoder = token_files.PieceEncoder(PATH)
+    tokenizer, given = encoder.tokenizer, []
+
+    class Recording:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recording()
+    letters = "abcdefghij"
+    words = [a + b + c for a in letters for b in letters for c in letters]
+    text = " ".join(w + "***" * (i % 3 == 0) for i, w in enumerate(words))
+    wanted = tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == wanted
+    assert len(given) < len(words) / 10
+
+
+def test_words_and_marks_beside_each_other_have_the_tokenizers_ids():
+    encoder = token_files.PieceEncoder(PATH)
+    marks = [chr(i) for i in range(33, 127) if not chr(i).isalnum()]
+    # Made-up words; some letters become a letter and a mark.
+    words = ["word", "GELDİ", "क़लम", "x1", "it's", "<|endoftext|>", "日本", "\x85", "ß"]
+    texts = [" ".join(f"{w}{m} {m}{w} {w}{m}{n}" for w in words) for m in marks for n in marks]
+    whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    for text, got, want in zip(texts, encoder.encode(texts), whole, strict=True):
+        assert np.frombuffer(got, "<u4").tolist() == want.ids, text
