@@ -15,6 +15,7 @@ It codes from the last id to the first, so that reading starts at the first.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -29,84 +30,82 @@ _SYMBOLS = _FIRST_RECENT + _RECENT
 _BITS = 12
 _TOTAL = 1 << _BITS
 _LEAST = 1 << 16
+# Steps between new shares of the range; the first ones come sooner.
+_SPAN = 512
+# Spreads ids over the places of a table.
+_FACTOR = 40503
 
 
-class _Context:
-    """What each of ``n`` blocks has learnt so far."""
+def _spans(length: int) -> Iterator[tuple[int, int]]:
+    """Stretches of steps in which the shares of the range stay as they are."""
+    start = 0
+    while start < length:
+        end = min(length, start + min(max(start, 32), _SPAN))
+        yield start, end
+        start = end
+
+
+class _Shares:
+    """The share of each symbol in the range of ``n`` blocks, by its frequency so far."""
 
     def __init__(self, n: int):
-        rows = np.arange(n)
-        self.one_at, self.two_at, self.total_at = rows * _ONE, rows * _TWO, rows * _TOTAL
-        self.by_two = rows * _SYMBOLS
-        self.by_one, self.new = self.by_two + _BY_ONE, self.by_two + _NEW
-        self.recent_at = self.by_two + _FIRST_RECENT
-        self.one, self.two = np.zeros(n * _ONE, np.uint16), np.zeros(n * _TWO, np.uint16)
-        self.ids = np.zeros(n * _SYMBOLS, np.uint16)
         self.seen = np.zeros((n, _SYMBOLS), np.int32)
         self.seen[:, :_FIRST_RECENT] = 2, 2, 12
-        self.last, self.before = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        self.coded: list[np.ndarray] = []
-        self.step = 0
         self._weigh()
 
     def _weigh(self) -> None:
-        """Shares of all symbols by their frequency, scaled to one total."""
-        if self.coded:
-            self.seen += np.bincount(np.concatenate(self.coded), minlength=self.seen.size).reshape(
-                self.seen.shape)
-            self.coded.clear()
-        size = 1 + self.seen * (_TOTAL - _SYMBOLS) // self.seen.sum(axis=1, keepdims=True)
-        size[:, _NEW] += _TOTAL - size.sum(axis=1)
-        start = size.cumsum(axis=1) - size
-        self.shares = (start << 16 | size).astype(np.uint32).ravel()
-        self.symbol_of = np.repeat(np.tile(np.arange(_SYMBOLS, dtype=np.uint16), len(size)),
-                                   size.ravel())
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of order 2 and order 1."""
-        self.two_now = self.two_at + (self.last + 5 * self.before >> 4 & _TWO - 1)
-        self.one_now = self.one_at + (self.last >> 5 & _ONE - 1)
-        return self.two[self.two_now], self.one[self.one_now]
-
-    def update(self, ids: np.ndarray, symbols: np.ndarray, new: np.ndarray) -> None:
-        """Learns ids and the symbols coded for them; ``new`` are the rows without a prediction."""
-        self.two[self.two_now] = ids
-        self.one[self.one_now] = ids
-        self.before, self.last = self.last, ids * np.int64(40503)
-        self.ids[self.recent_at[new] + (self.last[new] >> 6 & _RECENT - 1)] = ids[new]
-        self.coded.append(symbols)
-        self.step += 1
-        if self.step % 512 == 0 or self.step in (32, 64, 128, 256):
-            self._weigh()
+        scale = (_TOTAL - _SYMBOLS) / self.seen.sum(axis=1, keepdims=True)
+        self.size = (self.seen * scale).astype(np.int32) + 1
+        self.size[:, _NEW] += _TOTAL - self.size.sum(axis=1)
+        start = self.size.cumsum(axis=1, dtype=np.int32) - self.size
+        self.packed = (start << 16 | self.size).ravel()
+
+    def count(self, symbols: np.ndarray) -> None:
+        self.seen += np.bincount(symbols.ravel(), minlength=self.seen.size).reshape(self.seen.shape)
+        self._weigh()
 
 
 def _encode(ids: np.ndarray) -> list[bytes]:
     """Codes the rows of a matrix of ids."""
     n, length = ids.shape
-    context, columns = _Context(n), np.ascontiguousarray(ids.T, np.uint16)
-    shares, unknown = np.empty((length, n), np.uint32), np.zeros((length, n), bool)
-    for t, now in enumerate(columns):
-        two, one = context.predict()
-        symbols = context.recent_at + (now * np.int64(40503) >> 6 & _RECENT - 1)
-        symbols = np.where(context.ids[symbols] == now, symbols, context.new)
-        symbols = np.where(one == now, context.by_one, symbols)
-        symbols = np.where(two == now, context.by_two, symbols)
-        shares[t] = context.shares[symbols]
-        np.equal(symbols, context.new, out=unknown[t])
-        context.update(now, symbols, np.flatnonzero(unknown[t]))
-    del context
+    rows, columns, shares = np.arange(n), np.ascontiguousarray(ids.T, np.uint16), _Shares(n)
+    two, one, recent = (np.zeros(n * size, np.uint16) for size in (_TWO, _ONE, _RECENT))
+    coded, unknown = np.empty((length, n), np.int32), np.empty((length, n), bool)
+    hashes = np.zeros((2, n), np.int64)
+    for start, end in _spans(length):
+        now = columns[start:end]
+        # All places are known beforehand; only what they hold depends on the order.
+        hashes = np.concatenate([hashes[-2:], now * np.int64(_FACTOR)])
+        two_at = (hashes[1:-1] + 5 * hashes[:-2] >> 4 & _TWO - 1) + rows * _TWO
+        one_at = (hashes[1:-1] >> 5 & _ONE - 1) + rows * _ONE
+        slots = hashes[2:] >> 6 & _RECENT - 1
+        recent_at = slots + rows * _RECENT
+        by_two, by_one, by_recent = (np.empty(now.shape, np.uint16) for _ in range(3))
+        for t, column in enumerate(now):
+            for table, at, found in ((two, two_at[t], by_two), (one, one_at[t], by_one),
+                                     (recent, recent_at[t], by_recent)):
+                found[t] = table[at]
+                table[at] = column
+        symbols = np.where(by_recent == now, slots + _FIRST_RECENT, _NEW)
+        symbols[by_one == now] = _BY_ONE
+        symbols[by_two == now] = _BY_TWO
+        np.equal(symbols, _NEW, out=unknown[start:end])
+        symbols += rows * _SYMBOLS
+        coded[start:end] = shares.packed[symbols]
+        shares.count(symbols)
     state, words = np.full(n, _LEAST, np.uint32), np.empty((n, length + 2), np.uint16)
     flat, at = words.ravel(), np.arange(1, n + 1) * (length + 2)
-    for share in shares[::-1]:
-        size = share & 0xFFFF
-        full = np.flatnonzero(state >> 32 - _BITS >= size)
-        at[full] -= 1
-        flat[at[full]] = state[full] & 0xFFFF
-        state[full] >>= 16
-        times = state // size
-        state += times * (_TOTAL - size) + (share >> 16)
+    for end in range(length, 0, -_SPAN):
+        span = coded[max(end - _SPAN, 0):end][::-1].astype(np.uint32)
+        sizes, starts = span & 0xFFFF, span >> 16
+        for size, most, rest, first in zip(sizes, sizes << 32 - _BITS, _TOTAL - sizes, starts,
+                                           strict=True):
+            full = (state >= most).nonzero()[0]
+            above, to = state[full], at[full] - 1
+            at[full], flat[to], state[full] = to, above, above >> 16
+            state += state // size * rest + first
     flat[at - 1], flat[at - 2] = state & 0xFFFF, state >> 16
-    at -= np.arange(n) * (length + 2) + 2
+    at -= rows * (length + 2) + 2
     # Ids without a prediction follow, the last one first: they are read from the end.
     return [words[i, at[i]:].astype("<u2").tobytes()
             + columns[unknown[:, i], i][::-1].astype("<u2").tobytes() for i in range(n)]
@@ -114,32 +113,50 @@ def _encode(ids: np.ndarray) -> list[bytes]:
 
 def _decode(blocks: list[bytes], length: int) -> np.ndarray:
     n = len(blocks)
-    context, words = _Context(n), np.frombuffer(b"".join(blocks), "<u2")
+    rows, shares, words = np.arange(n), _Shares(n), np.frombuffer(b"".join(blocks), "<u2")
     ends = np.cumsum([len(b) // 2 for b in blocks])
     at, unknown = np.concatenate([[0], ends[:-1]]), ends - 1
+    two, one = np.zeros(n * _TWO, np.uint16), np.zeros(n * _ONE, np.uint16)
+    two_row, one_row, total_row, row = (rows * k for k in (_TWO, _ONE, _TOTAL, _SYMBOLS))
+    # What each symbol stands for: the predictions of this step and the recent ids.
+    ids, by_one, recent_row = np.zeros(n * _SYMBOLS, np.uint16), row + _BY_ONE, row + _FIRST_RECENT
+    new_row = row + _NEW
 
     def word(places: np.ndarray) -> np.ndarray:
         # Damaged blocks may lead anywhere; their checksums tell.
         return words.take(places, mode="clip")
 
-    state = word(at).astype(np.uint32) << 16 | word(at + 1)
+    state = word(at).astype(np.int64) << 16 | word(at + 1)
     at += 2
     out = np.empty((length, n), np.uint16)
-    for t in range(length):
-        context.ids[context.by_two], context.ids[context.by_one] = context.predict()
-        inside = state & _TOTAL - 1
-        symbols = context.by_two + context.symbol_of[context.total_at + inside]
-        share = context.shares[symbols]
-        state = (share & 0xFFFF) * (state >> _BITS) + inside - (share >> 16)
-        short = np.flatnonzero(state < _LEAST)
-        state[short] = state[short] << 16 | word(at[short])
-        at[short] += 1
-        now = context.ids[symbols]
-        new = np.flatnonzero(symbols == context.new)
-        now[new] = word(unknown[new])
-        unknown[new] -= 1
-        out[t] = now
-        context.update(now, symbols, new)
+    last, before = np.zeros(n, np.int64), np.zeros(n, np.int64)
+    every = np.tile(np.arange(_SYMBOLS, dtype=np.uint16), n)
+    for start, end in _spans(length):
+        symbol_of, packed = np.repeat(every, shares.size.ravel()), shares.packed
+        symbols = np.empty((end - start, n), np.int64)
+        for t in range(start, end):
+            two_at = (last + 5 * before >> 4 & _TWO - 1) + two_row
+            one_at = (last >> 5 & _ONE - 1) + one_row
+            ids[row], ids[by_one] = two[two_at], one[one_at]
+            inside = state & _TOTAL - 1
+            symbol = np.add(symbol_of[inside + total_row], row, out=symbols[t - start])
+            share = packed[symbol]
+            state >>= _BITS
+            state *= share & 0xFFFF
+            state += inside - (share >> 16)
+            short = (state < _LEAST).nonzero()[0]
+            place = at[short]
+            state[short] = state[short] << 16 | word(place)
+            at[short] = place + 1
+            now = ids[symbol]
+            new = (symbol == new_row).nonzero()[0]
+            place = unknown[new]
+            now[new] = word(place)
+            unknown[new] = place - 1
+            out[t] = two[two_at] = one[one_at] = now
+            before, last = last, now.astype(np.int64) * _FACTOR
+            ids[(last >> 6 & _RECENT - 1) + recent_row] = now
+        shares.count(symbols)
     return out.T.astype("<u4", order="C")
 
 

@@ -12,10 +12,13 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,10 +30,9 @@ _SEGMENT_IDS = ABREAST * BLOCK
 _KEPT_PIECES = 500_000
 # Texts that are split together, pieces that the tokenizer gets in one call (what it returns takes
 # far more memory than the ids), and plain words in one text of such a call.
-_TEXTS, _PIECES_AT_ONCE, _WORDS_IN_TEXT = 128, 1024, 64
-# Text between ASCII white space, with punctuation after a plain word apart. Some letters, which
-# follow here, stay with the punctuation.
-_PIECES = r"[^\W_]++%s(?=[!-&(-/:-@\[-`{-~]+(?:[ \t\n\r\f\v]|\Z))|[^ \t\n\r\f\v]+"
+_TEXTS, _PIECES_AT_ONCE, _WORDS_IN_TEXT = 4096, 1024, 64
+# Punctuation that is cut off the end of a word of letters and digits.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _FILES = ("part int, segment int, doc_ids array<long>, lengths array<long>, n_ids long,"
           " sums array<long>, blocks array<binary>")
 
@@ -46,16 +48,19 @@ class PieceEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.forget()
         composed = [c for c in map(chr, range(0x20000))
                     if c.isalnum() and len(normalize("NFKD", c.lower())) > 1]
         stop = self._ids(["."])[0]
         joined = [c for c, alone, before in zip(
             composed, self._ids(composed), self._ids([c + "." for c in composed]), strict=True)
             if before != alone + stop]
-        self.pieces = re.compile(_PIECES % (f"(?<![{''.join(joined)}])" if joined else ""))
+        self.joined = pa.array(joined, pa.string())
         probe = "One two, three!\n\tFour*** five."
-        self.by_piece = self._ids([probe])[0] == b"".join(self._ids(self.pieces.findall(probe)))
+        self.by_piece = self._ids([probe])[0] == b"".join(self._ids(
+            ["One", "two", ",", "three", "!", "Four", "***", "five", "."]))
+        # Whether capital letters have the ids of small ones.
+        self.folds = self._ids([ascii_uppercase, "One"]) == self._ids([ascii_lowercase, "one"])
         # Ids that end a word, if the tokenizer marks them and drops no letter that it doesn't know.
         vocabulary = self.tokenizer.get_vocab()
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
@@ -85,35 +90,44 @@ class PieceEncoder:
                 found += self._ids(group)
         return found
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Adds text between white space to the known pieces."""
-        texts = b"\n".join(words).decode().split("\n")
-        new = {t: w for w, t in zip(words, texts, strict=True) if t.isalpha()}
-        split = {w: self.pieces.findall(t) for w, t in zip(words, texts, strict=True)
-                 if t not in new}
-        for piece in set().union(*split.values()):
-            if (key := piece.encode()) not in self.known:
-                new[piece] = key
-        plain = [p for p in new if p.isalpha()]
-        other = [p for p in new if not p.isalpha()]
-        self.known.update(zip(map(new.__getitem__, plain), self._word_ids(plain), strict=True))
-        self.known.update(zip(map(new.__getitem__, other), self._ids(other), strict=True))
-        for word, pieces in split.items():
-            if len(pieces) > 1:
-                self.known[word] = b"".join([self.known[p.encode()] for p in pieces])
+    def forget(self) -> None:
+        """Drops the known pieces, which take memory."""
+        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
+        """Ids of distinct pieces; those not known yet go to the tokenizer."""
+        if len(self.known) > _KEPT_PIECES:
+            self.forget()
+        new = pieces.filter(pc.invert(pc.is_in(pieces, self.known)))
+        letters = pc.utf8_is_alpha(new)
+        words, others = new.filter(letters), new.filter(pc.invert(letters))
+        ids = self._word_ids(words.to_pylist()) + self._ids(others.to_pylist())
+        self.known = pa.concat_arrays([self.known, words, others])
+        self.known_ids = pa.concat_arrays([self.known_ids, pa.array(ids, pa.large_binary())])
+        return self.known_ids.take(pc.index_in(pieces, self.known))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if not self.by_piece:
             return self._ids(texts)
-        # Bytes are split at ASCII white space only.
-        split = [t.encode().split() for t in texts]
-        words = set().union(*split)
-        if len(self.known) > _KEPT_PIECES:
-            self.known.clear()
-        if new := [w for w in words if w not in self.known]:
-            self._learn(new)
-        return [b"".join(map(self.known.__getitem__, w)) for w in split]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        places = split.values.dictionary_encode()
+        words = places.dictionary
+        stems = pc.ascii_rtrim(words, _MARKS)
+        cut = pc.and_not(pc.utf8_is_alnum(stems),
+                         pc.is_in(pc.utf8_slice_codeunits(stems, -1), self.joined))
+        marks = pc.replace_substring_regex(pc.if_else(cut, words, ""), f"^[^{re.escape(_MARKS)}]+", "")
+        stems = pc.if_else(cut, stems, words)
+        if self.folds:
+            stems = pc.if_else(pc.utf8_is_alpha(stems), pc.ascii_lower(stems), stems)
+        pieces = pa.concat_arrays([stems, marks]).dictionary_encode()
+        ids = self._piece_ids(pieces.dictionary).take(pieces.indices)
+        ids = pc.binary_join_element_wise(ids[:len(words)], ids[len(words):],
+                                          pa.scalar(b"", pa.large_binary())).take(places.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[split.offsets].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[a:b]) for a, b in pairwise(ends)]
 
 
 @cache
@@ -157,7 +171,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
                     yield packed()
                     count, ids, held, size = count + 1, [], [], 0
         # The process may go on to other tasks, which need the memory.
-        encoder.known.clear()
+        encoder.forget()
         if held:
             yield packed()
 

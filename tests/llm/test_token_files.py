@@ -131,3 +131,20 @@ def test_words_and_marks_beside_each_other_have_the_tokenizers_ids():
     whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
     for text, got, want in zip(texts, encoder.encode(texts), whole, strict=True):
         assert np.frombuffer(got, "<u4").tolist() == want.ids, text
+
+
+def test_forms_of_a_word_go_to_the_tokenizer_once():
+    encoder = token_files.PieceEncoder(PATH)
+    tokenizer, given = encoder.tokenizer, []
+
+    class Recording:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recording()
+    texts = ["Harbour, harbour. HARBOUR! <|ENDOFTEXT|>", "harbour*** Harbour"]
+    for text, got in zip(texts, encoder.encode(texts), strict=True):
+        wanted = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(got, "<u4").tolist() == wanted
+    assert " ".join(given).lower().split().count("harbour") == 1
