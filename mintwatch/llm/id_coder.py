@@ -118,9 +118,8 @@ def _decode(blocks: list[bytes], length: int) -> np.ndarray:
     at, unknown = np.concatenate([[0], ends[:-1]]), ends - 1
     two, one = np.zeros(n * _TWO, np.uint16), np.zeros(n * _ONE, np.uint16)
     two_row, one_row, total_row, row = (rows * k for k in (_TWO, _ONE, _TOTAL, _SYMBOLS))
-    # What each symbol stands for: the predictions of this step and the recent ids.
-    ids, by_one, recent_row = np.zeros(n * _SYMBOLS, np.uint16), row + _BY_ONE, row + _FIRST_RECENT
-    new_row = row + _NEW
+    # Recent ids, at the places of their symbols.
+    ids, recent_row = np.zeros(n * _SYMBOLS, np.uint16), row + _FIRST_RECENT
 
     def word(places: np.ndarray) -> np.ndarray:
         # Damaged blocks may lead anywhere; their checksums tell.
@@ -137,9 +136,9 @@ def _decode(blocks: list[bytes], length: int) -> np.ndarray:
         for t in range(start, end):
             two_at = (last + 5 * before >> 4 & _TWO - 1) + two_row
             one_at = (last >> 5 & _ONE - 1) + one_row
-            ids[row], ids[by_one] = two[two_at], one[one_at]
             inside = state & _TOTAL - 1
-            symbol = np.add(symbol_of[inside + total_row], row, out=symbols[t - start])
+            kind = symbol_of[inside + total_row]
+            symbol = np.add(kind, row, out=symbols[t - start])
             share = packed[symbol]
             state >>= _BITS
             state *= share & 0xFFFF
@@ -149,7 +148,10 @@ def _decode(blocks: list[bytes], length: int) -> np.ndarray:
             state[short] = state[short] << 16 | word(place)
             at[short] = place + 1
             now = ids[symbol]
-            new = (symbol == new_row).nonzero()[0]
+            for which, table, places in (_BY_TWO, two, two_at), (_BY_ONE, one, one_at):
+                found = (kind == which).nonzero()[0]
+                now[found] = table[places[found]]
+            new = (kind == _NEW).nonzero()[0]
             place = unknown[new]
             now[new] = word(place)
             unknown[new] = place - 1

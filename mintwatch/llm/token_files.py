@@ -7,6 +7,7 @@ never split over segments.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -33,6 +34,9 @@ _KEPT_PIECES = 500_000
 _TEXTS, _PIECES_AT_ONCE, _WORDS_IN_TEXT = 4096, 1024, 64
 # Punctuation that is cut off the end of a word of letters and digits.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# Steps of a tokenizer's normalizer that change no small ASCII letter and no single space.
+_KEEP_SMALL = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase"}
+_JOIN_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _FILES = ("part int, segment int, doc_ids array<long>, lengths array<long>, n_ids long,"
           " sums array<long>, blocks array<binary>")
 
@@ -48,6 +52,7 @@ class PieceEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.normalizer = self.tokenizer.normalizer
         self.forget()
         composed = [c for c in map(chr, range(0x20000))
                     if c.isalnum() and len(normalize("NFKD", c.lower())) > 1]
@@ -61,6 +66,12 @@ class PieceEncoder:
             ["One", "two", ",", "three", "!", "Four", "***", "five", "."]))
         # Whether capital letters have the ids of small ones.
         self.folds = self._ids([ascii_uppercase, "One"]) == self._ids([ascii_lowercase, "one"])
+        with open(path, encoding="utf-8") as file:
+            normalizer = json.load(file)["normalizer"] or {"type": "Sequence", "normalizers": []}
+        # Whether small ASCII letters and spaces are left as they are before words are split.
+        self.keeps_small = all(
+            step["type"] in _KEEP_SMALL or step.items() >= _JOIN_SPACES.items()
+            for step in normalizer.get("normalizers", [normalizer]))
         # Ids that end a word, if the tokenizer marks them and drops no letter that it doesn't know.
         vocabulary = self.tokenizer.get_vocab()
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
@@ -73,23 +84,33 @@ class PieceEncoder:
                 for e in self.tokenizer.encode_batch_fast(texts[i:i + at_once],
                                                           add_special_tokens=False)]
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
+    def _word_ids(self, words: pa.Array) -> list[bytes]:
         """Ids of words of letters, many of which the tokenizer gets as one text.
 
         Each word has an id that ends it. If there are as many of these as
         words, they tell the words apart; otherwise the words go one by one.
         """
-        groups = [words[i:i + _WORDS_IN_TEXT] for i in range(0, len(words), _WORDS_IN_TEXT)]
-        joined = self._ids([" ".join(g) for g in groups], _PIECES_AT_ONCE // _WORDS_IN_TEXT)
+        groups = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_IN_TEXT), len(words)], words)
+        joined = self._ids(pc.binary_join(groups, " ").to_pylist(), _PIECES_AT_ONCE // _WORDS_IN_TEXT)
         found = []
         for group, ids in zip(groups, joined, strict=True):
             ends = (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) * 4 + 4).tolist()
             if len(ends) == len(group) and ends[-1] == len(ids):
                 found += [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
             else:
-                found += self._ids(group)
+                found += self._ids(group.as_py())
         return found
 
+    def _small_ids(self, words: pa.Array) -> list[bytes]:
+        """Ids of words of small ASCII letters, which need no normalizing."""
+        if not self.keeps_small:
+            return self._word_ids(words)
+        try:
+            self.tokenizer.normalizer = None
+            return self._word_ids(words)
+        finally:
+            self.tokenizer.normalizer = self.normalizer
+
     def forget(self) -> None:
         """Drops the known pieces, which take memory."""
         self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
@@ -100,9 +121,11 @@ class PieceEncoder:
             self.forget()
         new = pieces.filter(pc.invert(pc.is_in(pieces, self.known)))
         letters = pc.utf8_is_alpha(new)
-        words, others = new.filter(letters), new.filter(pc.invert(letters))
-        ids = self._word_ids(words.to_pylist()) + self._ids(others.to_pylist())
-        self.known = pa.concat_arrays([self.known, words, others])
+        small = pc.and_(letters, pc.and_(pc.string_is_ascii(new), pc.ascii_is_lower(new)))
+        small, words, others = (
+            new.filter(k) for k in (small, pc.and_not(letters, small), pc.invert(letters)))
+        ids = self._small_ids(small) + self._word_ids(words) + self._ids(others.to_pylist())
+        self.known = pa.concat_arrays([self.known, small, words, others])
         self.known_ids = pa.concat_arrays([self.known_ids, pa.array(ids, pa.large_binary())])
         return self.known_ids.take(pc.index_in(pieces, self.known))
 
